@@ -8,7 +8,7 @@ views under their names; the tests compare each job with its statement.
 PAGES_CTE = """
 pages AS (
   SELECT run_id, phrase, start_index, fetched_at, body,
-         coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' AS readable
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS readable
   FROM catalog_pages
 ),
 classified AS (
