@@ -82,6 +82,18 @@ def dated_ratings_table(spark: SparkSession, folder: str, name: str = "phrasesco
     return replace_table(blend_ratings_dated(spark, folder), name)
 
 
+def events_from_means(means: DataFrame, started: DataFrame) -> DataFrame:
+    """Search events from per-run category means and each run's start time.
+
+    ``started`` has run_id and ts (the run's earliest fetch time)."""
+    minute = utc_text(F.col("ts"), MINUTE_FORMAT)
+    return means.join(started.select("run_id", "ts"), "run_id").select(
+        event_id(F.col("phrase"), F.col("category"), F.unix_micros(F.col("ts"))).alias("event_id"),
+        "run_id", F.col("phrase").alias("query"), "category", "rating", "ts",
+        minute.alias("timestamp"), utc_text(F.col("ts"), DAY_FORMAT).alias("day"),
+        event_document(F.col("phrase"), F.col("category"), F.col("rating"), minute).alias("document"))
+
+
 def search_events(pages: DataFrame, lookups: DataFrame, phrases: list[str] | None = None,
                   run_ids: list[int] | None = None) -> DataFrame:
     """One search event per run and category from stored pages and the crawl.
@@ -94,15 +106,8 @@ def search_events(pages: DataFrame, lookups: DataFrame, phrases: list[str] | Non
         pages = pages.where(F.col("run_id").isin(list(run_ids)))
     blended = ratings.blend_ratings(catalog.rated_books(catalog.explode_volumes(pages)),
                                     english_review_rows(lookups))
-    means = ratings.category_mean_rating(blended)
     started = pages.groupBy("run_id").agg(F.min("fetched_at").alias("ts"))
-    events = means.join(started, "run_id")
-    minute = utc_text(F.col("ts"), MINUTE_FORMAT)
-    return events.select(
-        event_id(F.col("phrase"), F.col("category"), F.unix_micros(F.col("ts"))).alias("event_id"),
-        "run_id", F.col("phrase").alias("query"), "category", "rating", "ts",
-        minute.alias("timestamp"), utc_text(F.col("ts"), DAY_FORMAT).alias("day"),
-        event_document(F.col("phrase"), F.col("category"), F.col("rating"), minute).alias("document"))
+    return events_from_means(ratings.category_mean_rating(blended), started)
 
 
 def log_search_events(spark: SparkSession, folder: str, store_path: str, phrases: list[str] | None = None,

@@ -35,4 +35,5 @@ def append_new_events(spark: SparkSession, events: DataFrame, path: str) -> None
         days = fresh.select("day").distinct()
         known = stored.join(days, "day", "left_semi").select("day", "event_id")
         fresh = fresh.join(known, ["day", "event_id"], "left_anti")
-    fresh.select(*events.columns).write.mode("append").partitionBy("day").parquet(path)
+    (fresh.select(*events.columns).hint("rebalance", "day")
+     .write.mode("append").partitionBy("day").parquet(path))

@@ -26,6 +26,8 @@ def delimited_write_options(sep: str) -> dict:
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
                     partition_by: list[str] | None = None) -> None:
     """Write ``df``'s columns in order as headerless delimited text."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).options(**delimited_write_options(sep))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -41,16 +43,15 @@ def write_unquoted_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 
 def write_prefix_splits(ngrams: DataFrame, path: str, mode: str = "overwrite",
-                        spread: int = 16, max_records_per_file: int = 5_000_000) -> None:
+                        max_records_per_file: int = 5_000_000) -> None:
     """Write n-grams as Parquet, one folder per two-letter phrase prefix.
 
-    Rows are shuffled by (prefix, hash(phrase) mod ``spread``) so a large
-    prefix is written by up to ``spread`` tasks instead of one, while each
-    task still writes few prefixes; AQE coalesces the small ones.  A
-    phrase lookup then reads only its prefix folder."""
+    The ``rebalance`` hint shuffles rows by prefix and lets AQE split a large
+    prefix over several tasks and pack small prefixes together, so each
+    task writes few prefix folders and no task writes a whole hot prefix.
+    A phrase lookup then reads only its prefix folder."""
     with_prefix = ngrams if "prefix" in ngrams.columns else ngrams.withColumn("prefix", ngram_prefix(F.col("phrase")))
-    spread_key = F.pmod(F.xxhash64("phrase"), F.lit(spread))
-    (with_prefix.repartition("prefix", spread_key)
+    (with_prefix.hint("rebalance", "prefix")
      .sortWithinPartitions("prefix", "phrase", "year")
      .write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("prefix").parquet(path))
