@@ -106,7 +106,7 @@ def test_rating_changes_compare_text(spark):
 def test_top_k_ties_and_stability_under_repartitioning(spark):
     dated = spark.createDataFrame(
         [(1, "p", i, f"cat_{i % 13}", 1990 + (i % 3) * 10) for i in range(60)] +
-        [(2, "q", i, "Zed" if i % 2 else "zed", 2000) for i in range(5)],
+        [(2, "q", i, "Zed" if i % 2 else "zed", 2000) for i in range(4)],
         "run_id bigint, phrase string, pos int, category string, decade int")
     top = reports.top_categories(dated).collect()
     again = reports.top_categories(dated.repartition(7, "pos")).collect()
@@ -115,5 +115,6 @@ def test_top_k_ties_and_stability_under_repartitioning(spark):
     # cat_0..cat_7 hold 5 rows each, the rest 4: ties go by category text
     assert [c for _, c, _ in run1] == ["cat_0", "cat_1", "cat_2", "cat_3", "cat_4", "cat_5", "cat_6",
                                         "cat_7", "cat_10", "cat_11"]
+    # two rows each: binary text order puts upper case first
     run2 = sorted((r["rank"], r["category"]) for r in top if r["run_id"] == 2)
     assert run2 == [(1, "Zed"), (2, "zed")]
