@@ -287,5 +287,5 @@ def merge_prefix_reload(table: DataFrame, batch: DataFrame) -> DataFrame:
     table's other splits and the batch alone, so applying it twice is the
     same as once."""
     reloaded = batch.select("prefix").distinct()
-    kept = table.join(reloaded, "prefix", "left_anti")
+    kept = table.join(reloaded, "prefix", "left_anti").select(*table.columns)
     return kept.unionByName(batch.select(*table.columns))
