@@ -32,11 +32,17 @@ def decoded_writes(log: DataFrame) -> DataFrame:
 
 def current_documents(log: DataFrame) -> DataFrame:
     """The last valid write per (index_name, doc_id), by indexed_at then seq_no,
-    with the number of valid writes to that key."""
-    valid = decoded_writes(log).where(F.col("valid"))
-    latest = F.max(F.struct("indexed_at", "seq_no", "query", "category", "rating", "minute", "source"))
-    return (valid.groupBy("index_name", "doc_id")
-            .agg(latest.alias("w"), F.count(F.lit(1)).alias("writes"))
+    with the number of valid writes to that key.
+
+    Validity enters the aggregate (``max`` skips the NULL struct of an
+    invalid write) instead of a filter: a filter on a decoded field would be
+    pushed below the decoding and parse every document again."""
+    valid = F.col("valid")
+    latest = F.max(F.when(valid, F.struct("indexed_at", "seq_no", "query", "category", "rating", "minute",
+                                          "source")))
+    return (decoded_writes(log).groupBy("index_name", "doc_id")
+            .agg(latest.alias("w"), F.count(F.when(valid, F.lit(1))).alias("writes"))
+            .where(F.col("w").isNotNull())
             .select("index_name", "doc_id", F.col("w.seq_no").alias("seq_no"),
                     F.col("w.indexed_at").alias("indexed_at"), "writes",
                     F.col("w.query").alias("query"), F.col("w.category").alias("category"),
@@ -98,30 +104,29 @@ def lost_documents(log: DataFrame) -> DataFrame:
 
     A key loses every distinct valid source text other than the one it ends
     with; a re-sent identical document loses nothing."""
-    writes = decoded_writes(log)
-    per_key = (writes.where(F.col("valid")).groupBy("index_name", "doc_id")
-               .agg(F.count_distinct("source").alias("sources"))
-               .groupBy("index_name")
-               .agg(F.count(F.lit(1)).alias("current"), F.sum(F.col("sources") - 1).alias("lost")))
-    per_index = (writes.groupBy("index_name")
-                 .agg(F.count(F.lit(1)).alias("writes"),
-                      F.count(F.when(~F.col("valid"), F.lit(1))).alias("rejected")))
-    return (per_index.join(per_key, "index_name", "left")
-            .select("index_name", "writes", "rejected",
-                    F.coalesce("current", F.lit(0)).cast("bigint").alias("current"),
-                    F.coalesce("lost", F.lit(0)).cast("bigint").alias("lost")))
+    per_key = (decoded_writes(log).groupBy("index_name", "doc_id")
+               .agg(F.count(F.lit(1)).alias("writes"),
+                    F.count(F.when(~F.col("valid"), F.lit(1))).alias("rejected"),
+                    F.count_distinct(F.when(F.col("valid"), F.col("source"))).alias("sources")))
+    return (per_key.groupBy("index_name")
+            .agg(F.sum("writes").alias("writes"), F.sum("rejected").alias("rejected"),
+                 F.count(F.when(F.col("sources") > 0, F.lit(1))).alias("current"),
+                 F.sum(F.greatest(F.col("sources") - 1, F.lit(0))).alias("lost"))
+            .select("index_name", F.col("writes").cast("bigint"), F.col("rejected").cast("bigint"),
+                    F.col("current").cast("bigint"), F.col("lost").cast("bigint")))
 
 
 def late_writes_by_day(log: DataFrame) -> DataFrame:
     """Per UTC day of the search minute: writes, writes over 1 h and 24 h late,
     and the largest lag in whole seconds."""
     lag = F.unix_micros(F.col("indexed_at")) - F.unix_micros(F.col("minute"))
-    timed = decoded_writes(log).where(F.col("valid") & F.col("minute").isNotNull()).withColumn("lag", lag)
+    timed = decoded_writes(log).withColumn("lag", F.when(F.col("valid"), lag))
     return (timed.groupBy(utc_date(F.col("minute")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("writes"),
+            .agg(F.count("lag").alias("writes"),
                  F.count(F.when(F.col("lag") > 3600 * 1_000_000, F.lit(1))).alias("late_1h"),
                  F.count(F.when(F.col("lag") > 86400 * 1_000_000, F.lit(1))).alias("late_24h"),
-                 F.floor(F.max("lag") / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds")))
+                 F.floor(F.max("lag") / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds"))
+            .where(F.col("day").isNotNull()))
 
 
 def event_store_rows(current: DataFrame) -> DataFrame:

@@ -23,9 +23,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than cores.
+
+    Parquet splits at row-group boundaries, so a small table stored as one
+    large row group is read by one task, and CPU-heavy steps after the scan
+    (JSON decoding) would then run on one core.  Large inputs have many
+    splits and pass through unchanged, without an extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def catalog_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored catalog search responses: run_id, phrase, start_index, fetched_at, body."""
-    return read_table(spark, folder, CATALOG_PAGES)
+    return spread_small_scan(read_table(spark, folder, CATALOG_PAGES))
 
 
 def review_lookups(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,4 +58,4 @@ def shard_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_log(spark: SparkSession, folder: str) -> DataFrame:
     """Writes to the daily search indices: seq_no, index_name, doc_id, indexed_at, source."""
-    return read_table(spark, folder, SEARCH_LOG)
+    return spread_small_scan(read_table(spark, folder, SEARCH_LOG))
