@@ -37,8 +37,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 
 def catalog_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored catalog search responses: run_id, phrase, start_index, fetched_at, body."""
-    return spread_small_scan(read_table(spark, folder, CATALOG_PAGES))
+    """Stored catalog search responses: run_id, phrase, start_index, fetched_at, body.
+
+    Not spread: every job de-duplicates pages by (run, offset) first, and
+    that shuffle already distributes the decoding."""
+    return read_table(spark, folder, CATALOG_PAGES)
 
 
 def review_lookups(spark: SparkSession, folder: str) -> DataFrame:
