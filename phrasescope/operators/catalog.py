@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from phrasescope.functions import dates
 from phrasescope.functions.text import fold_category
+from phrasescope.schemas import CATALOG_STATUS_SCHEMA
 from phrasescope.sources.documents import RESULTS, decode_catalog_pages
 
 PAGE_SIZE = 40
@@ -46,9 +47,13 @@ def decoded_pages(pages: DataFrame) -> DataFrame:
 def kept_pages(pages: DataFrame) -> DataFrame:
     """Pages of each run before its first page without items (the paging loop
     stops there).  A run whose first page has no items keeps nothing; pages
-    after a gap, an error or a failed page are not kept."""
-    decoded = decoded_pages(pages)
-    cuts = (decoded.groupBy("run_id")
+    after a gap, an error or a failed page are not kept.
+
+    The per-run cut reads pages with the status-only schema; the full
+    decoding runs once, on the kept side."""
+    firsts = dedupe_pages(pages)
+    decoded = decode_catalog_pages(firsts)
+    cuts = (decode_catalog_pages(firsts, CATALOG_STATUS_SCHEMA).groupBy("run_id")
             .agg(F.min(F.when(F.col("status") != RESULTS, F.col("start_index"))).alias("cut")))
     return (decoded.join(cuts, "run_id")
             .where(F.col("cut").isNull() | (F.col("start_index") < F.col("cut")))
@@ -111,8 +116,11 @@ def explode_volumes(pages: DataFrame) -> DataFrame:
     the first list elements (NULL for absent or empty lists), texts kept
     exactly; rating is ``averageRating`` as double; published is the raw
     ``publishedDate`` text."""
-    items = kept_pages(pages).select("run_id", "phrase", "start_index",
-                                     F.posexplode("doc.items").alias("idx", "item"))
+    # The outer form keeps Spark from inferring a non-empty-array filter, which
+    # it would push below the decoding and so parse every page twice more.
+    items = (kept_pages(pages)
+             .select("run_id", "phrase", "start_index", F.posexplode_outer("doc.items").alias("idx", "item"))
+             .where(F.col("idx").isNotNull()))
     info = F.col("item.volumeInfo")
     return items.select(
         "run_id", "phrase",

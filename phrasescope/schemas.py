@@ -31,6 +31,15 @@ CATALOG_PAGE_SCHEMA = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
+# The same response read only for its status: items are empty structs, so
+# decoding skips their fields while still validating the whole text.
+CATALOG_STATUS_SCHEMA = T.StructType([
+    T.StructField("totalItems", T.StringType()),
+    T.StructField("items", T.ArrayType(T.StructType([]))),
+    T.StructField("error", T.StringType()),
+    T.StructField(CORRUPT, T.StringType()),
+])
+
 # One document written to the daily search indices.
 SEARCH_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()),

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasescope.schemas import CATALOG_PAGE_SCHEMA, CORRUPT, SEARCH_DOCUMENT_SCHEMA
+from pyspark.sql.types import StructType
+
+from phrasescope.schemas import CATALOG_PAGE_SCHEMA, CATALOG_STATUS_SCHEMA, CORRUPT, SEARCH_DOCUMENT_SCHEMA
 
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
@@ -20,17 +22,18 @@ ERROR = "error"
 FAILED = "failed"
 
 
-def parse_catalog_body(body: Column) -> Column:
+def parse_catalog_body(body: Column, schema: StructType = CATALOG_PAGE_SCHEMA) -> Column:
     """Decoded catalog response struct (NULL for a NULL body)."""
-    return F.from_json(body, CATALOG_PAGE_SCHEMA, _OPTIONS)
+    return F.from_json(body, schema, _OPTIONS)
 
 
-def decode_catalog_pages(pages: DataFrame) -> DataFrame:
+def decode_catalog_pages(pages: DataFrame, schema: StructType = CATALOG_PAGE_SCHEMA) -> DataFrame:
     """Add ``doc`` (decoded body), ``status``, ``total_items`` and ``n_items``.
 
     status: ``results`` when ``items`` is a non-empty array, ``end`` when
     ``totalItems`` is present and ``items`` is absent or empty, ``error`` when
     the object has an ``error`` member, else ``failed`` (NULL or unreadable).
+    ``CATALOG_STATUS_SCHEMA`` gives the same status without decoding items.
     """
     doc = F.col("doc")
     readable = doc.isNotNull() & doc[CORRUPT].isNull()
@@ -40,7 +43,7 @@ def decode_catalog_pages(pages: DataFrame) -> DataFrame:
               .when(doc["totalItems"].isNotNull(), F.lit(END))
               .when(doc["error"].isNotNull(), F.lit(ERROR))
               .otherwise(F.lit(FAILED)))
-    return (pages.withColumn("doc", parse_catalog_body(F.col("body")))
+    return (pages.withColumn("doc", parse_catalog_body(F.col("body"), schema))
             .withColumn("status", status)
             .withColumn("total_items", F.when(readable, doc["totalItems"].try_cast("bigint")))
             .withColumn("n_items", F.when(readable, F.greatest(n_items, F.lit(0))).otherwise(F.lit(0))

@@ -95,8 +95,9 @@ def read_pages_stream(spark: SparkSession, folder: str, table: str = "catalog_pa
 
 def _explode_pages(accepted: DataFrame) -> DataFrame:
     """Volumes of accepted pages (the batch flattening of one page each)."""
-    items = accepted.select("run_id", "phrase", "start_index",
-                            F.posexplode(parse_catalog_body(F.col("body"))["items"]).alias("idx", "item"))
+    items = (accepted.select("run_id", "phrase", "start_index",
+                             F.posexplode_outer(parse_catalog_body(F.col("body"))["items"]).alias("idx", "item"))
+             .where(F.col("idx").isNotNull()))
     info = F.col("item.volumeInfo")
     return items.select(
         "run_id", "phrase", (F.col("start_index") + F.col("idx")).cast("int").alias("pos"),
