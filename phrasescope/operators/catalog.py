@@ -28,6 +28,12 @@ from phrasescope.sources.documents import RESULTS, decode_catalog_pages
 PAGE_SIZE = 40
 
 
+def union_page_results(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Append two sets of page or volume rows, keeping duplicates; columns
+    are matched by name and a column missing on one side is NULL there."""
+    return first.unionByName(second, allowMissingColumns=True)
+
+
 def dedupe_pages(pages: DataFrame) -> DataFrame:
     """One row per (run_id, start_index): the earliest stored copy.
 
@@ -209,3 +215,34 @@ def category_spelling_variants(volumes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("volumes"), best.alias("best"))
             .where(F.col("spellings") >= 2)
             .select("folded", "spellings", F.col("volumes").cast("bigint"), F.col("best.spelling").alias("main")))
+
+
+def run_summary(pages: DataFrame) -> DataFrame:
+    """Health of each search run: offsets stored, pages kept, volumes listed,
+    rated and dated volumes, why paging stopped, and the fetch span.
+
+    stop is the status of the page that ended the run (``end``, ``error`` or
+    ``failed``), or ``open`` when every stored page had items."""
+    decoded = decode_catalog_pages(dedupe_pages(pages), CATALOG_STATUS_SCHEMA)
+    cut_page = F.min(F.when(F.col("status") != RESULTS, F.struct("start_index", "status")))
+    stored = (decoded.groupBy("run_id", "phrase")
+              .agg(F.count(F.lit(1)).alias("offsets"), cut_page.alias("cut"),
+                   F.sum(F.when(F.col("status") == RESULTS, F.col("n_items"))).alias("listed")))
+    span = pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"),
+                                       F.max("fetched_at").alias("last_fetch"))
+    volumes = explode_volumes(pages)
+    rated = F.col("title").isNotNull() & F.col("identifier").isNotNull() & F.col("category").isNotNull()
+    has_year = dates.extract_year(F.col("published")).isNotNull()
+    per_run = (volumes.groupBy("run_id")
+               .agg(F.countDistinct(F.floor(F.col("pos") / PAGE_SIZE)).alias("kept_pages"),
+                    F.count(F.lit(1)).alias("volumes"),
+                    F.count(F.when(rated & F.col("rating").isNotNull(), F.lit(1))).alias("rated"),
+                    F.count(F.when(rated & has_year, F.lit(1))).alias("dated")))
+    return (stored.join(span, "run_id").join(per_run, "run_id", "left")
+            .select("run_id", "phrase", "offsets",
+                    F.coalesce("kept_pages", F.lit(0)).cast("bigint").alias("kept_pages"),
+                    F.coalesce("volumes", F.lit(0)).cast("bigint").alias("volumes"),
+                    F.coalesce("rated", F.lit(0)).cast("bigint").alias("rated"),
+                    F.coalesce("dated", F.lit(0)).cast("bigint").alias("dated"),
+                    F.coalesce(F.col("cut.status"), F.lit("open")).alias("stop"),
+                    "first_fetch", "last_fetch"))

@@ -151,3 +151,10 @@ def duplicate_book_identifiers(rated: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rows"))
             .where(F.col("pairs") > 1)
             .select("isbn13", "titles", "categories", "ratings", "rows"))
+
+
+def phrase_rating_by_decade(blended_dated: DataFrame) -> DataFrame:
+    """Per searched phrase and publication decade: blended books over all runs
+    of the phrase and their mean rating."""
+    return (blended_dated.groupBy("phrase", "decade")
+            .agg(F.count(F.lit(1)).alias("books"), F.avg("rating").alias("rating")))

@@ -91,3 +91,13 @@ def rating_changes(lookups: DataFrame) -> DataFrame:
             .where(F.col("distinct_ratings") > 1)
             .select("book_id", "lookups", "distinct_ratings", F.col("first.r").alias("first_rating"),
                     F.col("last.r").alias("last_rating")))
+
+
+def rating_distribution(lookups: DataFrame, step: float = 0.25) -> DataFrame:
+    """Books per language code and reader-rating bucket, from each book's
+    latest successful lookup (NULL language and unrated books are groups of
+    their own); bucket is the rating rounded down to a multiple of ``step``."""
+    current = current_reviews(lookups)
+    bucket = (F.floor(F.col("rating") / F.lit(step)) * F.lit(step)).alias("bucket")
+    return (current.groupBy("language_code", bucket)
+            .agg(F.count(F.lit(1)).alias("books")))

@@ -137,3 +137,24 @@ def event_store_rows(current: DataFrame) -> DataFrame:
                     "query", "category", "rating", F.col("minute").alias("ts"),
                     utc_text(F.col("minute"), MINUTE_FORMAT).alias("timestamp"),
                     utc_text(F.col("minute"), DAY_FORMAT).alias("day")))
+
+
+def popular_queries_from_events(events: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top k queries of an event store: one search writes one event per
+    category with a shared time, so searches are distinct times per query."""
+    counts = events.groupBy("query").agg(F.count_distinct("ts").alias("searches"))
+    return rank_top_queries(counts, k)
+
+
+def rating_history_from_events(events: DataFrame, bucket: str = "1 hour",
+                               watermark: str | None = None) -> DataFrame:
+    """Mean event rating per time bucket, query and category.
+
+    Works on a batch or a streaming event DataFrame; for a stream, pass a
+    ``watermark`` delay so finished buckets are emitted and their state
+    dropped."""
+    source = events.withWatermark("ts", watermark) if watermark else events
+    return (source.groupBy(F.window("ts", bucket).alias("bucket"), "query", "category")
+            .agg(F.count(F.lit(1)).alias("events"), F.avg("rating").alias("rating"))
+            .select(F.col("bucket.start").alias("start"), F.col("bucket.end").alias("end"), "query", "category",
+                    "events", "rating"))

@@ -81,3 +81,9 @@ def preview_books(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 def stage_books_table(spark: SparkSession, folder: str, name: str = "phrasescope_books") -> DataFrame:
     """Store the rated books of all runs as a typed table, replacing it."""
     return replace_table(inputs.rated_books(spark, folder), name)
+
+
+def catalog_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search run: stored offsets, kept pages, volumes, rated and dated
+    volumes, why paging stopped and the fetch span, for run monitoring."""
+    return catalog.run_summary(tables.catalog_pages(spark, folder))

@@ -151,7 +151,31 @@ spell AS (
 SELECT folded, count(*) AS spellings, sum(n)::BIGINT AS volumes, arg_min(category, (-n, category)) AS main
 FROM spell GROUP BY folded HAVING count(*) >= 2"""
 
+CATALOG_RUN_SUMMARY = "WITH " + VOLUMES_CTE + """,
+status_firsts AS (
+  SELECT run_id, phrase, start_index, status, n_items FROM firsts
+),
+stored AS (
+  SELECT run_id, phrase, count(*) AS offsets,
+         arg_min(status, start_index) FILTER (WHERE status <> 'results') AS stop
+  FROM status_firsts GROUP BY run_id, phrase
+),
+span AS (SELECT run_id, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch FROM catalog_pages GROUP BY run_id),
+per_run AS (
+  SELECT run_id, count(DISTINCT floor(pos / 40)) AS kept_pages, count(*) AS volumes,
+         count(*) FILTER (WHERE title IS NOT NULL AND identifier IS NOT NULL AND category IS NOT NULL
+                          AND rating IS NOT NULL) AS rated,
+         count(*) FILTER (WHERE title IS NOT NULL AND identifier IS NOT NULL AND category IS NOT NULL
+                          AND regexp_extract(published, '[0-9]{4}') <> '') AS dated
+  FROM volumes GROUP BY run_id
+)
+SELECT s.run_id, s.phrase, s.offsets, coalesce(p.kept_pages, 0)::BIGINT AS kept_pages,
+       coalesce(p.volumes, 0)::BIGINT AS volumes, coalesce(p.rated, 0)::BIGINT AS rated,
+       coalesce(p.dated, 0)::BIGINT AS dated, coalesce(s.stop, 'open') AS stop, t.first_fetch, t.last_fetch
+FROM stored s JOIN span t USING (run_id) LEFT JOIN per_run p USING (run_id)"""
+
 CATALOG_QUERIES = {
+    "catalog_run_summary": CATALOG_RUN_SUMMARY,
     "parse_catalog_pages": PARSE_CATALOG_PAGES,
     "truncate_catalog_pages": TRUNCATE_CATALOG_PAGES,
     "catalog_page_offsets": CATALOG_PAGE_OFFSETS,

@@ -123,3 +123,8 @@ def log_search_events(spark: SparkSession, folder: str, store_path: str, phrases
 def phrase_category_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship job over all runs, logging into a fresh event store."""
     return log_search_events(spark, folder, fresh_dir(spark, "search-events"))
+
+
+def phrase_rating_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean blended rating of each searched phrase's books per publication decade."""
+    return ratings.phrase_rating_by_decade(blend_ratings_dated(spark, folder))

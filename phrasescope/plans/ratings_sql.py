@@ -153,7 +153,23 @@ SELECT run_id, phrase, pos, isbn, category, date_text AS date, title, year, deca
 
 STAGE_BOOKS_TABLE = "WITH " + BOOKS_CTE + " SELECT * FROM rated"
 
+PHRASE_RATING_BY_DECADE = "WITH " + BOOKS_CTE + """
+SELECT phrase, decade, count(*) AS books, avg(rating) AS rating FROM blend_dated GROUP BY ALL"""
+
+REVIEW_RATING_DISTRIBUTION = f"""
+WITH ok AS (SELECT * FROM review_lookups WHERE record IS NOT NULL),
+latest AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY fetched_at DESC) = 1),
+rated AS (
+  SELECT record.language_code AS language_code,
+         CASE WHEN regexp_matches(trim(record.average_rating), '{DECIMAL_RE}')
+              THEN CAST(trim(record.average_rating) AS DOUBLE) END AS rating
+  FROM latest
+)
+SELECT language_code, floor(rating / 0.25) * 0.25 AS bucket, count(*) AS books FROM rated GROUP BY ALL"""
+
 RATINGS_QUERIES = {
+    "phrase_rating_by_decade": PHRASE_RATING_BY_DECADE,
+    "review_rating_distribution": REVIEW_RATING_DISTRIBUTION,
     "select_review_lookups": SELECT_REVIEW_LOOKUPS,
     "english_reviews": ENGLISH_REVIEWS,
     "upsert_review_table": UPSERT_REVIEW_TABLE,

@@ -54,3 +54,9 @@ def merge_review_batches(spark: SparkSession, batch_folder: str, glob: str = "re
     """Union of the review batch files of a folder that match the caller's
     glob (duplicates kept; other files ignored)."""
     return read_delimited(spark, f"{batch_folder.rstrip('/')}/{glob}", REVIEWS_FILE_DDL, sep=",")
+
+
+def review_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Books per language and reader-rating bucket, to see how the English
+    filter shifts the ratings that enter the blend."""
+    return reviews.rating_distribution(tables.review_lookups(spark, folder))

@@ -15,6 +15,18 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def create_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` under a new table name; fails if the name is taken."""
+    df.write.mode("errorifexists").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def stage_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose rows to SQL under a session-scoped name, without storing them."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def declare_table(spark: SparkSession, name: str, ddl: str, fmt: str = "parquet") -> None:
     """Create an empty table with a declared schema if it does not exist."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}")

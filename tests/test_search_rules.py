@@ -64,3 +64,24 @@ def test_minute_parsing_is_time_zone_independent(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row["ts"].replace(tzinfo=None) is not None
+
+
+def test_event_store_reports(spark):
+    events = spark.createDataFrame(
+        [("a", "q1", "c1", 4.0, dt.datetime(2016, 1, 1, 10, 5)), ("b", "q1", "c2", 2.0, dt.datetime(2016, 1, 1, 10, 5)),
+         ("c", "q1", "c1", 3.0, dt.datetime(2016, 1, 1, 11, 0)), ("d", "q2", "c1", 5.0, dt.datetime(2016, 1, 1, 10, 7))],
+        "event_id string, query string, category string, rating double, ts timestamp")
+    top = [(r["query"], r["searches"], r["rank"]) for r in search.popular_queries_from_events(events).collect()]
+    assert top == [("q1", 2, 1), ("q2", 1, 2)]
+    hist = {(r["start"], r["query"], r["category"]): (r["events"], r["rating"])
+            for r in search.rating_history_from_events(events).collect()}
+    assert hist[(dt.datetime(2016, 1, 1, 10), "q1", "c1")] == (1, 4.0)
+    assert len(hist) == 4
+
+
+def test_union_page_results_fills_missing_columns(spark):
+    from phrasescope.operators.catalog import union_page_results
+    a = spark.createDataFrame([(1, "x")], "run_id bigint, title string")
+    b = spark.createDataFrame([(2, 4.5)], "run_id bigint, rating double")
+    rows = sorted(union_page_results(a, b).collect(), key=lambda r: r["run_id"])
+    assert [tuple(r) for r in rows] == [(1, "x", None), (2, None, 4.5)]

@@ -91,3 +91,15 @@ def test_external_table_reads_files_in_place(spark):
     table = register_external_table(spark, "ext_lines", location)
     assert sorted(table.collect(), key=repr) == sorted(df.collect(), key=repr)
     assert sorted(read_ngram_shards(spark, location).collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_create_table_refuses_existing_name(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+    from phrasescope.sinks.tables import create_table, stage_view
+    df = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    spark.sql("DROP TABLE IF EXISTS t_created")
+    create_table(df, "t_created")
+    with pytest.raises(AnalysisException):
+        create_table(df, "t_created")
+    assert stage_view(df, "v_staged").count() == 1 and spark.sql("SELECT count(*) FROM v_staged").first()[0] == 1
