@@ -226,8 +226,7 @@ def run_summary(pages: DataFrame) -> DataFrame:
     decoded = decode_catalog_pages(dedupe_pages(pages), CATALOG_STATUS_SCHEMA)
     cut_page = F.min(F.when(F.col("status") != RESULTS, F.struct("start_index", "status")))
     stored = (decoded.groupBy("run_id", "phrase")
-              .agg(F.count(F.lit(1)).alias("offsets"), cut_page.alias("cut"),
-                   F.sum(F.when(F.col("status") == RESULTS, F.col("n_items"))).alias("listed")))
+              .agg(F.count(F.lit(1)).alias("offsets"), cut_page.alias("cut")))
     span = pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"),
                                        F.max("fetched_at").alias("last_fetch"))
     volumes = explode_volumes(pages)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasescope.operators import reviews
 from phrasescope.plans import inputs
 from phrasescope.schemas import CRAWLED_REVIEWS_FILE_DDL, REVIEWS_FILE_DDL
-from phrasescope.session import fresh_dir
+from phrasescope.session import ensure_checkpoint_dir, fresh_dir
 from phrasescope.sinks.files import write_delimited
+from phrasescope.sinks.tables import replace_table
 from phrasescope.sources import tables
 from phrasescope.sources.files import read_delimited
 
@@ -26,9 +27,25 @@ def english_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.english_reviews(spark, folder)
 
 
-def upsert_review_table(spark: SparkSession, folder: str) -> DataFrame:
+def merge_into_review_table(spark: SparkSession, lookups: DataFrame, name: str) -> DataFrame:
+    """Merge a batch of lookups into the keyed review table ``name`` (one row
+    per book id, newer successful lookup wins) and return the stored table.
+
+    The merged rows are checkpointed before the table is replaced, which cuts
+    their lineage to the table being overwritten.  Merging a batch already
+    merged leaves the table unchanged."""
+    ensure_checkpoint_dir(spark)
+    current = spark.table(name) if spark.catalog.tableExists(name) else None
+    merged = reviews.merge_current_reviews(current, lookups)
+    if current is not None:
+        merged = merged.checkpoint(eager=True)
+    merged.write.mode("overwrite").saveAsTable(name)
+    return spark.table(name)
+
+
+def upsert_review_table(spark: SparkSession, folder: str, name: str = "phrasescope_current_reviews") -> DataFrame:
     """Current review table: one row per book id from its latest successful lookup."""
-    return reviews.current_reviews(tables.review_lookups(spark, folder))
+    return merge_into_review_table(spark, tables.review_lookups(spark, folder), name)
 
 
 def review_rating_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,10 +67,12 @@ def review_csv_round_trip(spark: SparkSession, folder: str, path: str | None = N
     return read_delimited(spark, target, REVIEWS_FILE_DDL, sep=",")
 
 
-def merge_review_batches(spark: SparkSession, batch_folder: str, glob: str = "reviews_*.csv") -> DataFrame:
-    """Union of the review batch files of a folder that match the caller's
-    glob (duplicates kept; other files ignored)."""
-    return read_delimited(spark, f"{batch_folder.rstrip('/')}/{glob}", REVIEWS_FILE_DDL, sep=",")
+def merge_review_batches(spark: SparkSession, batch_folder: str, glob: str = "reviews_*.csv",
+                         name: str = "phrasescope_merged_reviews") -> DataFrame:
+    """Store the union of the review batch files of a folder that match the
+    caller's glob (duplicates kept; other files ignored) as table ``name``."""
+    merged = read_delimited(spark, f"{batch_folder.rstrip('/')}/{glob}", REVIEWS_FILE_DDL, sep=",")
+    return replace_table(merged, name)
 
 
 def review_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:

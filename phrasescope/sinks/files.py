@@ -55,3 +55,16 @@ def write_prefix_splits(ngrams: DataFrame, path: str, mode: str = "overwrite",
      .sortWithinPartitions("prefix", "phrase", "year")
      .write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("prefix").parquet(path))
+
+
+def replace_prefix_splits(batch: DataFrame, path: str) -> None:
+    """Replace the prefix folders that ``batch`` covers in a prefix-split table.
+
+    Dynamic partition overwrite rewrites exactly the prefixes present in the
+    batch and leaves every other folder untouched, so applying the same batch
+    again gives the same table."""
+    with_prefix = batch if "prefix" in batch.columns else batch.withColumn("prefix", ngram_prefix(F.col("phrase")))
+    (with_prefix.hint("rebalance", "prefix")
+     .sortWithinPartitions("prefix", "phrase", "year")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("prefix").parquet(path))

@@ -118,3 +118,19 @@ def test_top_k_ties_and_stability_under_repartitioning(spark):
     # two rows each: binary text order puts upper case first
     run2 = sorted((r["rank"], r["category"]) for r in top if r["run_id"] == 2)
     assert run2 == [(1, "Zed"), (2, "zed")]
+
+
+def test_review_table_merge_in_batches_equals_one_merge(spark):
+    from phrasescope.plans.reviews import merge_into_review_table
+    record = "struct<title: string, isbn: string, isbn13: string, average_rating: string, language_code: string>"
+    t = dt.datetime(2016, 1, 1)
+    rows = [(i % 5, t + dt.timedelta(hours=i), (f"T{i}", "1", "2", f"{i}.00", "eng") if i % 4 else None)
+            for i in range(20)]
+    lookups = spark.createDataFrame(rows, f"book_id bigint, fetched_at timestamp, record {record}")
+    spark.sql("DROP TABLE IF EXISTS t_reviews_once")
+    spark.sql("DROP TABLE IF EXISTS t_reviews_batched")
+    once = sorted(merge_into_review_table(spark, lookups, "t_reviews_once").collect())
+    merge_into_review_table(spark, lookups.where("fetched_at >= timestamp'2016-01-01 10:00:00'"), "t_reviews_batched")
+    merge_into_review_table(spark, lookups.where("fetched_at < timestamp'2016-01-01 10:00:00'"), "t_reviews_batched")
+    again = merge_into_review_table(spark, lookups, "t_reviews_batched")
+    assert sorted(again.collect()) == once
