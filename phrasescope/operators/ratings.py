@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasescope.functions.ratings import usable_review
+from phrasescope.session import ensure_checkpoint_dir
 
 BLEND_KEYS = ["run_id", "phrase", "title", "isbn13", "category"]
 DATED_BLEND_KEYS = BLEND_KEYS + ["date", "year", "decade"]
@@ -100,17 +101,31 @@ def category_profile(volumes: DataFrame, blended: DataFrame) -> DataFrame:
             .select("run_id", "phrase", "category", "volumes", "rated", "rating"))
 
 
-def sort_by_category_rating(blended: DataFrame) -> DataFrame:
+def sort_by_category_rating(blended: DataFrame, partitions: int | None = None) -> DataFrame:
     """Ordinal of each blended row within its run: category ascending, rating
     descending, then isbn13 and title for a total order.
 
-    The ordinal is a running count over the run's sorted rows; Spark sorts
-    each run externally (spilling), so a large run costs one long task but
-    never exhausts memory."""
-    order = Window.partitionBy("run_id").orderBy(F.col("category").asc(), F.col("rating").desc(),
-                                                  F.col("isbn13").asc(), F.col("title").asc())
-    return blended.select("run_id", F.row_number().over(order).cast("bigint").alias("ordinal"),
-                          "phrase", "title", "isbn13", "category", "rating")
+    A range partitioning over the whole sort key spreads a large run over
+    many partitions (its boundaries fall inside runs as well as between
+    them).  Each partition numbers its own rows per run; a small table of
+    row counts per (partition, run) then gives every slice its offset within
+    the run.  No task ever holds a whole run.  The numbered rows are
+    checkpointed to the shared folder, so the numbering and the counts read
+    one materialisation of the range partitioning, whose sampled boundaries
+    could otherwise differ between two evaluations."""
+    ensure_checkpoint_dir(blended.sparkSession)
+    order = [F.col("run_id").asc(), F.col("category").asc(), F.col("rating").desc(), F.col("isbn13").asc(),
+             F.col("title").asc()]
+    n = partitions or int(blended.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = blended.repartitionByRange(n, *order).withColumn("slice", F.spark_partition_id())
+    local = Window.partitionBy("slice", "run_id").orderBy(*order[1:])
+    numbered = ranged.withColumn("local", F.row_number().over(local)).checkpoint(eager=True)
+    sizes = numbered.groupBy("slice", "run_id").agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.partitionBy("run_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("offset", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+    return (numbered.join(offsets.select("slice", "run_id", "offset"), ["slice", "run_id"])
+            .select("run_id", (F.col("offset") + F.col("local")).cast("bigint").alias("ordinal"),
+                    "phrase", "title", "isbn13", "category", "rating"))
 
 
 def category_rating_by_decade(blended_dated: DataFrame) -> DataFrame:

@@ -134,3 +134,17 @@ def test_review_table_merge_in_batches_equals_one_merge(spark):
     merge_into_review_table(spark, lookups.where("fetched_at < timestamp'2016-01-01 10:00:00'"), "t_reviews_batched")
     again = merge_into_review_table(spark, lookups, "t_reviews_batched")
     assert sorted(again.collect()) == once
+
+
+def test_sort_ordinals_with_a_run_spread_over_many_partitions(spark):
+    rows = [(1 if i < 500 else 2, "p", f"T{i % 37}", f"97{i % 11}", f"cat_{i % 3}", float(i % 9) / 2)
+            for i in range(600)]
+    blended = spark.createDataFrame(rows, "run_id bigint, phrase string, title string, isbn13 string, "
+                                          "category string, rating double").dropDuplicates(
+        ["run_id", "title", "isbn13", "category"])
+    got = ratings.sort_by_category_rating(blended, partitions=16).collect()
+    for run in (1, 2):
+        mine = sorted((r["ordinal"], r["category"], -r["rating"], r["isbn13"], r["title"]) for r in got
+                      if r["run_id"] == run)
+        assert [o for o, *_ in mine] == list(range(1, len(mine) + 1))
+        assert [tuple(m[1:]) for m in mine] == sorted(tuple(m[1:]) for m in mine)
