@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from phrasescope.operators import catalog, identity, ngrams, ratings, reviews, search
+from phrasescope.operators import catalog, ngrams, ratings, reviews, search
 from phrasescope.plans import ratings as rating_plans
 from phrasescope.sources import tables
 

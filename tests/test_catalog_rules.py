@@ -7,8 +7,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from phrasescope.operators import catalog
 
 T0 = dt.datetime(2016, 1, 1, 12, 0, 0)

@@ -6,8 +6,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from phrasescope.operators import search
 
 LOG = "seq_no bigint, index_name string, doc_id string, indexed_at timestamp, source string"
