@@ -15,7 +15,7 @@ values are added in closed form:
 
     sum = (n_usable * rating + sum_usable) / 2 + (k - n_usable) * rating
 
-Only ``books_with_reviews``, whose contract is the fan-out itself, joins the
+Only ``books_with_reviews``, whose result is the fan-out itself, joins the
 review rows; AQE splits a skewed key there.
 """
 

@@ -78,7 +78,7 @@ def test_approximate_counts_within_bounds(spark, data_dir):
     assert est.keys() == real.keys() and all(abs(est[d] - real[d]) <= 0.05 * real[d] for d in real)
 
 
-def test_top_phrases_contract_bounds(spark, data_dir):
+def test_top_phrases_error_bounds(spark, data_dir):
     loaded = ngrams.load_ngrams(tables.ngram_lines(spark, f"{data_dir}/sf0.01"))
     totals = sorted((r["t"] for r in loaded.groupBy("phrase").agg({"match_count": "sum"})
                      .withColumnRenamed("sum(match_count)", "t").collect()), reverse=True)
