@@ -174,7 +174,10 @@ SELECT s.run_id, s.phrase, s.offsets, coalesce(p.kept_pages, 0)::BIGINT AS kept_
        coalesce(p.dated, 0)::BIGINT AS dated, coalesce(s.stop, 'open') AS stop, t.first_fetch, t.last_fetch
 FROM stored s JOIN span t USING (run_id) LEFT JOIN per_run p USING (run_id)"""
 
+CATALOG_PAGES_STREAM_INGEST = EXPLODE_CATALOG_VOLUMES
+
 CATALOG_QUERIES = {
+    "catalog_pages_stream_ingest": CATALOG_PAGES_STREAM_INGEST,
     "catalog_run_summary": CATALOG_RUN_SUMMARY,
     "parse_catalog_pages": PARSE_CATALOG_PAGES,
     "truncate_catalog_pages": TRUNCATE_CATALOG_PAGES,

@@ -160,7 +160,50 @@ SELECT phrase, decade, coalesce(b.books, 0)::BIGINT AS books, coalesce(m.matches
 FROM b FULL JOIN m USING (phrase, decade)
 WHERE coalesce(b.books, 0) > 0 OR coalesce(m.matches, 0) > 0"""
 
+# Links: comments and script or style elements removed, then every `a` tag
+# with white space after the name, then its href value (three quoting forms).
+LINKS_CTE = r"""
+visible AS (
+  SELECT page_id,
+         regexp_replace(regexp_replace(regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g'),
+                                       '(?is)<script\b[^>]*>.*?(</script\s*>|$)', '', 'g'),
+                        '(?is)<style\b[^>]*>.*?(</style\s*>|$)', '', 'g') AS html
+  FROM shard_index WHERE html IS NOT NULL
+),
+tags AS (
+  SELECT page_id, regexp_extract_all(html, '(?i)<a\s(?:[^>"'']|"[^"]*"|''[^'']*'')*>') AS tags FROM visible
+),
+hrefs AS (
+  SELECT page_id,
+         list_filter(list_transform(tags, lambda t:
+           CASE WHEN regexp_matches(t, '(?i)[\s"''/]href\s*=\s*(?:"[^"]*"|''[^'']*''|[^\s>"'']+)')
+                THEN replace(regexp_extract(t, '(?i)[\s"''/]href\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>"'']+))', 1)
+                             || regexp_extract(t, '(?i)[\s"''/]href\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>"'']+))', 2)
+                             || regexp_extract(t, '(?i)[\s"''/]href\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>"'']+))', 3),
+                             '&amp;', '&') END), lambda h: h IS NOT NULL) AS hrefs
+  FROM tags
+),
+links AS (
+  SELECT page_id, CAST(generate_subscripts(hrefs, 1) AS INTEGER) AS ordinal, unnest(hrefs) AS href FROM hrefs
+),
+shard_links AS (
+  SELECT page_id, ordinal, href,
+         regexp_matches(split_part(href, '?', 1), '-[a-z]{2}\.gz$') AS strict
+  FROM links WHERE contains(href, 'eng-2gram-r2') AND regexp_matches(href, '[a-z]{2}.gz')
+)"""
+
+EXTRACT_INDEX_LINKS = "WITH " + LINKS_CTE + " SELECT page_id, ordinal, href FROM links"
+
+FILTER_SHARD_LINKS = "WITH " + LINKS_CTE + " SELECT page_id, ordinal, href, strict FROM shard_links"
+
+LIST_BIGRAM_SHARDS = "WITH " + LINKS_CTE + r""",
+named AS (SELECT regexp_extract(split_part(href, '?', 1), '[^/]*$') AS file_name FROM shard_links)
+SELECT file_name, '/data/bigram/' || file_name AS path, count(*) AS links FROM named GROUP BY file_name"""
+
 NGRAM_QUERIES = {
+    "extract_index_links": EXTRACT_INDEX_LINKS,
+    "filter_shard_links": FILTER_SHARD_LINKS,
+    "list_bigram_shards": LIST_BIGRAM_SHARDS,
     "ngram_line_validation": NGRAM_LINE_VALIDATION,
     "load_ngram_table": LOAD_NGRAM_TABLE,
     "write_ngram_prefix_shards": WRITE_NGRAM_PREFIX_SHARDS,

@@ -167,7 +167,10 @@ rated AS (
 )
 SELECT language_code, floor(rating / 0.25) * 0.25 AS bucket, count(*) AS books FROM rated GROUP BY ALL"""
 
+REVIEW_LOOKUPS_STREAM_EXPORT = EXPORT_CRAWLED_REVIEWS
+
 RATINGS_QUERIES = {
+    "review_lookups_stream_export": REVIEW_LOOKUPS_STREAM_EXPORT,
     "phrase_rating_by_decade": PHRASE_RATING_BY_DECADE,
     "review_rating_distribution": REVIEW_RATING_DISTRIBUTION,
     "select_review_lookups": SELECT_REVIEW_LOOKUPS,

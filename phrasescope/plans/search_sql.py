@@ -81,7 +81,25 @@ SELECT r.phrase, r.runs, coalesce(b.n_books, 0)::BIGINT AS n_books, b.rating,
 FROM runs r LEFT JOIN books b USING (phrase) LEFT JOIN totals t USING (phrase)
 LEFT JOIN search_counts c ON c.query = r.phrase"""
 
+# The streaming jobs end in the state of their batch counterparts.
+QUERY_RATING_HISTORY_STREAM = "WITH " + WRITES_CTE.replace(
+    "FROM parsed WHERE valid\n",
+    "FROM parsed WHERE valid AND minute IS NOT NULL\n"
+    "    AND epoch_us(indexed_at) - epoch_us(minute) <= 86400000000\n") + """
+SELECT date_trunc('hour', minute) AS hour, query, category, count(*) AS documents, avg(rating) AS rating
+FROM searched_docs GROUP BY ALL"""
+
+POPULAR_QUERIES_STREAM = POPULAR_QUERIES
+
+SEARCH_LOG_STREAM_MIGRATION = "WITH " + WRITES_CTE + """
+SELECT index_name, doc_id, sha256(json_object('k0', index_name, 'k1', doc_id)) AS event_id, query, category,
+       rating, minute AS ts, strftime(minute, '%Y-%m-%d %H:%M') AS timestamp, strftime(minute, '%Y%m%d') AS day
+FROM current WHERE minute IS NOT NULL"""
+
 SEARCH_QUERIES = {
+    "query_rating_history_stream": QUERY_RATING_HISTORY_STREAM,
+    "popular_queries_stream": POPULAR_QUERIES_STREAM,
+    "search_log_stream_migration": SEARCH_LOG_STREAM_MIGRATION,
     "current_search_documents": CURRENT_SEARCH_DOCUMENTS,
     "popular_queries": POPULAR_QUERIES,
     "query_rating_history": QUERY_RATING_HISTORY,
