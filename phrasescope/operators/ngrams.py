@@ -78,6 +78,18 @@ def phrase_trend(ngrams: DataFrame, phrases: DataFrame) -> DataFrame:
             .select("phrase", "year", "match_count", "volume_count"))
 
 
+def read_splits_for(spark, path: str, phrases: DataFrame) -> DataFrame:
+    """The prefix-split n-gram table at ``path``, restricted to the splits
+    that can hold the given phrases.
+
+    A prefix is two lower-case letters or ``other``, so there are at most
+    677 distinct prefixes: collecting them is bounded whatever the number of
+    phrases, and the ``prefix IN (...)`` filter prunes every other folder at
+    planning time."""
+    prefixes = sorted({r["prefix"] for r in phrases.select("prefix").distinct().collect()})
+    return spark.read.parquet(path).where(F.col("prefix").isin(prefixes))
+
+
 def phrase_popularity(ngrams: DataFrame, blended: DataFrame, phrases: DataFrame) -> DataFrame:
     """Per searched phrase: bigram matches and volumes over all years, rated
     books over all runs and their mean blended rating."""

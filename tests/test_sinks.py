@@ -103,3 +103,17 @@ def test_create_table_refuses_existing_name(spark):
     with pytest.raises(AnalysisException):
         create_table(df, "t_created")
     assert stage_view(df, "v_staged").count() == 1 and spark.sql("SELECT count(*) FROM v_staged").first()[0] == 1
+
+
+def test_phrase_lookup_reads_only_its_prefix_splits(spark):
+    from phrasescope.operators.ngrams import phrase_trend, read_splits_for
+    rows = [(f"{a}{b} x", 2000 + i, 3, 1) for i, (a, b) in enumerate(zip("abcdefgh", "hgfedcba"))]
+    df = spark.createDataFrame(rows, "phrase string, year int, match_count bigint, volume_count bigint")
+    path = tempfile.mkdtemp(prefix="splits-", dir="/tmp") + "/ngrams"
+    write_prefix_splits(df, path)
+    searched = spark.createDataFrame([("ah x", "ah")], "phrase string, prefix string")
+    splits = read_splits_for(spark, path, searched)
+    trend = phrase_trend(splits, searched)
+    assert [r["phrase"] for r in trend.collect()] == ["ah x"]
+    plan = splits._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(prefix" in plan and " = ah)]" in plan
