@@ -43,8 +43,18 @@ def register_ngram_table(spark: SparkSession, name: str, location: str) -> DataF
     return register_external_table(spark, name, location)
 
 
-def phrase_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return ngrams.phrase_trend(inputs.loaded_ngrams(spark, folder), inputs.searched_phrases(spark, folder))
+def searched_ngrams(spark: SparkSession, folder: str, ngram_table: str | None = None) -> DataFrame:
+    """Loaded n-grams for phrase lookups: the stored prefix-split table
+    restricted to the searched phrases' splits when its path is given, else
+    loaded from the raw lines."""
+    if ngram_table:
+        return ngrams.read_splits_for(spark, ngram_table, inputs.searched_phrases(spark, folder))
+    return inputs.loaded_ngrams(spark, folder)
+
+
+def phrase_trend(spark: SparkSession, folder: str, ngram_table: str | None = None) -> DataFrame:
+    """Yearly series of every phrase searched in the catalog."""
+    return ngrams.phrase_trend(searched_ngrams(spark, folder, ngram_table), inputs.searched_phrases(spark, folder))
 
 
 def phrase_popularity(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +66,10 @@ def forecast_frequency(spark: SparkSession, folder: str, window: int = 10, horiz
     return ngrams.forecast_frequency(inputs.loaded_ngrams(spark, folder), window, horizon)
 
 
-def phrase_trend_forecast(spark: SparkSession, folder: str, prefix: str = "phrasescope_") -> DataFrame:
+def phrase_trend_forecast(spark: SparkSession, folder: str, prefix: str = "phrasescope_",
+                          ngram_table: str | None = None) -> DataFrame:
     """Store the searched phrases' trend and their five-year forecast tables."""
-    loaded = inputs.loaded_ngrams(spark, folder)
+    loaded = searched_ngrams(spark, folder, ngram_table)
     trend = ngrams.phrase_trend(loaded, inputs.searched_phrases(spark, folder))
     stored_trend = replace_table(trend, f"{prefix}phrase_trend")
     forecast = ngrams.forecast_frequency(stored_trend, 10, 5)

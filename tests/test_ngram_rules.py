@@ -111,3 +111,13 @@ def test_prefix_reload_replaces_whole_splits_idempotently(spark):
     expected = [("in the", 2000, 9, 2, "in"), ("of the", 2000, 6, 2, "of")]
     assert sorted(tuple(r) for r in once.collect()) == expected
     assert sorted(tuple(r) for r in twice.collect()) == expected
+
+
+def test_trend_from_stored_splits_equals_trend_from_lines(spark, data_dir):
+    import tempfile
+    from phrasescope.plans import ngrams as ngram_plans
+    folder = f"{data_dir}/sf0.001"
+    table = tempfile.mkdtemp(prefix="ngrams-", dir="/tmp") + "/splits"
+    ngram_plans.load_ngram_table(spark, folder, table, tempfile.mkdtemp(prefix="q-", dir="/tmp") + "/q")
+    stored = sorted(ngram_plans.phrase_trend(spark, folder, table).collect())
+    assert stored == sorted(ngram_plans.phrase_trend(spark, folder).collect()) and stored
