@@ -29,6 +29,13 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(utc_wall_clock(ts))
 
 
+def utc_hour(ts: Column) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone
+    (``date_trunc`` truncates in the session zone, which differs for zones
+    with half-hour offsets)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
 def parse_utc_minute(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` text read as a UTC instant; NULL when unreadable."""
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasescope.functions.events import DAY_FORMAT, MINUTE_FORMAT, parse_utc_minute, utc_date, utc_text
+from phrasescope.functions.events import DAY_FORMAT, MINUTE_FORMAT, parse_utc_minute, utc_date, utc_hour, utc_text
 from phrasescope.functions.events import event_id as make_event_id
 from phrasescope.functions.ratings import decimal_text_to_double
 from phrasescope.sources.documents import decode_search_documents
@@ -79,7 +79,7 @@ def popular_queries(current: DataFrame, k: int = TOP_K) -> DataFrame:
 def hourly_rating_history(current: DataFrame) -> DataFrame:
     """Mean rating per UTC hour, query and category (NULL category is a group)."""
     return (searched(current)
-            .withColumn("hour", F.date_trunc("hour", F.col("minute")))
+            .withColumn("hour", utc_hour(F.col("minute")))
             .groupBy("hour", "query", "category")
             .agg(F.count(F.lit(1)).alias("documents"), F.avg("rating").alias("rating")))
 

@@ -59,6 +59,9 @@ def test_minute_parsing_is_time_zone_independent(spark):
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         row = search.event_store_rows(search.current_documents(log)).first()
         assert (row["timestamp"], row["day"]) == ("2016-03-01 23:30", "20160301")
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        hour = search.hourly_rating_history(search.current_documents(log)).selectExpr("unix_seconds(hour) AS s").first()
+        assert hour["s"] == int(dt.datetime(2016, 3, 1, 23, 0, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row["ts"].replace(tzinfo=None) is not None
