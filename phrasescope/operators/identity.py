@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from phrasescope.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
+# Rounds before giving up with an error; min-label propagation with pointer
+# jumping converges far sooner on identifier graphs.
+MAX_ROUNDS = 1000
 
 
 def identifier_edges(volume_ids: DataFrame, record_ids: DataFrame) -> DataFrame:
@@ -42,13 +44,15 @@ def identifier_edges(volume_ids: DataFrame, record_ids: DataFrame) -> DataFrame:
 
 
 def connected_components(spark, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """node, group_id (smallest node of its component), size."""
+    """node, group_id (smallest node of its component), size.
+
+    Runs until no label changes; it never returns partial groups."""
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = both.distinct().checkpoint()
     labels = (links.select(F.col("src").alias("node")).distinct()
               .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
+    for done_rounds in range(1, max_rounds + 1):
         # smallest label among the node and its neighbours
         via_nbr = (links.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nbr_label"), "dst")
                    .groupBy(F.col("src").alias("node")).agg(F.min("nbr_label").alias("nbr_min")))
@@ -64,6 +68,8 @@ def connected_components(spark, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
         labels = new_labels
         if changed == 0:
             break
+        if done_rounds == max_rounds:
+            raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("identifier"),
                                               F.col("label").alias("group_id"), "size")
