@@ -4,18 +4,20 @@ Identifiers of one catalog volume, and the ISBN-10 and ISBN-13 of one review
 record, denote the same book.  Linking them gives a graph whose connected
 components are identity groups, labelled by their smallest identifier.
 
-The components are found by min-label propagation with pointer jumping, all
-as DataFrame joins and aggregations:
-
-1. every node starts with its own label;
-2. each round, a node takes the smallest label among itself and its
-   neighbours, then (pointer jumping) the label of that label;
-3. stop when no label changes.
-
-Lineage is cut every round with ``checkpoint()`` into the shared checkpoint
-folder, so the plan stays small and a lost executor recomputes one round
-only.  Each round is one join and one partial aggregation; a node with many
-neighbours is reduced on the map side.
+Components are found with the alternating Large-Star / Small-Star algorithm
+(Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected
+Components in MapReduce and Beyond", 2014), which turns every component into
+a star around its smallest node in O(log^2 n) rounds.  With m(v) the
+smallest of v and its neighbours:
+
+* Large-Star links every neighbour larger than v to m(v);
+* Small-Star links v and every neighbour smaller than v to m(v).
+
+Each step is one aggregation (m per node, partial, so a hub with many
+neighbours is reduced on the map side) and one join, all in Spark SQL.  The
+edges of each step are written as a Parquet table in the shared folder and
+read back: the plan stays small, a lost executor recomputes one step only,
+and size estimates restart from the files.
 """
 
 from __future__ import annotations
@@ -23,10 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasescope.session import ensure_checkpoint_dir
+from phrasescope.session import fresh_dir
 
-# Rounds before giving up with an error; min-label propagation with pointer
-# jumping converges far sooner on identifier graphs.
+# Rounds before giving up with an error; the star steps need O(log^2 n).
 MAX_ROUNDS = 1000
 
 
@@ -43,33 +44,56 @@ def identifier_edges(volume_ids: DataFrame, record_ids: DataFrame) -> DataFrame:
     return centred.select(F.col("hub").alias("src"), F.explode("ids").alias("dst"))
 
 
+def _symmetric(pairs: DataFrame) -> DataFrame:
+    """Both orientations of undirected edges, without self-loops or repeats."""
+    return (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+            .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+            .where(F.col("src") != F.col("dst")).distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    m = edges.groupBy("src").agg(F.min("dst").alias("nbr_min")) \
+        .select("src", F.least("src", "nbr_min").alias("m"))
+    larger = edges.where(F.col("dst") > F.col("src")).join(m, "src")
+    return _symmetric(larger.select(F.col("dst").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    m = edges.groupBy("src").agg(F.min("dst").alias("nbr_min")) \
+        .select("src", F.least("src", "nbr_min").alias("m"))
+    smaller = edges.where(F.col("dst") < F.col("src")).join(m, "src").select(F.col("dst").alias("a"), "m")
+    itself = m.select(F.col("src").alias("a"), "m")
+    return _symmetric(smaller.unionByName(itself).select("a", F.col("m").alias("b")))
+
+
 def connected_components(spark, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """node, group_id (smallest node of its component), size.
-
-    Runs until no label changes; it never returns partial groups."""
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.distinct().checkpoint()
-    labels = (links.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
+    """identifier, group_id (smallest node of its component), size.
+
+    ``edges`` has columns src and dst; a self-loop names a node alone.
+    Runs until a round changes no edge; it never returns partial groups."""
+    work = fresh_dir(spark, "identity-groups")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    nodes = written(edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+                    .distinct(), "nodes")
+    current = written(_symmetric(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), "edges-0000")
     for done_rounds in range(1, max_rounds + 1):
-        # smallest label among the node and its neighbours
-        via_nbr = (links.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nbr_label"), "dst")
-                   .groupBy(F.col("src").alias("node")).agg(F.min("nbr_label").alias("nbr_min")))
-        step = (labels.join(via_nbr, "node", "left")
-                .select("node", F.least("label", F.coalesce("nbr_min", "label")).alias("label")))
-        # pointer jumping: adopt the label of the label
-        jumped = (step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
+        large = written(_large_star(current), f"edges-{done_rounds:04d}-large")
+        small = written(_small_star(large), f"edges-{done_rounds:04d}-small")
+        changed = small.exceptAll(current).limit(1).count() + current.exceptAll(small).limit(1).count()
+        current = small
         if changed == 0:
             break
         if done_rounds == max_rounds:
             raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+    # In a star every node's smallest neighbour is the centre; a centre and a
+    # node without edges are their own label.
+    centres = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nbr_min"))
+    labels = (nodes.join(centres, "node", "left")
+              .select("node", F.least(F.col("node"), F.coalesce("nbr_min", "node")).alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("identifier"),
                                               F.col("label").alias("group_id"), "size")

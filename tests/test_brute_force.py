@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from phrasescope.operators import catalog, ngrams, ratings, reviews, search
+from phrasescope.operators import catalog, identity, ngrams, ratings, reviews, search
 from phrasescope.plans import ratings as rating_plans
 from phrasescope.sources import tables
 
@@ -95,3 +95,15 @@ def test_top_phrases_error_bounds(spark, data_dir):
 def test_review_batches_keep_duplicates(spark, data_dir):
     lookups = tables.review_lookups(spark, f"{data_dir}/odd")
     assert reviews.english_reviews(lookups).count() == reviews.english_records(lookups).count()
+
+
+def test_components_of_long_chain_star_and_singletons(spark):
+    # a 300-node chain whose labels alternate between the two ends, a star, and singletons
+    names = [f"n{(i * 7919) % 300:03d}" for i in range(300)]
+    pairs = list(zip(names, names[1:]))
+    pairs += [("hub", f"s{i:02d}") for i in range(40)]
+    pairs += [("lonely", "lonely"), ("other", "other")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    got = {r["identifier"]: (r["group_id"], r["size"])
+           for r in identity.connected_components(spark, edges).collect()}
+    assert got == union_find_groups(pairs)
