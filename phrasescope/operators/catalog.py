@@ -92,11 +92,26 @@ def announced_totals(pages: DataFrame) -> DataFrame:
             .select("run_id", "phrase", F.col("total_items").alias("total")))
 
 
+OFFSETS_PER_BLOCK = 100_000
+
+
 def page_offsets(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Offsets 0, size, 2*size, ... below each run's announced total."""
+    """Offsets 0, size, 2*size, ... below each run's announced total.
+
+    A total is announced by the service, not bounded by the stored data, so
+    offsets are generated in two levels: blocks of up to 100,000 offsets are
+    spread over the cluster first, then each block is expanded where it
+    lands.  No task generates a whole run's offsets."""
     totals = announced_totals(pages).where(F.col("total") > 0)
-    offsets = F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, F.lit(page_size).cast("bigint"))
-    return (totals.select("run_id", "phrase", F.explode(offsets).alias("offset"))
+    span = page_size * OFFSETS_PER_BLOCK
+    blocks = totals.select(
+        "run_id", "phrase", "total",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, F.lit(span).cast("bigint")))
+        .alias("block_start"))
+    spread = blocks.repartition("run_id", "block_start")
+    last = F.least(F.col("block_start") + span, F.col("total")) - 1
+    offsets = F.sequence(F.col("block_start"), last, F.lit(page_size).cast("bigint"))
+    return (spread.select("run_id", "phrase", F.explode(offsets).alias("offset"))
             .select("run_id", "phrase", F.col("offset").cast("int").alias("start_index")))
 
 

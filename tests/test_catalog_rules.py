@@ -7,6 +7,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from phrasescope.operators import catalog
 
 T0 = dt.datetime(2016, 1, 1, 12, 0, 0)
@@ -139,3 +141,14 @@ def test_spelling_variants(spark):
                                "category string")
     rows = catalog.category_spelling_variants(df).collect()
     assert [(r["folded"], r["spellings"], r["volumes"], r["main"]) for r in rows] == [("history", 3, 4, "History")]
+
+
+def test_offsets_across_generation_blocks(spark):
+    # a made-up run announcing more results than one generation block holds
+    total = 40 * 100_000 * 2 + 41
+    df = pages_df(spark, [page(9, 0, [volume("a")], total=total)])
+    offsets = catalog.page_offsets(df)
+    expected = -(-total // 40)
+    stats = offsets.agg(F.count("*").alias("n"), F.countDistinct("start_index").alias("d"),
+                        F.min("start_index").alias("lo"), F.max("start_index").alias("hi")).first()
+    assert (stats["n"], stats["d"], stats["lo"], stats["hi"]) == (expected, expected, 0, (expected - 1) * 40)
