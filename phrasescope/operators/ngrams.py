@@ -166,32 +166,59 @@ def forecast_backtest(ngrams: DataFrame, last_training_year: int = 2003, test_ye
 
 # --- double exponential smoothing --------------------------------------------
 
+def _matmul(x, y):
+    """Product of two 2x2 matrices held as structs (a b / c d)."""
+    return F.struct((x["a"] * y["a"] + x["b"] * y["c"]).alias("a"), (x["a"] * y["b"] + x["b"] * y["d"]).alias("b"),
+                    (x["c"] * y["a"] + x["d"] * y["c"]).alias("c"), (x["c"] * y["b"] + x["d"] * y["d"]).alias("d"))
+
+
+def _matrix(a, b, c, d):
+    return F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"), F.lit(d).alias("d"))
+
+
 def smoothed_forecast(ngrams: DataFrame, alpha: float = 0.5, beta: float = 0.3,
                       horizon: int = 5) -> DataFrame:
     """Holt's double exponential smoothing over each phrase's whole series.
 
-    The series (one value per year from first to last, absent years 0) is
-    built per phrase as an array of at most one entry per calendar year, and
-    the recursion runs as a JVM-side ``aggregate`` over it: no Python."""
+    The series runs from the phrase's first to its last year, absent years
+    counting 0.  One step maps the state (level, trend) to A (level, trend)
+    plus c x, with A = [[1-alpha, 1-alpha], [-alpha beta, 1-alpha beta]] and
+    c = (alpha, alpha beta).  The recursion runs as a JVM-side ``aggregate``
+    over the observed years only; a run of g zero years is A^g, computed by
+    binary exponentiation (31 squarings), so the work per phrase depends on
+    its rows, never on the span of its years."""
+    one_minus_a = 1.0 - alpha
+    step_matrix = _matrix(one_minus_a, one_minus_a, -alpha * beta, 1.0 - alpha * beta)
+    identity = _matrix(1.0, 0.0, 0.0, 1.0)
+
+    def power(gap):
+        def square_and_multiply(acc, bit):
+            use = gap.cast("long").bitwiseAND(F.pow(F.lit(2.0), bit).cast("long")) != 0
+            return F.struct(F.when(use, _matmul(acc["r"], acc["base"])).otherwise(acc["r"]).alias("r"),
+                            _matmul(acc["base"], acc["base"]).alias("base"))
+        start = F.struct(identity.alias("r"), step_matrix.alias("base"))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(30)), start, square_and_multiply)["r"]
+
+    def advance(state, entry):
+        m = power(entry["year"] - state["y"] - 1)
+        level = m["a"] * state["l"] + m["b"] * state["b"]
+        trend = m["c"] * state["l"] + m["d"] * state["b"]
+        new_level = F.lit(one_minus_a) * (level + trend) + F.lit(alpha) * entry["x"]
+        new_trend = F.lit(-alpha * beta) * level + F.lit(1.0 - alpha * beta) * trend + F.lit(alpha * beta) * entry["x"]
+        return F.struct(new_level.alias("l"), new_trend.alias("b"), entry["year"].alias("y"))
+
     series = (ngrams.groupBy("phrase")
-              .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"),
-                   F.map_from_entries(F.collect_list(F.struct("year", "match_count"))).alias("counts")))
-    dense = series.withColumn(
-        "x", F.transform(F.sequence(F.col("first_year"), F.col("last_year")),
-                         lambda y: F.coalesce(F.col("counts")[y], F.lit(0)).cast("double")))
-    x = F.col("x")
-    init = F.struct(x[0].alias("l"), (x[1] - x[0]).alias("b"))
-
-    def step(state, value):
-        level = F.lit(alpha) * value + F.lit(1 - alpha) * (state["l"] + state["b"])
-        trend = F.lit(beta) * (level - state["l"]) + F.lit(1 - beta) * state["b"]
-        return F.struct(level.alias("l"), trend.alias("b"))
-
-    fitted = (dense.where(F.size(x) >= 2)
-              .withColumn("s", F.aggregate(F.slice(x, 2, F.size(x) - 1), init, step)))
+              .agg(F.sort_array(F.collect_list(F.struct("year", F.col("match_count").cast("double").alias("x"))))
+                   .alias("e")))
+    e = F.col("e")
+    first = F.get(e, 0)
+    second_x = F.coalesce(F.get(F.filter(e, lambda entry: entry["year"] == first["year"] + 1), 0)["x"], F.lit(0.0))
+    init = F.struct(first["x"].alias("l"), (second_x - first["x"]).alias("b"), first["year"].alias("y"))
+    fitted = (series.where(F.size(e) >= 2)
+              .withColumn("s", F.aggregate(F.slice(e, 2, F.size(e) - 1), init, advance)))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("j")
-    return (fitted.select("phrase", "last_year", "s", steps)
-            .select("phrase", (F.col("last_year") + F.col("j")).cast("int").alias("year"),
+    return (fitted.select("phrase", "s", steps)
+            .select("phrase", (F.col("s.y") + F.col("j")).cast("int").alias("year"),
                     F.greatest(F.lit(0.0), F.col("s.l") + F.col("j") * F.col("s.b")).alias("forecast")))
 
 

@@ -121,3 +121,15 @@ def test_trend_from_stored_splits_equals_trend_from_lines(spark, data_dir):
     ngram_plans.load_ngram_table(spark, folder, table, tempfile.mkdtemp(prefix="q-", dir="/tmp") + "/q")
     stored = sorted(ngram_plans.phrase_trend(spark, folder, table).collect())
     assert stored == sorted(ngram_plans.phrase_trend(spark, folder).collect()) and stored
+
+
+def test_smoothing_over_long_gaps_matches_direct_recursion(spark):
+    # made-up series: a gap of two centuries, a year far from the rest, adjacent years
+    series = {"gap": {1800: 50, 2000: 7, 2001: 9}, "far": {1: 3, 2500: 4}, "near": {1999: 2, 2000: 5}}
+    rows = [(p, y, c, 1) for p, s in series.items() for y, c in s.items()]
+    got = {}
+    for r in ngrams.smoothed_forecast(spark.createDataFrame(rows, LINES)).collect():
+        got.setdefault(r["phrase"], {})[r["year"]] = r["forecast"]
+    for p, s in series.items():
+        xs = [s.get(y, 0) for y in range(min(s), max(s) + 1)]
+        assert [got[p][max(s) + j] for j in range(1, 6)] == pytest.approx(holt(xs), rel=1e-9, abs=1e-9)
