@@ -235,10 +235,11 @@ def folded_trend(ngrams: DataFrame) -> DataFrame:
 def relative_frequency(ngrams: DataFrame) -> DataFrame:
     """Each (phrase, year) count as a share of all matches of that year.
 
-    The per-year totals have one row per calendar year, a size bounded by
-    the year range, so the join back is a broadcast."""
+    The per-year totals hold one row per distinct year; AQE broadcasts them
+    when their measured size is under the broadcast threshold (for
+    publication years it always is) and joins by shuffle otherwise."""
     totals = ngrams.groupBy("year").agg(F.sum("match_count").alias("year_total"))
-    return (ngrams.join(F.broadcast(totals), "year")
+    return (ngrams.join(totals, "year")
             .select("phrase", "year", "match_count", (F.col("match_count") / F.col("year_total")).alias("share")))
 
 
