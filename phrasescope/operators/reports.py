@@ -57,3 +57,13 @@ def books_in_top_categories(dated: DataFrame, top: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any n rows, for a quick look."""
     return df.limit(n)
+
+
+def category_mix_by_decade(dated: DataFrame) -> DataFrame:
+    """Per catalog phrase, publication decade and category: dated books over
+    all runs of the phrase and their share of the phrase's books in that
+    decade.  The decade totals are one row per (phrase, decade)."""
+    cells = dated.groupBy("phrase", "decade", "category").agg(F.count(F.lit(1)).alias("books"))
+    totals = cells.groupBy("phrase", "decade").agg(F.sum("books").alias("decade_books"))
+    return (cells.join(totals, ["phrase", "decade"])
+            .select("phrase", "decade", "category", "books", (F.col("books") / F.col("decade_books")).alias("share")))

@@ -101,3 +101,16 @@ def rating_distribution(lookups: DataFrame, step: float = 0.25) -> DataFrame:
     bucket = (F.floor(F.col("rating") / F.lit(step)) * F.lit(step)).alias("bucket")
     return (current.groupBy("language_code", bucket)
             .agg(F.count(F.lit(1)).alias("books")))
+
+
+def shared_review_isbns(lookups: DataFrame) -> DataFrame:
+    """ISBN-13s carried by more than one crawled book id in the current review
+    table (any language).  Every such copy that is English joins each
+    catalog book with that ISBN-13 again, so these keys weigh extra in the
+    blend."""
+    current = current_reviews(lookups).where(F.col("isbn13").isNotNull())
+    return (current.groupBy("isbn13")
+            .agg(F.count(F.lit(1)).alias("book_ids"),
+                 F.count(F.when(F.col("language_code") == ENGLISH, F.lit(1))).alias("english"),
+                 F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
+            .where(F.col("book_ids") > 1))

@@ -169,7 +169,27 @@ SELECT language_code, floor(rating / 0.25) * 0.25 AS bucket, count(*) AS books F
 
 REVIEW_LOOKUPS_STREAM_EXPORT = EXPORT_CRAWLED_REVIEWS
 
+SHARED_REVIEW_ISBNS = f"""
+WITH ok AS (SELECT * FROM review_lookups WHERE record IS NOT NULL),
+latest AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY fetched_at DESC) = 1),
+cur AS (
+  SELECT record.isbn13 AS isbn13, record.language_code AS language_code,
+         CASE WHEN regexp_matches(trim(record.average_rating), '{DECIMAL_RE}')
+              THEN CAST(trim(record.average_rating) AS DOUBLE) END AS rating
+  FROM latest WHERE record.isbn13 IS NOT NULL
+)
+SELECT isbn13, count(*) AS book_ids, count(*) FILTER (WHERE language_code = 'eng') AS english,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM cur GROUP BY isbn13 HAVING count(*) > 1"""
+
+CATEGORY_MIX_BY_DECADE = "WITH " + BOOKS_CTE + """,
+cells AS (SELECT phrase, decade, category, count(*) AS books FROM dated GROUP BY ALL)
+SELECT phrase, decade, category, books, books / sum(books) OVER (PARTITION BY phrase, decade) AS share
+FROM cells"""
+
 RATINGS_QUERIES = {
+    "shared_review_isbns": SHARED_REVIEW_ISBNS,
+    "category_mix_by_decade": CATEGORY_MIX_BY_DECADE,
     "review_lookups_stream_export": REVIEW_LOOKUPS_STREAM_EXPORT,
     "phrase_rating_by_decade": PHRASE_RATING_BY_DECADE,
     "review_rating_distribution": REVIEW_RATING_DISTRIBUTION,

@@ -111,3 +111,8 @@ def read_published_reports(spark: SparkSession, url: str, table: str, lower: int
                            partitions: int, properties: dict | None = None) -> DataFrame:
     """Read a published report table in parallel ranges of run_id."""
     return read_jdbc_ranges(spark, url, table, "run_id", lower, upper, partitions, properties)
+
+
+def category_mix_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Category shares of each phrase's dated books per publication decade."""
+    return reports.category_mix_by_decade(inputs.dated_books(spark, folder))

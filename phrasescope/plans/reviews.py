@@ -79,3 +79,8 @@ def review_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Books per language and reader-rating bucket, to see how the English
     filter shifts the ratings that enter the blend."""
     return reviews.rating_distribution(tables.review_lookups(spark, folder))
+
+
+def shared_review_isbns(spark: SparkSession, folder: str) -> DataFrame:
+    """ISBN-13s that several crawled book ids carry, to watch blend fan-out."""
+    return reviews.shared_review_isbns(tables.review_lookups(spark, folder))
