@@ -74,7 +74,7 @@ def connected_components(spark, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
     work = fresh_dir(spark, "identity-groups")
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        df.write.mode("errorifexists").parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
     nodes = written(edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))

@@ -15,7 +15,7 @@ def parse_catalog_pages(spark: SparkSession, folder: str, quarantine_path: str |
     """Classify every stored page (results, end, error, failed); write the
     error and failed pages with their body to a quarantine folder."""
     report, quarantine = catalog.parsed_pages(tables.catalog_pages(spark, folder))
-    quarantine.write.mode("overwrite").parquet(quarantine_path or fresh_dir(spark, "catalog-quarantine"))
+    quarantine.write.mode("errorifexists").parquet(quarantine_path or fresh_dir(spark, "catalog-quarantine"))
     return report
 
 
@@ -58,7 +58,7 @@ def catalog_rejects_by_reason(spark: SparkSession, folder: str, quarantine_path:
     """Volume counts by first failed requirement; rejected rows are written
     with their reason to a quarantine folder."""
     marked = catalog.reject_reasons(inputs.volumes(spark, folder))
-    (marked.where(marked.reason != "kept").write.mode("overwrite")
+    (marked.where(marked.reason != "kept").write.mode("errorifexists")
      .parquet(quarantine_path or fresh_dir(spark, "volume-rejects")))
     return catalog.rejects_by_reason(inputs.volumes(spark, folder))
 

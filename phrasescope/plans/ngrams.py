@@ -24,7 +24,7 @@ def load_ngram_table(spark: SparkSession, folder: str, path: str | None = None,
     """Clean n-gram table: invalid lines quarantined, one row per (phrase,
     year), written split by prefix; returns the loaded rows."""
     lines = tables.ngram_lines(spark, folder)
-    ngrams.invalid_lines(lines).write.mode("overwrite").parquet(
+    ngrams.invalid_lines(lines).write.mode("errorifexists").parquet(
         quarantine_path or fresh_dir(spark, "ngram-quarantine"))
     target = path or fresh_dir(spark, "ngrams")
     write_prefix_splits(ngrams.load_ngrams(lines), target)

@@ -91,7 +91,7 @@ def load_books_tsv(spark: SparkSession, path: str, quarantine_path: str) -> Data
         F.struct(*[F.col(c) for c in RATED_EXPORT_COLUMNS]).alias("raw"))
     ok = (F.col("date").isNotNull() & F.col("rating").isNotNull() & F.col("year").isNotNull()
           & F.col("decade").isNotNull())
-    typed.where(~ok).select("raw.*").write.mode("overwrite").parquet(quarantine_path)
+    typed.where(~ok).select("raw.*").write.mode("errorifexists").parquet(quarantine_path)
     return typed.where(ok).drop("raw")
 
 

@@ -1,5 +1,7 @@
 """Delimited text and Parquet writers.
 
+Writers create new outputs: the default mode refuses an existing path, so
+nothing already stored at a caller's path is ever replaced by accident.
 Exports are UTF-8, headerless, with the separator a parameter.  A field
 holding the separator, a double quote or a line break is quoted with inner
 quotes doubled; values are never trimmed; NULL is an empty field and empty
@@ -23,7 +25,7 @@ def delimited_write_options(sep: str) -> dict:
             "timestampNTZFormat": TIMESTAMP_NTZ_TEXT, "dateFormat": "yyyy-MM-dd"}
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists",
                     partition_by: list[str] | None = None) -> None:
     """Write ``df``'s columns in order as headerless delimited text."""
     if partition_by:
@@ -34,7 +36,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
     writer.csv(path)
 
 
-def write_unquoted_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_unquoted_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Tab-separated text with quoting off (the n-gram shard line format);
     NULL is written as ``\\N``."""
     (df.write.mode(mode).options(sep="\t", quote="", escape="", header="false", nullValue="\\N",
@@ -42,7 +44,7 @@ def write_unquoted_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> Non
      .csv(path))
 
 
-def write_prefix_splits(ngrams: DataFrame, path: str, mode: str = "overwrite",
+def write_prefix_splits(ngrams: DataFrame, path: str, mode: str = "errorifexists",
                         max_records_per_file: int = 5_000_000) -> None:
     """Write n-grams as Parquet, one folder per two-letter phrase prefix.
 
