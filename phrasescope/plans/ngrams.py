@@ -16,6 +16,7 @@ from phrasescope.sources.files import register_external_table
 
 
 def ngram_line_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw bigram lines per validation outcome."""
     return ngrams.line_outcomes(tables.ngram_lines(spark, folder))
 
 
@@ -58,11 +59,13 @@ def phrase_trend(spark: SparkSession, folder: str, ngram_table: str | None = Non
 
 
 def phrase_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per searched phrase: bigram totals beside its rated books and mean rating."""
     return ngrams.phrase_popularity(inputs.loaded_ngrams(spark, folder), blend_ratings(spark, folder),
                                     inputs.searched_phrases(spark, folder))
 
 
 def forecast_frequency(spark: SparkSession, folder: str, window: int = 10, horizon: int = 5) -> DataFrame:
+    """Straight-line forecast of each phrase's next yearly match counts."""
     return ngrams.forecast_frequency(inputs.loaded_ngrams(spark, folder), window, horizon)
 
 
@@ -77,50 +80,62 @@ def phrase_trend_forecast(spark: SparkSession, folder: str, prefix: str = "phras
 
 
 def folded_phrase_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly series merged over case and part-of-speech variants."""
     return ngrams.folded_trend(inputs.loaded_ngrams(spark, folder))
 
 
 def phrase_relative_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phrase's yearly matches as a share of all matches that year."""
     return ngrams.relative_frequency(inputs.loaded_ngrams(spark, folder))
 
 
 def phrase_peak_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per phrase: first and last year, total and the year of its peak."""
     return ngrams.peak_years(inputs.loaded_ngrams(spark, folder))
 
 
 def phrase_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in matches from one calendar year to the next."""
     return ngrams.year_over_year(inputs.loaded_ngrams(spark, folder))
 
 
 def phrase_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing five-year mean of each phrase's match counts."""
     return ngrams.moving_average(inputs.loaded_ngrams(spark, folder))
 
 
 def top_phrases_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent bigrams of each decade."""
     return ngrams.top_phrases_by_decade(inputs.loaded_ngrams(spark, folder))
 
 
 def ngram_prefix_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct phrases and matches per prefix split."""
     return ngrams.prefix_sizes(inputs.loaded_ngrams(spark, folder))
 
 
 def approx_distinct_phrases_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct phrases per prefix split, from the raw lines."""
     return ngrams.approx_distinct_phrases_by_prefix(tables.ngram_lines(spark, folder))
 
 
 def approx_top_phrases(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The heaviest bigrams by total matches over all years."""
     return ngrams.top_phrases(inputs.loaded_ngrams(spark, folder), k)
 
 
 def smoothed_frequency_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Double exponential smoothing forecast of each phrase's counts."""
     return ngrams.smoothed_forecast(inputs.loaded_ngrams(spark, folder))
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight-line forecast fitted up to 2003 and scored on 2004-2008."""
     return ngrams.forecast_backtest(inputs.loaded_ngrams(spark, folder))
 
 
 def phrase_decade_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per searched phrase and decade: dated catalog books beside bigram matches."""
     return ngrams.decade_comparison(inputs.dated_books(spark, folder), inputs.loaded_ngrams(spark, folder),
                                     inputs.searched_phrases(spark, folder))
 
@@ -142,12 +157,15 @@ def phrase_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_index_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every anchor target on the shard download pages, numbered per page."""
     return links.extract_links(tables.shard_index(spark, folder))
 
 
 def filter_shard_links(spark: SparkSession, folder: str, tag: str = "eng-2gram-r2") -> DataFrame:
+    """Links naming shards of one n-gram data set, flagged when strict too."""
     return links.filter_shard_links(extract_index_links(spark, folder), tag)
 
 
 def list_bigram_shards(spark: SparkSession, folder: str, base: str = links.DEFAULT_STORAGE_BASE) -> DataFrame:
+    """Shard files to land, with storage path and number of links naming them."""
     return links.shard_manifest(filter_shard_links(spark, folder), base)

@@ -33,6 +33,7 @@ def blend_ratings_dated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct categories of each run's blended ratings, compared exactly."""
     return ratings.distinct_categories(blend_ratings(spark, folder))
 
 
@@ -42,26 +43,32 @@ def category_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and category: volumes listed, volumes rated and mean blended rating."""
     return ratings.category_profile(inputs.volumes(spark, folder), blend_ratings(spark, folder))
 
 
 def sort_by_category_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's blended ratings numbered by category, then rating descending."""
     return ratings.sort_by_category_rating(blend_ratings(spark, folder))
 
 
 def category_rating_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Books and mean blended rating per category and decade over all runs."""
     return ratings.category_rating_by_decade(blend_ratings_dated(spark, folder))
 
 
 def approx_category_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of blended ratings per category."""
     return ratings.category_rating_quantiles(blend_ratings(spark, folder))
 
 
 def review_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: rated books, those with a review by exact ISBN-13, and the share."""
     return ratings.review_match_coverage(inputs.rated_books(spark, folder), inputs.english_reviews(spark, folder))
 
 
 def duplicate_book_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers listed with more than one title or category."""
     return ratings.duplicate_book_identifiers(inputs.rated_books(spark, folder))
 
 

@@ -19,18 +19,22 @@ DATED_EXPORT_COLUMNS = ["isbn", "category", "date", "title", "year", "decade", "
 
 
 def count_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated books per run and category."""
     return reports.count_by_category(inputs.dated_books(spark, folder))
 
 
 def count_by_decade_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated books per run, decade and category."""
     return reports.count_by_decade_category(inputs.dated_books(spark, folder))
 
 
 def top_decade_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest decade-and-category cells of each run."""
     return reports.top_decade_categories(inputs.dated_books(spark, folder))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten categories with the most dated books in each run."""
     return reports.top_categories(inputs.dated_books(spark, folder))
 
 

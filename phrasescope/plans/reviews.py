@@ -49,6 +49,7 @@ def upsert_review_table(spark: SparkSession, folder: str, name: str = "phrasesco
 
 
 def review_rating_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Books whose reader rating text changed between lookups."""
     return reviews.rating_changes(tables.review_lookups(spark, folder))
 
 
