@@ -39,6 +39,7 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def books_in_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated books of each run's top-ten categories, with the category total."""
     dated = inputs.dated_books(spark, folder)
     return reports.books_in_top_categories(dated, reports.top_categories(dated))
 
