@@ -10,9 +10,11 @@ profiles the reports use:
   with the date repaired and a year that can be read;
 * rated dated books: all five.
 
-Scale: the only shuffles are the per-page de-duplication (keyed by run and
-offset, where repeated copies are few) and per-run summaries of one row per
-run, which AQE broadcasts when small and skew-splits when not.
+Scale: the main shuffles are the per-page de-duplication, keyed by run and
+offset and partially aggregated so that a page stored many times is reduced
+before it moves, and per-run summaries of one row per run, which AQE
+broadcasts when their measured size is small and joins by shuffle, with
+skew splitting, when not.
 """
 
 from __future__ import annotations
