@@ -38,16 +38,14 @@ def current_documents(log: DataFrame) -> DataFrame:
     invalid write) instead of a filter: a filter on a decoded field would be
     pushed below the decoding and parse every document again."""
     valid = F.col("valid")
-    latest = F.max(F.when(valid, F.struct("indexed_at", "seq_no", "query", "category", "rating", "minute",
-                                          "source")))
+    latest = F.max(F.when(valid, F.struct("indexed_at", "seq_no", "query", "category", "rating", "minute")))
     return (decoded_writes(log).groupBy("index_name", "doc_id")
             .agg(latest.alias("w"), F.count(F.when(valid, F.lit(1))).alias("writes"))
             .where(F.col("w").isNotNull())
             .select("index_name", "doc_id", F.col("w.seq_no").alias("seq_no"),
                     F.col("w.indexed_at").alias("indexed_at"), "writes",
                     F.col("w.query").alias("query"), F.col("w.category").alias("category"),
-                    F.col("w.rating").alias("rating"), F.col("w.minute").alias("minute"),
-                    F.col("w.source").alias("source")))
+                    F.col("w.rating").alias("rating"), F.col("w.minute").alias("minute")))
 
 
 def searched(current: DataFrame) -> DataFrame:
