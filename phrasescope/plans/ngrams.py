@@ -149,8 +149,10 @@ def phrase_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     runs = pages.groupBy("phrase").agg(F.count_distinct("run_id").alias("runs"))
     popularity = ngrams.phrase_popularity(loaded, blend_ratings(spark, folder), phrases)
     last_year = ngrams.phrase_trend(loaded, phrases).groupBy("phrase").agg(F.max("year").alias("last_year"))
-    searches = search.query_search_counts(inputs.current_documents(spark, folder)) \
-        .withColumnRenamed("query", "phrase")
+    # Only queries that are catalog phrases matter: restrict before the distinct count.
+    asked = inputs.current_documents(spark, folder).join(
+        phrases.select(F.col("phrase").alias("query")), "query", "left_semi")
+    searches = search.query_search_counts(asked).withColumnRenamed("query", "phrase")
     return (runs.join(popularity, "phrase").join(last_year, "phrase", "left").join(searches, "phrase", "left")
             .select("phrase", "runs", "n_books", "rating", "matches", "last_year",
                     F.coalesce("searches", F.lit(0)).cast("bigint").alias("searches")))
