@@ -48,9 +48,13 @@ def searched_ngrams(spark: SparkSession, folder: str, ngram_table: str | None =
     """Loaded n-grams for phrase lookups: the stored prefix-split table
     restricted to the searched phrases' splits when its path is given, else
     loaded from the raw lines."""
+    phrases = inputs.searched_phrases(spark, folder)
     if ngram_table:
-        return ngrams.read_splits_for(spark, ngram_table, inputs.searched_phrases(spark, folder))
-    return inputs.loaded_ngrams(spark, folder)
+        return ngrams.read_splits_for(spark, ngram_table, phrases)
+    # Loading is per (phrase, year), so loading only the searched phrases'
+    # lines gives the same rows for them and skips every other phrase.
+    lines = tables.ngram_lines(spark, folder).join(phrases.select("phrase"), "phrase", "left_semi")
+    return ngrams.load_ngrams(lines)
 
 
 def phrase_trend(spark: SparkSession, folder: str, ngram_table: str | None = None) -> DataFrame:
@@ -60,7 +64,7 @@ def phrase_trend(spark: SparkSession, folder: str, ngram_table: str | None = Non
 
 def phrase_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Per searched phrase: bigram totals beside its rated books and mean rating."""
-    return ngrams.phrase_popularity(inputs.loaded_ngrams(spark, folder), blend_ratings(spark, folder),
+    return ngrams.phrase_popularity(searched_ngrams(spark, folder), blend_ratings(spark, folder),
                                     inputs.searched_phrases(spark, folder))
 
 
@@ -136,7 +140,7 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def phrase_decade_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per searched phrase and decade: dated catalog books beside bigram matches."""
-    return ngrams.decade_comparison(inputs.dated_books(spark, folder), inputs.loaded_ngrams(spark, folder),
+    return ngrams.decade_comparison(inputs.dated_books(spark, folder), searched_ngrams(spark, folder),
                                     inputs.searched_phrases(spark, folder))
 
 
@@ -145,7 +149,7 @@ def phrase_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     matches, last bigram year, and searches of that exact query."""
     pages = tables.catalog_pages(spark, folder)
     phrases = inputs.searched_phrases(spark, folder)
-    loaded = inputs.loaded_ngrams(spark, folder)
+    loaded = searched_ngrams(spark, folder)
     runs = pages.groupBy("phrase").agg(F.count_distinct("run_id").alias("runs"))
     popularity = ngrams.phrase_popularity(loaded, blend_ratings(spark, folder), phrases)
     last_year = ngrams.phrase_trend(loaded, phrases).groupBy("phrase").agg(F.max("year").alias("last_year"))
