@@ -103,7 +103,10 @@ def test_volume_fields_and_profiles(spark):
     assert vols["int_rating"]["rating"] == 5.0
     assert [vols[k]["pos"] for k in ("full", "unrated", "bad_year")] == [0, 1, 7]
     volumes = catalog.explode_volumes(df)
-    positions = lambda d: sorted(r["pos"] for r in d.collect())
+
+    def positions(d):
+        return sorted(r["pos"] for r in d.collect())
+
     assert positions(catalog.rated_books(volumes)) == [0, 2, 3, 6, 7]
     assert positions(catalog.dated_books(volumes)) == [0, 1, 3, 6]
     assert positions(catalog.rated_dated_books(volumes)) == [0, 3, 6]
