@@ -184,9 +184,10 @@ def smoothed_forecast(ngrams: DataFrame, alpha: float = 0.5, beta: float = 0.3,
     counting 0.  One step maps the state (level, trend) to A (level, trend)
     plus c x, with A = [[1-alpha, 1-alpha], [-alpha beta, 1-alpha beta]] and
     c = (alpha, alpha beta).  The recursion runs as a JVM-side ``aggregate``
-    over the observed years only; a run of g zero years is A^g, computed by
-    binary exponentiation (31 squarings), so the work per phrase depends on
-    its rows, never on the span of its years."""
+    over the observed years only; a run of g zero years before an observed
+    year is A^g, computed once per observed year by binary exponentiation
+    over the bits of g (none for consecutive years), so the work per phrase
+    depends on its rows, never on the span of its years."""
     one_minus_a = 1.0 - alpha
     step_matrix = _matrix(one_minus_a, one_minus_a, -alpha * beta, 1.0 - alpha * beta)
     identity = _matrix(1.0, 0.0, 0.0, 1.0)
@@ -196,16 +197,21 @@ def smoothed_forecast(ngrams: DataFrame, alpha: float = 0.5, beta: float = 0.3,
             use = gap.cast("long").bitwiseAND(F.pow(F.lit(2.0), bit).cast("long")) != 0
             return F.struct(F.when(use, _matmul(acc["r"], acc["base"])).otherwise(acc["r"]).alias("r"),
                             _matmul(acc["base"], acc["base"]).alias("base"))
+        bits = F.sequence(F.lit(0), F.floor(F.log2(gap.cast("double"))).cast("int"))
         start = F.struct(identity.alias("r"), step_matrix.alias("base"))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(30)), start, square_and_multiply)["r"]
+        return F.when(gap <= 0, identity).otherwise(F.aggregate(bits, start, square_and_multiply)["r"])
+
+    def with_gap_power(current, previous):
+        return F.struct(current["year"].alias("year"), current["x"].alias("x"),
+                        power(current["year"] - previous["year"] - 1).alias("m"))
 
     def advance(state, entry):
-        m = power(entry["year"] - state["y"] - 1)
+        m = entry["m"]
         level = m["a"] * state["l"] + m["b"] * state["b"]
         trend = m["c"] * state["l"] + m["d"] * state["b"]
         new_level = F.lit(one_minus_a) * (level + trend) + F.lit(alpha) * entry["x"]
         new_trend = F.lit(-alpha * beta) * level + F.lit(1.0 - alpha * beta) * trend + F.lit(alpha * beta) * entry["x"]
-        return F.struct(new_level.alias("l"), new_trend.alias("b"), entry["year"].alias("y"))
+        return F.struct(new_level.alias("l"), new_trend.alias("b"))
 
     series = (ngrams.groupBy("phrase")
               .agg(F.sort_array(F.collect_list(F.struct("year", F.col("match_count").cast("double").alias("x"))))
@@ -213,12 +219,14 @@ def smoothed_forecast(ngrams: DataFrame, alpha: float = 0.5, beta: float = 0.3,
     e = F.col("e")
     first = F.get(e, 0)
     second_x = F.coalesce(F.get(F.filter(e, lambda entry: entry["year"] == first["year"] + 1), 0)["x"], F.lit(0.0))
-    init = F.struct(first["x"].alias("l"), (second_x - first["x"]).alias("b"), first["year"].alias("y"))
+    init = F.struct(first["x"].alias("l"), (second_x - first["x"]).alias("b"))
+    later = F.zip_with(F.slice(e, 2, F.size(e) - 1), F.slice(e, 1, F.size(e) - 1), with_gap_power)
     fitted = (series.where(F.size(e) >= 2)
-              .withColumn("s", F.aggregate(F.slice(e, 2, F.size(e) - 1), init, advance)))
+              .select("phrase", F.element_at(e, -1)["year"].alias("last_year"),
+                      F.aggregate(later, init, advance).alias("s")))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("j")
-    return (fitted.select("phrase", "s", steps)
-            .select("phrase", (F.col("s.y") + F.col("j")).cast("int").alias("year"),
+    return (fitted.select("phrase", "last_year", "s", steps)
+            .select("phrase", (F.col("last_year") + F.col("j")).cast("int").alias("year"),
                     F.greatest(F.lit(0.0), F.col("s.l") + F.col("j") * F.col("s.b")).alias("forecast")))
 
 
