@@ -1,12 +1,10 @@
 """Bigram counts: validation, the clean n-gram table, trends and forecasts.
 
-A loaded n-gram table has one row per (phrase, year).  Because years are
-publication years (the corpus spans 1800-2008), a phrase's series has at most
-one row per calendar year; the per-phrase windows and series arrays below
-rely on that bound, never on how many phrases there are.
-
-Grouping by phrase is skew-safe in the other direction too: a phrase holds at
-most one row per year, so no single phrase can hold a large share of rows.
+A loaded n-gram table has one row per (phrase, year), so a phrase holds at
+most one row per year: per-phrase windows and the smoothing's per-phrase
+list of observed years are as long as the phrase's own rows, and no single
+phrase can hold a large share of the table.  Nothing here builds a
+zero-filled series, so an odd year far from the others adds no work.
 """
 
 from __future__ import annotations
