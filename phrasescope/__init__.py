@@ -19,6 +19,9 @@ Sub-packages:
 ``plans``      end-to-end jobs that read a table folder and compose operators
 ``sinks``      writers: delimited exports, tables, event store, JDBC
 ``streaming``  Structured Streaming versions of the ingest and report jobs
+
+``python -m phrasescope list`` names every job; ``python -m phrasescope run
+JOB FOLDER OUTPUT`` runs one and stores its result.
 """
 
 __all__ = ["session", "schemas"]
