@@ -71,3 +71,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df, purpose: str):
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    Cuts the lineage, so a lost executor never repeats the work behind it,
+    and several results can be derived from one computation."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
