@@ -191,8 +191,8 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     The smallest document keeps all its copies of a line. Null texts count as one empty line and become empty. Adds
     n_lines (before) and n_dropped, in place of columns of these names; all other columns pass through."""
     shared = index.counts.where(F.col("n_docs") > 1)
-    gone = (index.references.join(shared, KEY).where(F.col("doc_id") != F.col("first_doc")).distinct()
-            .groupBy("doc_id").agg(F.collect_list(F.struct(*KEY)).alias("lines"))
+    gone = (index.references.join(shared, KEY).where(F.col("doc_id") != F.col("first_doc"))
+            .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("lines"))
             .select(F.col("doc_id").alias("_owner"), F.col("lines.high").alias("_high"), F.col("lines.low").alias("_low")))
     plain = docs.drop("n_lines", "n_dropped", "_owner", "_high", "_low").withColumn("text", F.col("text").cast("string"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
