@@ -12,11 +12,15 @@ smallest doc_id.
    costs one row from here on.
 3. The sketch is cut into bands; classes that share a band are candidates. Two sets
    at the threshold miss each other in all bands with probability 5e-6.
-4. Within a band's bucket, classes are compared with one pivot, not with each
-   other, by their full sets. Each pass takes other pivots and only touches buckets
-   that still span several groups. A last pass compares, in such buckets, every pair
-   of classes of different groups, so no candidate link is lost, while links inside a
-   group already found are never computed.
+4. A run of words that no other candidate holds can't be shared. The rest of each set is
+   counted in cells by hash; two sets share at most the sum of the smaller counts. That
+   gives an exact upper limit on the similarity of a pair. A class that even by its own
+   counts can't reach the threshold has no links and leaves.
+5. In each bucket, all classes are compared with one pivot, the one with the fewest
+   words of its own, by their full sets. Buckets that still span several groups are
+   then compared pair by pair between groups, as far as the limits allow a link. So no
+   candidate link between groups is lost, and links inside a group already found are
+   never computed.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasescope.llm import textscan
@@ -37,8 +41,7 @@ SHINGLE_WORDS = 5
 #: Linked from 100 * intersection >= MIN_PERCENT * union.
 MIN_PERCENT = 75
 BINS, BANDS = 128, 32
-#: Passes with pivots before the last one compares all that is left.
-PIVOT_PASSES = 3
+CELLS = 128
 #: Of the 128 one-bit samples of two sketches, 16 differ on average at the threshold; 45 are 8 deviations more.
 MAX_DIFFERENT_BITS = 45
 SKETCHES = "doc_id long, n_shingles long, high long, low long, bands array<long>, bits_a long, bits_b long"
@@ -131,24 +134,64 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         _linked, "a long, b long")
 
 
-def _buckets(classes: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The members of all band buckets that span several groups; at first, every class is its own group."""
-    if groups is not None:
-        classes = classes.join(groups, "doc_id", "left")
-    group = F.col("doc_id") if groups is None else F.coalesce("group", "doc_id")
-    members = classes.select("doc_id", "n_shingles", "bits_a", "bits_b", group.alias("group"),
-                             F.explode("bands").alias("band"))
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy()
+        for start, bounds, data in textscan.text_slices(batch.column("text")):
+            sets, begins = shingle_sets(data, bounds)
+            owner = np.repeat(ids[start:start + len(bounds) - 1], np.diff(begins))
+            yield pa.RecordBatch.from_arrays([pa.array(sets.view(np.int64)), pa.array(owner)], names=["element", "doc_id"])
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for text, own in zip(batch.column("text"), batch.column("own")):
+            elements = _text_set(text.as_py())
+            if own.is_valid:
+                elements = elements[~np.isin(elements.view(np.int64), own.values.to_numpy(), assume_unique=True)]
+            rows.append(np.bincount(elements % np.uint64(CELLS), minlength=CELLS).astype(np.int32))
+        counts = np.array(rows, dtype=np.int32).reshape(-1, CELLS)
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id"), pa.array(counts.sum(axis=1, dtype=np.int64)),
+            pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * CELLS), pa.array(counts.reshape(-1))),
+        ], names=["doc_id", "shared", "cells"])
+
+
+def _linkable(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add shared, the number of elements that another candidate also holds, and their counts by cell.
+
+    Classes that can't reach the threshold with any other are left out."""
+    held = texts.mapInArrow(_elements, "element long, doc_id long").groupBy("element").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
+    own = held.where("doc_id = other").groupBy("doc_id").agg(F.collect_list("element").alias("own"))
+    counted = texts.join(own, "doc_id", "left").select("doc_id", "text", "own").mapInArrow(
+        _cells, "doc_id long, shared long, cells array<int>")
+    return classes.join(counted, "doc_id").where(100 * F.col("shared") >= MIN_PERCENT * F.col("n_shingles"))
+
+
+def _buckets(classes: DataFrame) -> DataFrame:
+    """The members of all band buckets that span several groups."""
+    members = classes.withColumn("band", F.explode("bands")).drop("bands")
     mixed = (members.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"))
              .where("least < most").select("band"))
     return members.join(mixed, "band")
 
 
-def _similar_size() -> F.Column:
-    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+def _can_link() -> Column:
+    """Whether classes a and b of different groups can reach the threshold, by their limits and their sketches."""
+    least = F.least("a.shared", "b.shared")
+    both = F.aggregate(F.zip_with("a.cells", "b.cells", lambda x, y: F.least(x, y)), F.lit(0), lambda n, x: n + x)
     different = F.bit_count(F.col("a.bits_a").bitwiseXOR(F.col("b.bits_a"))) + F.bit_count(
         F.col("a.bits_b").bitwiseXOR(F.col("b.bits_b")))
-    return ((F.col("a.group") != F.col("b.group")) & (100 * small >= MIN_PERCENT * large)
-            & (different <= MAX_DIFFERENT_BITS))
+    total = F.col("a.n_shingles") + F.col("b.n_shingles")
+    return ((F.col("a.group") != F.col("b.group")) & (different <= MAX_DIFFERENT_BITS)
+            & (100 * least >= MIN_PERCENT * (total - least)) & (100 * both >= MIN_PERCENT * (total - both)))
+
+
+def _pairs(some: DataFrame, members: DataFrame, condition: Column) -> DataFrame:
+    return (some.alias("a").join(members.alias("b"), (F.col("a.band") == F.col("b.band")) & condition & _can_link())
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
 
 def find_groups(docs: DataFrame) -> DataFrame:
@@ -156,46 +199,35 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
     Null texts and texts without words have no shingles and no links. Rows with one doc_id count as one document.
     Columns other than doc_id and text are ignored."""
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stored(texts.mapInArrow(_sketches, SKETCHES), "sketches")
     same = ["n_shingles", "high", "low"]
     holders = stored(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class")), "set-classes")
     classes = (sketches.join(holders, [*same]).where("doc_id = class").drop("class", "high", "low")
-               .dropDuplicates(["doc_id", "n_shingles", "bits_a", "bits_b"]))
-    open_ = stored(_buckets(classes, None), "band-buckets")
-    involved = stored(texts.join(open_.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
-    classes = stored(classes.join(open_.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-sketches")
-    links, groups = None, None
-    for turn in range(PIVOT_PASSES + 1):
-        if turn < PIVOT_PASSES:
-            member = F.struct("doc_id", "n_shingles", "bits_a", "bits_b", "group")
-            pivots = open_.groupBy("band").agg(F.min_by(member, F.xxhash64("doc_id", F.lit(turn))).alias("a"))
-            others = pivots.select("band", "a.*")
-        else:
-            others = open_
-        near = F.col("a.band") == F.col("b.band")
-        if turn == PIVOT_PASSES:
-            near = near & (F.col("a.doc_id") < F.col("b.doc_id"))
-        pairs = (others.alias("a").join(open_.alias("b"), near & _similar_size())
-                 .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-        found = stored(_verified(pairs, involved), "near-links")
-        links = found if links is None else links.unionByName(found)
-        if turn == PIVOT_PASSES:
-            break
-        groups = _components(spark, links)
-        open_ = stored(_buckets(classes, groups), "band-buckets")
-        if open_.isEmpty():
-            break
-    groups = _components(spark, links)
+               .dropDuplicates(["doc_id", "n_shingles", "bits_a", "bits_b"]).withColumn("group", F.col("doc_id")))
+    candidates = stored(_buckets(classes).select("doc_id").distinct(), "candidates")
+    involved = stored(texts.join(candidates, "doc_id", "left_semi"), "candidate-texts")
+    classes = stored(_linkable(classes.join(candidates, "doc_id", "left_semi"), involved), "candidate-sketches")
+    members = stored(_buckets(classes), "band-buckets")
+    pivots = members.groupBy("band").agg(F.min_by(
+        F.struct(*[c for c in members.columns if c != "band"]),
+        F.struct(F.col("n_shingles") - F.col("shared"), "doc_id")).alias("pivot")).select("band", "pivot.*")
+    links = stored(_verified(_pairs(pivots, members, F.lit(True)), involved), "near-links")
+    groups = _components(links)
+    grouped = classes.drop("group").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    members = stored(_buckets(grouped), "band-buckets")
+    ordered = F.col("a.doc_id") < F.col("b.doc_id")
+    more = stored(_verified(_pairs(members, members, ordered), involved), "near-links")
+    if not more.isEmpty():
+        groups = _components(links.unionByName(more))
     of_class = holders.join(groups.withColumnRenamed("doc_id", "class"), "class", "left").select(
         *same, F.coalesce("group", "class").alias("component_id"))
     return sketches.select("doc_id", *same).join(of_class, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _components(spark, links: DataFrame) -> DataFrame:
-    found = connected_components(spark, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+def _components(links: DataFrame) -> DataFrame:
+    found = connected_components(links.sparkSession, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     return found.select(F.col("identifier").alias("doc_id"), F.col("group_id").alias("group"))
 
 
