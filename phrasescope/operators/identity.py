@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 
 from phrasescope.session import fresh_dir
 
-# Rounds before giving up with an error; the star steps need O(log^2 n).
-MAX_ROUNDS = 1000
-
 
 def identifier_edges(volume_ids: DataFrame, record_ids: DataFrame) -> DataFrame:
     """Undirected edges from groups of identifiers.
@@ -66,7 +63,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(smaller.unionByName(itself).select("a", F.col("m").alias("b")))
 
 
-def connected_components(spark, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _content(edges: DataFrame) -> tuple:
+    """A digest of a set of edges that does not depend on their order."""
+    own = F.xxhash64("src", "dst")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(own), F.sum(F.shiftright(own, 20))).first())
+
+
+def connected_components(spark, edges: DataFrame) -> DataFrame:
     """identifier, group_id (smallest node of its component), size.
 
     ``edges`` has columns src and dst; a self-loop names a node alone.
@@ -80,15 +83,15 @@ def connected_components(spark, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
     nodes = written(edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
                     .distinct(), "nodes")
     current = written(_symmetric(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), "edges-0000")
-    for done_rounds in range(1, max_rounds + 1):
-        large = written(_large_star(current), f"edges-{done_rounds:04d}-large")
-        small = written(_small_star(large), f"edges-{done_rounds:04d}-small")
-        changed = small.exceptAll(current).limit(1).count() + current.exceptAll(small).limit(1).count()
-        current = small
-        if changed == 0:
+    before, rounds = _content(current), 0
+    while True:
+        rounds += 1
+        large = written(_large_star(current), f"edges-{rounds:04d}-large")
+        current = written(_small_star(large), f"edges-{rounds:04d}-small")
+        after = _content(current)
+        if after == before:
             break
-        if done_rounds == max_rounds:
-            raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+        before = after
     # In a star every node's smallest neighbour is the centre; a centre and a
     # node without edges are their own label.
     centres = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nbr_min"))
