@@ -44,7 +44,6 @@ TOKENS_PER_SHARD = 1_000_000
 SPREAD = 64
 DISCOUNT, PRIOR = 0.8, 8.0
 PACKED = "shard int, columns array<binary>"
-SUMS = "doc_id long, tokens long, known long, score double"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -131,30 +130,49 @@ def _by_word(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return send
 
 
-def _count_words(key: tuple, rows: pa.Table) -> pa.Table:
-    """Sums for each document of a shard, and one row (without doc_id) with the shard's word counts."""
-    parts = []
-    for row in rows["columns"]:
-        _, step, _, _ = (unpack(c.as_py()) for c in row.values)
-        parts.append(np.cumsum(step))
-    (_, count, place), ids = _gather(rows)
-    place, train = place.astype(np.int64), ~np.array([is_held_out(i) for i in ids.tolist()])
-    words, which = np.unique(np.concatenate(parts), return_inverse=True)
-    total = np.bincount(which, weights=count * train[place], minlength=len(words))
-    known = total > 0
-    sums = [np.bincount(place, weights=w, minlength=len(ids)) for w in (
-        count, count * known[which], count * np.log10(total + 1)[which])]
-    table = [pack(words[known]), pack(total[known].astype(np.uint64))]
-    return pa.table({
-        "doc_id": pa.array([*ids.tolist(), None], pa.int64()), "tokens": pa.array([*sums[0].astype(np.int64), int(total.sum())]),
-        "known": pa.array([*sums[1].astype(np.int64), int(known.sum())]), "score": pa.array([*sums[2], 0.0]),
-        "words": pa.array([None] * len(ids) + [table], pa.list_(pa.binary()))})
+def _sums(ids: np.ndarray, shards: int, *columns: np.ndarray) -> list[tuple[int, list[bytes]]]:
+    """Sums for each doc_id, packed into one row for each shard of doc_ids."""
+    order = np.argsort(ids % shards, kind="stable")
+    bucket, begin = np.unique(ids[order] % shards, return_index=True)
+    table = [c[order].view(np.uint64) for c in (ids, *(np.asarray(c, dtype=float) for c in columns))]
+    return [(int(k), [pack(c[a:b]) for c in table]) for k, a, b in zip(bucket, begin, [*begin[1:], len(ids)])]
+
+
+def _add_up(names: list[str]) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Add the packed sums of a shard of doc_ids."""
+
+    def add(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, *columns = (np.concatenate(c) for c in zip(*([unpack(x.as_py()) for x in row.values] for row in rows["columns"])))
+        docs, which = np.unique(ids.view(np.int64), return_inverse=True)
+        return pa.table({"doc_id": docs, **{n: np.bincount(which, weights=c.view(float)) for n, c in zip(names, columns)}})
+
+    return add
+
+
+def _count_words(shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Packed sums of a shard's tokens, and one row (shard -1) with its word counts."""
+
+    def tally(key: tuple, rows: pa.Table) -> pa.Table:
+        words = np.concatenate([np.cumsum(unpack(row.values[1].as_py())) for row in rows["columns"]])
+        (_, count, place), ids = _gather(rows)
+        place, train = place.astype(np.int64), ~np.array([is_held_out(i) for i in ids.tolist()])
+        words, which = np.unique(words, return_inverse=True)
+        total = np.bincount(which, weights=count * train[place], minlength=len(words))
+        known = total > 0
+        sums = [np.bincount(place, weights=w, minlength=len(ids)) for w in (
+            count, count * known[which], count * np.log10(total + 1)[which])]
+        out = [*_sums(ids, shards, *sums), (-1, [pack(words[known]), pack(total[known].astype(np.uint64))])]
+        return pa.table({"shard": pa.array([k for k, _ in out], pa.int32()), "columns": pa.array([c for _, c in out]),
+                         "tokens": pa.array([0] * (len(out) - 1) + [int(total.sum())]),
+                         "distinct": pa.array([0] * (len(out) - 1) + [int(known.sum())])})
+
+    return tally
 
 
 def _common(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for table in batch.column("words"):
+            for table in batch.column("columns"):
                 words, total = (unpack(c.as_py()) for c in table.values)
                 often = total > least
                 yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64)), pa.array(total[often].view(np.int64))],
@@ -192,8 +210,11 @@ class NgramTrie:
                        for name in ("contexts", "pointers", "pairs", "histories", "triples")}
 
     @staticmethod
-    def build(v: np.ndarray, w: np.ndarray, u: np.ndarray, count: np.ndarray, lower: np.ndarray) -> dict[str, np.ndarray]:
-        """Arrays of the trie for counted trigrams u v w (32-bit hashes), with the unigram probability of each w."""
+    def build(v: np.ndarray, w: np.ndarray, u: np.ndarray, count: np.ndarray,
+              lower: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Arrays of the trie for counted trigrams u v w (32-bit hashes), with the unigram probability of each w.
+
+        Also returns where each of the trigrams stands in the last level."""
         contexts, c = np.unique(v, return_inverse=True)
         pairs, sample, p = np.unique(c << 32 | w, return_index=True, return_inverse=True)
         pointers = np.searchsorted(pairs, np.arange(len(contexts) + 1) << 32)
@@ -215,9 +236,9 @@ class NgramTrie:
         for name, level in {"contexts": contexts, "pointers": pointers, "pairs": pairs, "histories": histories,
                             "triples": triples}.items():
             out |= {f"{name}-{part}": a for part, a in EliasFano.build(level).parts.items()}
-        return out
+        return out, t
 
-    def _value(self, name: str, at: np.ndarray) -> np.ndarray:
+    def value(self, name: str, at: np.ndarray) -> np.ndarray:
         codes = self.arrays[f"{name}-codes"]
         return self.arrays[f"{name}-book"][codes[np.maximum(at, 0)]] if len(codes) else np.zeros(len(at))
 
@@ -226,25 +247,29 @@ class NgramTrie:
         c = self.levels["contexts"].find(v)
         inside = np.where(c >= 0, c, np.int64(1) << 30)
         pair, history = self.levels["pairs"].find(inside << 32 | w), self.levels["histories"].find(inside << 32 | u)
-        two = np.where(pair >= 0, self._value("two", pair), lower + np.where(c >= 0, self._value("rest-two", c), 0))
+        two = np.where(pair >= 0, self.value("two", pair), lower + np.where(c >= 0, self.value("rest-two", c), 0))
         rank = pair - self.levels["pointers"].get(np.maximum(c, 0))
         seen = np.flatnonzero((pair >= 0) & (history >= 0))
         triple = np.full(len(v), -1)
         triple[seen] = self.levels["triples"].find(history[seen] * int(self.arrays["width"][0]) + rank[seen])
-        return np.where(triple >= 0, self._value("three", triple),
-                        two + np.where(history >= 0, self._value("rest-three", history), 0))
+        return np.where(triple >= 0, self.value("three", triple),
+                        two + np.where(history >= 0, self.value("rest-three", history), 0))
 
 
-def _score_shard(book: np.ndarray) -> Callable[[tuple, pa.Table], pa.Table]:
+def _score_shard(book: np.ndarray, shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
     def score(key: tuple, rows: pa.Table) -> pa.Table:
         (v, w, u, code, count, place), ids = _gather(rows)
         v, w, u, code, place = (x.astype(np.int64) for x in (v, w, u, code, place))
         train = ~np.array([is_held_out(i) for i in ids.tolist()])[place]
-        lower = book[code]
+        lower, logs = book[code], np.zeros(len(v))
         with tempfile.TemporaryDirectory() as folder:
-            save(folder, NgramTrie.build(v[train], w[train], u[train], count[train].astype(float), 10 ** lower[train]))
-            logs = NgramTrie(load(folder)).score(v, w, u, lower)
-        return pa.table({"doc_id": ids, "score": np.bincount(place, weights=count * logs, minlength=len(ids))})
+            levels, at = NgramTrie.build(v[train], w[train], u[train], count[train].astype(float), 10 ** lower[train])
+            save(folder, levels)
+            trie = NgramTrie(load(folder))
+            logs[train] = trie.value("three", at)  # training text is in the trie; only other text has to be looked up
+            logs[~train] = trie.score(v[~train], w[~train], u[~train], lower[~train])
+        sums = _sums(ids, shards, np.bincount(place, weights=count * logs, minlength=len(ids)))
+        return pa.table({"shard": pa.array([k for k, _ in sums], pa.int32()), "columns": [c for _, c in sums]})
 
     return score
 
@@ -257,10 +282,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = stored(texts.mapInArrow(_by_word(shards), PACKED).groupBy("shard").applyInArrow(
-        _count_words, f"{SUMS}, words array<binary>"), "word-counts")
-    tables = counted.where("doc_id is null")
-    tokens, distinct = tables.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
-    common = tables.select("words").mapInArrow(_common(COMMON_SHARE * tokens), "word long, total long").toPandas()
+        _count_words(shards), f"{PACKED}, tokens long, distinct long"), "word-counts")
+    tables = counted.where("shard = -1")
+    tokens, distinct = tables.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    common = tables.select("columns").mapInArrow(_common(COMMON_SHARE * tokens), "word long, total long").toPandas()
     words, total = common["word"].to_numpy().view(np.uint64), common["total"].to_numpy()
     order = np.argsort(words)
     words, total = np.append(words[order], np.uint64(0xFFFFFFFFFFFFFFFF)), np.append(total[order], 0)
@@ -270,12 +295,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     codes, book = np.append(codes.astype(np.int64) + 1, 0), np.concatenate([[np.log10(rare)], book])
     hot = words[total > TOKENS_PER_SHARD // 4]
     scored = texts.mapInArrow(_by_context(1 + tokens // TOKENS_PER_SHARD, words, codes, hot), PACKED).groupBy(
-        "shard").applyInArrow(_score_shard(book), "doc_id long, score double").groupBy("doc_id").agg(F.sum("score").alias("score"))
-    base = counted.where("doc_id is not null").groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("score").alias("logs"))
+        "shard").applyInArrow(_score_shard(book, shards), PACKED).groupBy("shard").applyInArrow(
+        _add_up(["score"]), "doc_id long, score double")
+    base = counted.where("shard >= 0").select("shard", "columns").groupBy("shard").applyInArrow(
+        _add_up(["n_tokens", "n_known", "logs"]), "doc_id long, n_tokens double, n_known double, logs double")
     return base.join(scored, "doc_id").select(
         "doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT).alias("held_out"),
-        "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(space)))).alias("base_score"), "score")
 
 

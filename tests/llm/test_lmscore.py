@@ -40,7 +40,7 @@ def test_trie_gives_smoothed_probabilities():
     draw = np.random.default_rng(3)
     v, w, u = draw.integers(0, 40, (3, 6000))
     lower = np.full(40, 1 / 40)
-    trie = lmscore.NgramTrie(lmscore.NgramTrie.build(v, w, u, np.ones(6000), lower[w]))
+    trie = lmscore.NgramTrie(lmscore.NgramTrie.build(v, w, u, np.ones(6000), lower[w])[0])
     pairs, triples = Counter(zip(v.tolist(), w.tolist())), Counter(zip(u.tolist(), v.tolist(), w.tolist()))
 
     def smooth(own: Counter, before: tuple, word: int, shorter: float) -> float:
