@@ -53,11 +53,12 @@ def load_ngrams(lines: DataFrame) -> DataFrame:
 
     Identical lines count once; differing valid lines of one key keep the
     largest match_count, then the largest volume_count."""
-    best = F.max(F.struct("match_count", "volume_count")).alias("best")
-    return (lines.where(_line_is_valid()).groupBy("phrase", "year").agg(best)
-            .select("phrase", "year", F.col("best.match_count").alias("match_count"),
-                    F.col("best.volume_count").alias("volume_count"),
-                    ngram_prefix(F.col("phrase")).alias("prefix")))
+    # Both counts in one number, which Spark can aggregate by hash; a struct would need a sort.
+    rank = F.col("match_count").cast("decimal(19,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("volume_count")
+    return (lines.where(_line_is_valid()).groupBy("phrase", "year")
+            .agg(F.max("match_count").alias("match_count"),
+                 F.max_by("volume_count", rank.cast("decimal(38,0)")).alias("volume_count"))
+            .withColumn("prefix", ngram_prefix(F.col("phrase"))))
 
 
 # --- lookups by searched phrase ---------------------------------------------

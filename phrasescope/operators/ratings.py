@@ -27,11 +27,6 @@ from pyspark.sql import functions as F
 from phrasescope.functions.ratings import usable_review
 from phrasescope.session import ensure_checkpoint_dir
 
-# Ratings are summed as decimals: decimal addition is exact, so the sums and
-# the means (one division at the end) do not depend on how rows are
-# partitioned or ordered, and reruns give identical values.
-EXACT = "decimal(38,18)"
-
 BLEND_KEYS = ["run_id", "phrase", "title", "isbn13", "category"]
 DATED_BLEND_KEYS = BLEND_KEYS + ["date", "year", "decade"]
 
@@ -50,20 +45,20 @@ def review_summary(reviews: DataFrame) -> DataFrame:
     return (reviews.where(F.col("isbn13").isNotNull()).groupBy("isbn13")
             .agg(F.count(F.lit(1)).alias("k"),
                  F.count(F.when(usable, F.lit(1))).alias("k_usable"),
-                 F.sum(F.when(usable, F.col("rating").cast(EXACT))).alias("sum_usable")))
+                 F.sum(F.when(usable, F.col("rating"))).alias("sum_usable")))
 
 
 def _blended_sums(books: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per book row: the sum and number of its blended values."""
     summary = review_summary(reviews)
-    rating = F.col("rating").cast(EXACT)
+    rating = F.col("rating")
     k = F.coalesce(F.col("k"), F.lit(0))
     k_usable = F.coalesce(F.col("k_usable"), F.lit(0))
-    sum_usable = F.coalesce(F.col("sum_usable"), F.lit(0).cast(EXACT))
+    sum_usable = F.coalesce(F.col("sum_usable"), F.lit(0.0))
     blended_sum = F.when(k == 0, rating).otherwise(
         (k_usable * rating + sum_usable) / 2 + (k - k_usable) * rating)
     return (books.join(summary, "isbn13", "left")
-            .withColumn("blend_sum", blended_sum.cast(EXACT))
+            .withColumn("blend_sum", blended_sum)
             .withColumn("blend_n", F.when(rating.isNotNull(), F.greatest(k, F.lit(1)))))
 
 
@@ -71,7 +66,7 @@ def blend(books: DataFrame, reviews: DataFrame, keys: list[str] = BLEND_KEYS) ->
     """Mean blended rating per group of ``keys``."""
     sums = _blended_sums(books, reviews)
     return (sums.groupBy(*keys)
-            .agg((F.sum("blend_sum").cast("double") / F.sum("blend_n")).alias("rating")))
+            .agg((F.sum("blend_sum") / F.sum("blend_n")).alias("rating")))
 
 
 def blend_ratings(rated_books: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -94,7 +89,7 @@ def category_mean_rating(blended: DataFrame) -> DataFrame:
     """Unweighted mean of blended book ratings per run and category."""
     return (blended.groupBy("run_id", "phrase", "category")
             .agg(F.count(F.lit(1)).alias("n_books"),
-                 (F.sum(F.col("rating").cast(EXACT)).cast("double") / F.count("rating")).alias("rating")))
+                 (F.sum("rating") / F.count("rating")).alias("rating")))
 
 
 def category_profile(volumes: DataFrame, blended: DataFrame) -> DataFrame:

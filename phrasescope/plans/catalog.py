@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasescope.operators import catalog, reports
 from phrasescope.plans import inputs
-from phrasescope.session import fresh_dir
+from phrasescope.session import fresh_dir, stored
 from phrasescope.sinks.tables import replace_table
 from phrasescope.sources import tables
 
@@ -57,10 +57,11 @@ def flatten_rated_dated_books(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_rejects_by_reason(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Volume counts by first failed requirement; rejected rows are written
     with their reason to a quarantine folder."""
-    marked = catalog.reject_reasons(inputs.volumes(spark, folder))
+    volumes = stored(inputs.volumes(spark, folder), "volumes")
+    marked = catalog.reject_reasons(volumes)
     (marked.where(marked.reason != "kept").write.mode("errorifexists")
      .parquet(quarantine_path or fresh_dir(spark, "volume-rejects")))
-    return catalog.rejects_by_reason(inputs.volumes(spark, folder))
+    return catalog.rejects_by_reason(volumes)
 
 
 def repair_publication_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,9 @@ from phrasescope.sinks.tables import replace_table
 from phrasescope.sources import tables
 from phrasescope.sources.files import register_external_table
 
+#: Columns of the stored n-gram table; given on reading, so that a load without valid lines gives no rows.
+LOADED = "phrase string, year int, match_count long, volume_count long, prefix string"
+
 
 def ngram_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Raw bigram lines per validation outcome."""
@@ -29,14 +32,14 @@ def load_ngram_table(spark: SparkSession, folder: str, path: str | None = None,
         quarantine_path or fresh_dir(spark, "ngram-quarantine"))
     target = path or fresh_dir(spark, "ngrams")
     write_prefix_splits(ngrams.load_ngrams(lines), target)
-    return spark.read.parquet(target).select("phrase", "year", "match_count", "volume_count", "prefix")
+    return spark.read.schema(LOADED).parquet(target).select("phrase", "year", "match_count", "volume_count", "prefix")
 
 
 def write_ngram_prefix_shards(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the loaded n-grams as one Parquet folder per prefix; return them read back."""
     target = path or fresh_dir(spark, "ngram-splits")
     write_prefix_splits(inputs.loaded_ngrams(spark, folder), target)
-    return spark.read.parquet(target).select("prefix", "phrase", "year", "match_count", "volume_count")
+    return spark.read.schema(LOADED).parquet(target).select("prefix", "phrase", "year", "match_count", "volume_count")
 
 
 def register_ngram_table(spark: SparkSession, name: str, location: str) -> DataFrame:

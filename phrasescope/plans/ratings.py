@@ -10,7 +10,7 @@ from phrasescope.functions.events import DAY_FORMAT, MINUTE_FORMAT, event_docume
 from phrasescope.operators import catalog, identity, ratings
 from phrasescope.operators.reviews import english_reviews as english_review_rows
 from phrasescope.plans import inputs
-from phrasescope.session import fresh_dir
+from phrasescope.session import fresh_dir, stored
 from phrasescope.sinks.events import append_new_events
 from phrasescope.sinks.tables import replace_table
 from phrasescope.sources import tables
@@ -121,8 +121,8 @@ def log_search_events(spark: SparkSession, folder: str, store_path: str, phrases
                       run_ids: list[int] | None = None) -> DataFrame:
     """The flagship job: compute the events of the chosen runs (default all)
     and append those not yet stored to the day-partitioned event store."""
-    events = search_events(tables.catalog_pages(spark, folder), tables.review_lookups(spark, folder),
-                           phrases, run_ids)
+    events = stored(search_events(tables.catalog_pages(spark, folder), tables.review_lookups(spark, folder),
+                                  phrases, run_ids), "search-events")
     append_new_events(spark, events, store_path)
     return events
 

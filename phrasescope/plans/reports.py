@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phrasescope.functions.dates import parse_iso_date
 from phrasescope.operators import reports
 from phrasescope.plans import inputs
-from phrasescope.session import fresh_dir
+from phrasescope.session import fresh_dir, stored
 from phrasescope.sinks.files import write_delimited
 from phrasescope.sinks.jdbc import publish_table
 from phrasescope.sinks.tables import replace_table
@@ -40,14 +40,14 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def books_in_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Dated books of each run's top-ten categories, with the category total."""
-    dated = inputs.dated_books(spark, folder)
+    dated = stored(inputs.dated_books(spark, folder), "dated-books")
     return reports.books_in_top_categories(dated, reports.top_categories(dated))
 
 
 def top_category_reports(spark: SparkSession, folder: str, prefix: str = "phrasescope_") -> DataFrame:
     """Store the decade-category top ten, the category top ten and the books
     of top categories as tables; return the stored books of top categories."""
-    dated = inputs.dated_books(spark, folder)
+    dated = stored(inputs.dated_books(spark, folder), "dated-books")
     top = reports.top_categories(dated)
     replace_table(reports.top_decade_categories(dated), f"{prefix}top_decade_categories")
     stored_top = replace_table(top, f"{prefix}top_categories")
@@ -68,16 +68,16 @@ def export_by_run(rows: DataFrame, columns: list[str], path: str) -> None:
 
 def rated_books_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Export each run's rated dated books as TSV; return the exported rows."""
-    rows = rated_export_rows(spark, folder)
+    rows = stored(rated_export_rows(spark, folder), "rated-books")
     export_by_run(rows, RATED_EXPORT_COLUMNS, path or fresh_dir(spark, "rated-books-export"))
     return rows
 
 
 def dated_books_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Export each run's dated books with the noon timestamp as TSV."""
-    rows = inputs.dated_books(spark, folder).select(
+    rows = stored(inputs.dated_books(spark, folder).select(
         "run_id", "phrase", "pos", "isbn", "category", F.col("date_text").alias("date"), "title", "year",
-        "decade", "datetime")
+        "decade", "datetime"), "dated-books")
     export_by_run(rows, DATED_EXPORT_COLUMNS, path or fresh_dir(spark, "dated-books-export"))
     return rows
 
@@ -104,7 +104,7 @@ def publish_report_tables(spark: SparkSession, folder: str, url: str, prefix: st
                           properties: dict | None = None) -> DataFrame:
     """Publish the three report tables to a serving database, replacing
     earlier contents; return the category top ten read back."""
-    dated = inputs.dated_books(spark, folder)
+    dated = stored(inputs.dated_books(spark, folder), "dated-books")
     top = reports.top_categories(dated)
     publish_table(top, url, f"{prefix}top_categories", properties)
     publish_table(reports.top_decade_categories(dated), url, f"{prefix}top_decade_categories", properties)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasescope.operators import reviews
@@ -43,9 +45,12 @@ def merge_into_review_table(spark: SparkSession, lookups: DataFrame, name: str)
     return spark.table(name)
 
 
-def upsert_review_table(spark: SparkSession, folder: str, name: str = "phrasescope_current_reviews") -> DataFrame:
-    """Current review table: one row per book id from its latest successful lookup."""
-    return merge_into_review_table(spark, tables.review_lookups(spark, folder), name)
+def upsert_review_table(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Current review table: one row per book id from its latest successful lookup.
+
+    Starts a new table unless the name of one to merge into is given."""
+    return merge_into_review_table(spark, tables.review_lookups(spark, folder),
+                                   name or f"current_reviews_{uuid.uuid4().hex[:12]}")
 
 
 def review_rating_changes(spark: SparkSession, folder: str) -> DataFrame:

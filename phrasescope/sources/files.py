@@ -17,7 +17,8 @@ _NULL_TOKEN = "\u0000"
 
 
 def delimited_read_options(sep: str) -> dict:
-    return {"sep": sep, "quote": '"', "escape": '"', "header": "false", "multiLine": "true",
+    """Rows end at a line feed only, so a carriage return inside a field is kept."""
+    return {"sep": sep, "lineSep": "\n", "quote": '"', "escape": '"', "header": "false", "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "nullValue": _NULL_TOKEN, "emptyValue": "", "encoding": "UTF-8", "mode": "PERMISSIVE"}
 

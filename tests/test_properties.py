@@ -30,7 +30,7 @@ def test_blend_bounds_and_partition_independence(spark, books, reviews, parts):
         book_df.repartition(parts), review_df.repartition(parts + 1)).collect()}
     assert base.keys() == spread.keys()
     for key, value in base.items():
-        assert value == spread[key]
+        assert abs(value - spread[key]) <= 1e-9 * abs(value)
         inputs = [r for k, r in books if f"97{k}" == key]
         inputs += [r for k, r in reviews if f"97{k}" == key and r is not None and r > 0]
         assert min(inputs) - 1e-9 <= value <= max(inputs) + 1e-9

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -102,7 +103,7 @@ def test_catalog_streams_match_batch_after_restart(spark, odd):
 
     folder2, rest2 = staged(odd, "catalog_pages", "fetched_at")
     for name in ("review_lookups",):
-        os.link(f"{odd}/{name}.parquet", f"{folder2}/{name}.parquet")
+        shutil.copyfile(f"{odd}/{name}.parquet", f"{folder2}/{name}.parquet")
     jobs.phrase_category_ratings_stream(spark, folder2, f"{root}/e", f"{root}/e_ck")
     release(folder2, rest2)
     events = jobs.phrase_category_ratings_stream(spark, folder2, f"{root}/e", f"{root}/e_ck")
