@@ -38,8 +38,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold passages of the benchmark."""
-    found = decontamination.find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where("n_hit = 0").select(docs.columns)
+    found = decontamination.find_items(docs.select("doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    # Stored first: a filter on the count would be pushed into the search and split the texts once for each candidate.
+    return _only(docs, stored(found.select("doc_id", "n_hit"), "benchmark-hits").where("n_hit = 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
