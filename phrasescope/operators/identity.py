@@ -63,17 +63,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(smaller.unionByName(itself).select("a", F.col("m").alias("b")))
 
 
-def _content(edges: DataFrame) -> tuple:
-    """A digest of a set of edges that does not depend on their order."""
-    own = F.xxhash64("src", "dst")
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(own), F.sum(F.shiftright(own, 20))).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every component is a star around its smallest node: no node with a smaller neighbour has another one."""
+    nodes = edges.groupBy("src").agg(F.min("dst").alias("nbr_min"), F.count(F.lit(1)).alias("degree"))
+    return nodes.where("nbr_min < src AND degree > 1").count() == 0
 
 
-def connected_components(spark, edges: DataFrame) -> DataFrame:
-    """identifier, group_id (smallest node of its component), size.
+def component_labels(spark, edges: DataFrame) -> DataFrame:
+    """identifier, group_id (smallest node of its component).
 
     ``edges`` has columns src and dst; a self-loop names a node alone.
-    Runs until a round changes no edge; it never returns partial groups."""
+    Runs until only stars are left; it never returns partial groups."""
     work = fresh_dir(spark, "identity-groups")
 
     def written(df: DataFrame, name: str) -> DataFrame:
@@ -83,20 +83,21 @@ def connected_components(spark, edges: DataFrame) -> DataFrame:
     nodes = written(edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
                     .distinct(), "nodes")
     current = written(_symmetric(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), "edges-0000")
-    before, rounds = _content(current), 0
-    while True:
+    rounds = 0
+    while not _only_stars(current):
         rounds += 1
         large = written(_large_star(current), f"edges-{rounds:04d}-large")
         current = written(_small_star(large), f"edges-{rounds:04d}-small")
-        after = _content(current)
-        if after == before:
-            break
-        before = after
     # In a star every node's smallest neighbour is the centre; a centre and a
     # node without edges are their own label.
     centres = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nbr_min"))
-    labels = (nodes.join(centres, "node", "left")
-              .select("node", F.least(F.col("node"), F.coalesce("nbr_min", "node")).alias("label")))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("identifier"),
-                                              F.col("label").alias("group_id"), "size")
+    return (nodes.join(centres, "node", "left")
+            .select(F.col("node").alias("identifier"),
+                    F.least(F.col("node"), F.coalesce("nbr_min", "node")).alias("group_id")))
+
+
+def connected_components(spark, edges: DataFrame) -> DataFrame:
+    """The labels of ``component_labels`` with the size of each group."""
+    labels = component_labels(spark, edges)
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "group_id").select("identifier", "group_id", "size")
