@@ -14,8 +14,10 @@ smallest doc_id.
    at the threshold miss each other in all bands with probability 5e-6.
 4. A run of words that no other candidate holds can't be shared. The rest of each set is
    counted in cells by hash; two sets share at most the sum of the smaller counts. That
-   gives an exact upper limit on the similarity of a pair. A class that even by its own
-   counts can't reach the threshold has no links and leaves.
+   gives an exact upper limit on the similarity of a pair. So does a bitmap that holds for
+   each of 512 cells whether its count is odd: two sets differ in at least as many elements
+   as their bitmaps differ in bits. It costs little and is compared first. A class that even
+   by its own counts can't reach the threshold has no links and leaves.
 5. In each bucket, all classes are compared with one pivot, the one with the fewest
    words of its own, by their full sets. Buckets that still span several groups are
    then compared pair by pair between groups, as far as the limits allow a link. So no
@@ -34,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasescope.llm import textscan
-from phrasescope.operators.identity import connected_components
+from phrasescope.operators.identity import component_labels
 from phrasescope.session import stored
 
 SHINGLE_WORDS = 5
@@ -42,6 +44,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BINS, BANDS = 128, 32
 CELLS = 128
+#: Cells of the odd-count bitmap, kept as 64-bit numbers.
+ODD_CELLS = 512
 #: Of the 128 one-bit samples of two sketches, 16 differ on average at the threshold; 45 are 8 deviations more.
 MAX_DIFFERENT_BITS = 45
 SKETCHES = "doc_id long, n_shingles long, high long, low long, bands array<long>, bits_a long, bits_b long"
@@ -145,9 +149,10 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
+        rows, odd = [], []
         for text, own in zip(batch.column("text"), batch.column("own")):
             elements = _text_set(text.as_py())
+            odd.append(np.packbits(np.bincount(elements % np.uint64(ODD_CELLS), minlength=ODD_CELLS) & 1).view(np.int64))
             if own.is_valid:
                 elements = elements[~np.isin(elements.view(np.int64), own.values.to_numpy(), assume_unique=True)]
             rows.append(np.bincount(elements % np.uint64(CELLS), minlength=CELLS).astype(np.int32))
@@ -155,7 +160,8 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(counts.sum(axis=1, dtype=np.int64)),
             pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * CELLS), pa.array(counts.reshape(-1))),
-        ], names=["doc_id", "shared", "cells"])
+            pa.array(odd, pa.list_(pa.int64())),
+        ], names=["doc_id", "shared", "cells", "odd"])
 
 
 def _linkable(classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -166,7 +172,7 @@ def _linkable(classes: DataFrame, texts: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
     own = held.where("doc_id = other").groupBy("doc_id").agg(F.collect_list("element").alias("own"))
     counted = texts.join(own, "doc_id", "left").select("doc_id", "text", "own").mapInArrow(
-        _cells, "doc_id long, shared long, cells array<int>")
+        _cells, "doc_id long, shared long, cells array<int>, odd array<long>")
     return classes.join(counted, "doc_id").where(100 * F.col("shared") >= MIN_PERCENT * F.col("n_shingles"))
 
 
@@ -185,8 +191,11 @@ def _can_link() -> Column:
     different = F.bit_count(F.col("a.bits_a").bitwiseXOR(F.col("b.bits_a"))) + F.bit_count(
         F.col("a.bits_b").bitwiseXOR(F.col("b.bits_b")))
     total = F.col("a.n_shingles") + F.col("b.n_shingles")
+    unequal = sum((F.bit_count(F.get("a.odd", F.lit(i)).bitwiseXOR(F.get("b.odd", F.lit(i))))
+                   for i in range(ODD_CELLS // 64)), F.lit(0))
     return ((F.col("a.group") != F.col("b.group")) & (different <= MAX_DIFFERENT_BITS)
-            & (100 * least >= MIN_PERCENT * (total - least)) & (100 * both >= MIN_PERCENT * (total - both)))
+            & (100 * least >= MIN_PERCENT * (total - least))
+            & ((100 + MIN_PERCENT) * unequal <= (100 - MIN_PERCENT) * total) & (100 * both >= MIN_PERCENT * (total - both)))
 
 
 def _pairs(some: DataFrame, members: DataFrame, condition: Column) -> DataFrame:
@@ -219,7 +228,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     ordered = F.col("a.doc_id") < F.col("b.doc_id")
     more = stored(_verified(_pairs(members, members, ordered), involved), "near-links")
     if not more.isEmpty():
-        groups = _components(links.unionByName(more))
+        groups = _components(groups.select(F.col("doc_id").alias("a"), F.col("group").alias("b")).unionByName(more))
     of_class = holders.join(groups.withColumnRenamed("doc_id", "class"), "class", "left").select(
         *same, F.coalesce("group", "class").alias("component_id"))
     return sketches.select("doc_id", *same).join(of_class, same, "left").select(
@@ -227,7 +236,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    found = connected_components(links.sparkSession, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    found = component_labels(links.sparkSession, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     return found.select(F.col("identifier").alias("doc_id"), F.col("group_id").alias("group"))
 
 
