@@ -74,6 +74,22 @@ def popular_queries(current: DataFrame, k: int = TOP_K) -> DataFrame:
     return rank_top_queries(query_search_counts(current), k)
 
 
+def search_conversion(current: DataFrame, pages: DataFrame) -> DataFrame:
+    """Searches and catalog runs per phrase and UTC day, and runs per search.
+
+    A run counts on the day of its first fetch. Days with only searches or only runs
+    stay; conversion is NULL without searches."""
+    searches = (searched(current).groupBy(F.col("query").alias("phrase"), utc_date(F.col("minute")).alias("day"))
+                .agg(F.count_distinct("minute").alias("searches")))
+    first = (pages.where(F.col("phrase").isNotNull() & F.col("run_id").isNotNull() & F.col("fetched_at").isNotNull())
+             .groupBy("phrase", "run_id").agg(F.min("fetched_at").alias("fetched_at")))
+    runs = first.groupBy("phrase", utc_date(F.col("fetched_at")).alias("day")).agg(F.count(F.lit(1)).alias("runs"))
+    return (searches.join(runs, ["phrase", "day"], "full")
+            .select("phrase", "day", F.coalesce("searches", F.lit(0)).cast("long").alias("searches"),
+                    F.coalesce("runs", F.lit(0)).cast("long").alias("runs"))
+            .withColumn("conversion", F.when(F.col("searches") > 0, F.col("runs") / F.col("searches"))))
+
+
 def hourly_rating_history(current: DataFrame) -> DataFrame:
     """Mean rating per UTC hour, query and category (NULL category is a group)."""
     return (searched(current)

@@ -72,6 +72,21 @@ FROM timed GROUP BY 1"""
 
 SEARCH_HISTORY_REPORT = POPULAR_QUERIES
 
+PHRASE_SEARCH_CONVERSION = "WITH " + WRITES_CTE + """,
+found AS (
+  SELECT query AS phrase, CAST(minute AS DATE) AS day, count(DISTINCT minute) AS searches FROM searched_docs GROUP BY ALL
+),
+firsts AS (
+  SELECT phrase, run_id, min(fetched_at) AS first_fetch FROM catalog_pages
+  WHERE phrase IS NOT NULL AND run_id IS NOT NULL GROUP BY ALL
+),
+fetched AS (
+  SELECT phrase, CAST(first_fetch AS DATE) AS day, count(*) AS runs FROM firsts WHERE first_fetch IS NOT NULL GROUP BY ALL
+)
+SELECT phrase, day, coalesce(searches, 0)::BIGINT AS searches, coalesce(runs, 0)::BIGINT AS runs,
+       CASE WHEN searches > 0 THEN coalesce(runs, 0) / searches END AS conversion
+FROM found FULL JOIN fetched USING (phrase, day)"""
+
 PHRASE_DASHBOARD_SUMMARY = "WITH " + BOOKS_CTE + "," + LOADED_CTE + "," + WRITES_CTE + """,
 runs AS (SELECT phrase, count(DISTINCT run_id) AS runs FROM catalog_pages GROUP BY phrase),
 totals AS (SELECT phrase, sum(match_count) AS matches, max(year) AS last_year FROM trend GROUP BY phrase),
@@ -102,6 +117,7 @@ SEARCH_QUERIES = {
     "search_log_stream_migration": SEARCH_LOG_STREAM_MIGRATION,
     "current_search_documents": CURRENT_SEARCH_DOCUMENTS,
     "popular_queries": POPULAR_QUERIES,
+    "phrase_search_conversion": PHRASE_SEARCH_CONVERSION,
     "query_rating_history": QUERY_RATING_HISTORY,
     "search_volume_by_day": SEARCH_VOLUME_BY_DAY,
     "lost_search_documents": LOST_SEARCH_DOCUMENTS,
