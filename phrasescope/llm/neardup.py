@@ -20,7 +20,8 @@ smallest doc_id.
    by its own counts can't reach the threshold has no links and leaves.
 5. In each bucket, all classes are compared with one pivot, the one with the fewest
    words of its own, by their full sets. Buckets that still span several groups are
-   then compared pair by pair between groups, as far as the limits allow a link. So no
+   then compared pair by pair between groups, as far as the limits allow a link. The
+   members of a bucket's largest group only meet the others, never each other. So no
    candidate link between groups is lost, and links inside a group already found are
    never computed.
 """
@@ -203,6 +204,16 @@ def _pairs(some: DataFrame, members: DataFrame, condition: Column) -> DataFrame:
             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
 
+def _pairs_between_groups(members: DataFrame) -> DataFrame:
+    """Candidates of different groups in each bucket. Work grows with the members outside the bucket's largest group."""
+    sizes = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    marked = members.join(largest, "band").withColumn("in_largest", F.col("group") == F.col("largest")).drop("largest")
+    once = F.col("b.in_largest") | (F.col("a.doc_id") < F.col("b.doc_id"))
+    return _pairs(marked.where("not in_largest"), marked, once).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def find_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id: the smallest doc_id that a chain of links reaches, the document's own included.
 
@@ -225,8 +236,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     groups = _components(links)
     grouped = classes.drop("group").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     members = stored(_buckets(grouped), "band-buckets")
-    ordered = F.col("a.doc_id") < F.col("b.doc_id")
-    more = stored(_verified(_pairs(members, members, ordered), involved), "near-links")
+    more = stored(_verified(_pairs_between_groups(members), involved), "near-links")
     if not more.isEmpty():
         groups = _components(groups.select(F.col("doc_id").alias("a"), F.col("group").alias("b")).unionByName(more))
     of_class = holders.join(groups.withColumnRenamed("doc_id", "class"), "class", "left").select(
