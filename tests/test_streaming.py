@@ -8,6 +8,7 @@ import json
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from phrasescope.operators import catalog, ratings, reviews, search
 from phrasescope.plans.ratings import search_events
 from phrasescope.sources import tables
 from phrasescope.streaming import jobs
+from phrasescope.streaming import search as search_stream
 from tests.compare import spark_rows
 
 CHUNKS = 3
@@ -92,6 +94,41 @@ def test_search_streams_match_batch_after_restart(spark, odd):
     same_rows(store, search.event_store_rows(search.current_documents(log)))
 
 
+def log_writes(spark, rows):
+    """Tagged writes of (seq_no, index, document, query, day of the search); the texts are made up for the test."""
+    return search_stream.tagged_writes(spark.createDataFrame(
+        [(seq, index, doc, datetime(2020, 2, 1, 0, seq),
+          json.dumps({"query": query, "category": "Poetry", "rating": "4.0", "timestamp": f"2020-01-0{day} 10:00"}))
+         for seq, index, doc, query, day in rows],
+        "seq_no long, index_name string, doc_id string, indexed_at timestamp, source string"))
+
+
+def test_document_leaves_a_day_that_it_alone_held(spark):
+    root = tempfile.mkdtemp(prefix="roots-", dir="/tmp")
+    deltas = search_stream.store_deltas(f"{root}/events")
+    search_stream.merge_batch(log_writes(spark, [(1, "i", "a", "sea", 1), (2, "i", "b", "sky", 2)]), 0, root, deltas)
+    search_stream.merge_batch(log_writes(spark, [(3, "i", "a", "sea", 3)]), 1, root, deltas)
+    rows = search_stream.event_store_view(spark, f"{root}/events").select("doc_id", "day").collect()
+    assert sorted(map(tuple, rows)) == [("a", "20200103"), ("b", "20200102")]
+
+
+def test_replay_after_half_an_update_keeps_all_counts(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="roots-", dir="/tmp")
+    deltas, whole = search_stream.search_deltas(root), search_stream.apply_changes
+    batch = log_writes(spark, [(1, "i", "a", "sea", 1), (2, "k", "b", "sky", 1)])
+
+    def stop_half_way(spark, changes, path):
+        whole(spark, changes.where("index_name = 'i'"), path)
+        raise InterruptedError
+
+    monkeypatch.setattr(search_stream, "apply_changes", stop_half_way)
+    with pytest.raises(InterruptedError):
+        search_stream.merge_batch(batch, 0, root, deltas)
+    monkeypatch.setattr(search_stream, "apply_changes", whole)
+    search_stream.merge_batch(batch, 0, root, deltas)
+    assert {r["query"] for r in search_stream.popular_queries_view(spark, root).collect()} == {"sea", "sky"}
+
+
 def test_catalog_streams_match_batch_after_restart(spark, odd):
     folder, rest = staged(odd, "catalog_pages", "fetched_at")
     root = tempfile.mkdtemp(prefix="roots-", dir="/tmp")
