@@ -64,8 +64,10 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
                   .groupBy("_owner").agg(F.collect_set(F.struct(start.alias("start"), "needle", "items")).alias("_found")))
     judged = (docs.join(candidates, docs["doc_id"] == candidates["_owner"], "left").drop("_owner")
               .withColumn("_words", text_words(F.col("text").cast("string"))))
-    confirmed = F.filter(F.coalesce("_found", F.array()), lambda c: F.slice(
-        "_words", c["start"] + 1, F.size(c["needle"])) == c["needle"])
+    # The words are bound outside the filter, so that no plan splits the text again for each candidate.
+    confirmed = F.get(F.transform(F.array("_words"), lambda words: F.filter(
+        F.coalesce("_found", F.array()),
+        lambda c: F.slice(words, c["start"] + 1, F.size(c["needle"])) == c["needle"])), F.lit(0))
     hits = F.flatten(F.transform("_found", lambda c: F.sequence(c["start"], c["start"] + F.size(c["needle"]) - 1)))
     return (judged.withColumn("_found", confirmed).withColumns({
         "n_words": F.size("_words").cast("long"),
