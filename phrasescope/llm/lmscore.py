@@ -2,16 +2,19 @@
 
 The model is dealt out over the cluster, so it can grow with the corpus.
 
-1. Word counts. Tokens are packed by word into shards. Each shard counts its words
-   over the training documents and returns, for each document, its share of the
-   unigram score.
-2. Common words. Words with more than ``COMMON_SHARE`` of all tokens, at most five
-   million by definition, go to every task with their probability in one byte. All
-   other words share what is left evenly.
+1. Slices. Texts are read once and stored as slices of some megabytes: a list of
+   distinct words and the place of each token in it.
+2. Counts. Every slice sends its distinct pairs to shards keyed by both words, and its
+   distinct words to shards keyed by the word. The shards add up the training counts of
+   the whole corpus and answer each slice that asked. However common a word or pair is,
+   a slice sends it once. From the answers a slice knows the exact probability of every
+   word, alone and after the word before it.
 3. Trigrams. Tokens are packed by the word before them. Each shard builds an
    Elias-Fano trie of its part, scores its tokens and returns a sum for each document.
-   A very frequent word is spread over many contexts by the word before it, so no
-   shard has to hold all that follows one word.
+   A frequent word is spread over several contexts by the word before it, so no shard
+   has to hold all that follows one word. That changes no score, as the probabilities
+   of pairs come from the counts of step 2. The first word of a text has no words before
+   it that a trie could tell apart, so its slice scores it.
 
 A shard's trie has the contexts v, their following words w, the words u before them,
 and the words w after (u, v). In the last level a word is stored as its rank among the
@@ -28,6 +31,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +42,15 @@ from phrasescope.session import stored
 SLICE = 8 << 20
 START, END = np.uint64(0x5EED), np.uint64(0xE0D)
 HELD_OUT, FOLDS = 2, 7
-COMMON_SHARE = 2e-7
 TOKENS_PER_SHARD = 1_000_000
-#: Contexts that a frequent word is spread over.
-SPREAD = 64
+#: Training tokens of a frequent word that one of its contexts takes on average.
+TOKENS_PER_CONTEXT = TOKENS_PER_SHARD // 4
+#: Steps that a power of ten is divided into when the probability of a pair is sent to a trie.
+STEPS = 1000
 DISCOUNT, PRIOR = 0.8, 8.0
 PACKED = "shard int, columns array<binary>"
+#: Rows between slices and the shards that count for them; level is the length of the n-grams, 0 for a slice itself.
+COUNTED = "slice long, level int, shard int, columns array<binary>, tokens long, distinct long"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -62,19 +69,131 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % FOLDS == HELD_OUT
 
 
-def token_stream(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hashes of all tokens (words, then one end for each text), the two tokens before each, and each one's text."""
+def token_stream(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens (words, then one end for each text), and the number of tokens in each text."""
     starts, ends, first = textscan.word_spans(data, bounds)
-    texts = np.arange(len(bounds) - 1)
-    owner = np.repeat(texts, np.diff(first) + 1)
-    tokens = np.full(len(owner), END)
-    tokens[np.arange(len(starts)) + np.repeat(texts, np.diff(first))] = textscan.hash_spans(
+    sizes = np.diff(first) + 1
+    tokens = np.full(sizes.sum(), END)
+    tokens[np.arange(len(starts)) + np.repeat(np.arange(len(sizes)), sizes - 1)] = textscan.hash_spans(
         data, starts, ends, textscan.byte_codes(1, True))
-    before = np.concatenate([[START], tokens[:-1]])
-    before[first[:-1] + texts] = START
-    earlier = np.concatenate([[START], before[:-1]])
-    earlier[first[:-1] + texts] = START
-    return tokens, before, earlier, owner
+    return tokens, sizes
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    """Rows of COUNTED."""
+    names = [f.split()[0] for f in COUNTED.split(", ")]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.binary()), pa.int64(), pa.int64()]
+    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy()
+        for start, bounds, data in textscan.text_slices(batch.column("text"), SLICE):
+            tokens, sizes = token_stream(data, bounds)
+            words, place = np.unique(np.append(START, tokens), return_inverse=True)
+            columns = [ids[start:start + len(sizes)].view(np.uint64), sizes, np.diff(words, prepend=np.uint64(0)), place]
+            yield from _table([(number, 0, 0, [pack(c) for c in columns], len(tokens), 0)]).to_batches()
+            number += 1
+
+
+class Slice:
+    """Tokens of some texts: places in ``words`` of each token w and the two before it (v, u), and its text."""
+
+    def __init__(self, columns: pa.ListScalar):
+        ids, sizes, step, place = (unpack(c.as_py()) for c in columns.values)
+        self.ids, self.words, place, sizes = ids.view(np.int64), np.cumsum(step), place.astype(np.int64), sizes.astype(np.int64)
+        self.first = np.cumsum(sizes) - sizes
+        self.owner = np.repeat(np.arange(len(sizes)), sizes)
+        self.w, self.v = place[1:], place[:-1].copy()
+        self.v[self.first] = place[0]
+        self.u = np.append(place[0], self.v[:-1])
+        self.u[self.first] = place[0]
+        self.train = ~np.array([is_held_out(i) for i in self.ids.tolist()])
+
+    def pairs(self, shards: int) -> tuple[np.ndarray, ...]:
+        """Distinct pairs in the order in which they are sent: shard, v and w; and the pair of each token."""
+        found, which = np.unique(self.v * len(self.words) + self.w, return_inverse=True)
+        v, w = np.divmod(found, len(self.words))
+        shard = _shard(_pair(self.words[v], self.words[w] >> np.uint64(32)), shards)
+        order = np.argsort(shard, kind="stable")
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        return shard[order], v[order], w[order], rank[which]
+
+
+def _pair(v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Hashes of pairs; 32 bits are enough to tell apart the words w that follow one v."""
+    return textscan.mix(textscan.mix(v) + w)
+
+
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def _deal(number: int, level: int, shard: np.ndarray, hashes: np.ndarray, *columns: np.ndarray) -> list[tuple]:
+    """One row for each shard that occurs, for columns in shard order. Hashes are in order inside a shard."""
+    found, begin = np.unique(shard, return_index=True)
+    return [(number, level, int(k), [pack(np.diff(hashes[a:b], prepend=np.uint64(0))), *(pack(c[a:b]) for c in columns)], 0, 0)
+            for k, a, b in zip(found, begin, [*begin[1:], len(shard)])]
+
+
+def _ask(level: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Send each slice's distinct words (level 1) or pairs (level 2) with their training counts."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, columns in zip(batch.column("slice").to_pylist(), batch.column("columns")):
+                own = Slice(columns)
+                train = own.train[own.owner]
+                if level == 2:
+                    shard, v, w, which = own.pairs(shards)
+                    rows = _deal(number, 2, shard, own.words[v], own.words[w] >> np.uint64(32), np.bincount(which[train], minlength=len(v)))
+                else:
+                    count = np.bincount(own.w[train], minlength=len(own.words))
+                    count[own.v[own.first[:1]]] = own.train.sum()  # START stands before every text
+                    rows = _deal(number, 1, _shard(own.words, shards), own.words, count)
+                yield from _table(rows).to_batches()
+
+    return ask
+
+
+def _received(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """All columns that a shard was sent, and where each row's part ends."""
+    parts = [[unpack(c.as_py()) for c in row.values] for row in rows["columns"]]
+    return ([np.concatenate([np.cumsum(p[0]) for p in parts]), *(np.concatenate(c) for c in list(zip(*parts))[1:])],
+            np.cumsum([len(p[0]) for p in parts]))
+
+
+def _count_pairs(shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Answer each slice with the counts of its pairs; tell the word shards how many kinds of words follow each word."""
+
+    def tally(key: tuple, rows: pa.Table) -> pa.Table:
+        (v, w, count), ends = _received(rows)
+        _, sample, which = np.unique(_pair(v, w), return_index=True, return_inverse=True)
+        total = np.bincount(which, weights=count).astype(np.uint64)
+        before, kinds = np.unique(v[sample[total > 0]], return_counts=True)
+        answers = np.split(total[which], ends[:-1])
+        return _table([(number, 2, rows["shard"][0].as_py(), [pack(a)], 0, 0)
+                       for number, a in zip(rows["slice"].to_pylist(), answers)]
+                      + _deal(-1, 1, _shard(before, shards), before, kinds))
+
+    return tally
+
+
+def _count_words(key: tuple, rows: pa.Table) -> pa.Table:
+    """Answer each slice with the counts of its words and of the kinds of words after them; one row has the totals."""
+    (words, value), ends = _received(rows)
+    numbers = rows["slice"].to_numpy()
+    asked = np.repeat(numbers >= 0, np.diff(ends, prepend=0))
+    words, which = np.unique(words, return_inverse=True)
+    total, kinds = (np.bincount(which, weights=value * own).astype(np.uint64) for own in (asked, ~asked))
+    answers = zip(numbers.tolist(), np.split(total[which], ends[:-1]), np.split(kinds[which], ends[:-1]))
+    real = total[words != START]
+    shard = rows["shard"][0].as_py()
+    return _table([(number, 1, shard, [pack(a), pack(b)], 0, 0) for number, a, b in answers if number >= 0]
+                  + [(-1, 1, shard, [], int(real.sum()), int((real > 0).sum()))])
 
 
 def _emit(shard: np.ndarray, columns: list[np.ndarray], ids: np.ndarray) -> pa.RecordBatch:
@@ -110,26 +229,6 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _by_word(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            for start, bounds, data in textscan.text_slices(batch.column("text"), SLICE):
-                tokens, _, _, owner = token_stream(data, bounds)
-                order = np.argsort(tokens, kind="stable")
-                tokens, owner = tokens[order], owner[order].astype(np.uint64)
-                runs = _runs(tokens, owner)
-                count = np.diff(runs, append=len(tokens)).astype(np.uint64)
-                tokens, owner = tokens[runs], owner[runs]
-                step = np.diff(tokens, prepend=np.uint64(0))
-                shard = (tokens >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-                begin = np.unique(shard, return_index=True)[1]
-                step[begin] = tokens[begin]
-                yield _emit(shard, [step, count, owner], ids[start:])
-
-    return send
-
-
 def _sums(ids: np.ndarray, shards: int, *columns: np.ndarray) -> list[tuple[int, list[bytes]]]:
     """Sums for each doc_id, packed into one row for each shard of doc_ids."""
     order = np.argsort(ids % shards, kind="stable")
@@ -138,65 +237,56 @@ def _sums(ids: np.ndarray, shards: int, *columns: np.ndarray) -> list[tuple[int,
     return [(int(k), [pack(c[a:b]) for c in table]) for k, a, b in zip(bucket, begin, [*begin[1:], len(ids)])]
 
 
-def _add_up(names: list[str]) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Add the packed sums of a shard of doc_ids."""
-
-    def add(key: tuple, rows: pa.Table) -> pa.Table:
-        ids, *columns = (np.concatenate(c) for c in zip(*([unpack(x.as_py()) for x in row.values] for row in rows["columns"])))
-        docs, which = np.unique(ids.view(np.int64), return_inverse=True)
-        return pa.table({"doc_id": docs, **{n: np.bincount(which, weights=c.view(float)) for n, c in zip(names, columns)}})
-
-    return add
-
-
-def _count_words(shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Packed sums of a shard's tokens, and one row (shard -1) with its word counts."""
-
-    def tally(key: tuple, rows: pa.Table) -> pa.Table:
-        words = np.concatenate([np.cumsum(unpack(row.values[1].as_py())) for row in rows["columns"]])
-        (_, count, place), ids = _gather(rows)
-        place, train = place.astype(np.int64), ~np.array([is_held_out(i) for i in ids.tolist()])
-        words, which = np.unique(words, return_inverse=True)
-        total = np.bincount(which, weights=count * train[place], minlength=len(words))
-        known = total > 0
-        sums = [np.bincount(place, weights=w, minlength=len(ids)) for w in (
-            count, count * known[which], count * np.log10(total + 1)[which])]
-        out = [*_sums(ids, shards, *sums), (-1, [pack(words[known]), pack(total[known].astype(np.uint64))])]
-        return pa.table({"shard": pa.array([k for k, _ in out], pa.int32()), "columns": pa.array([c for _, c in out]),
-                         "tokens": pa.array([0] * (len(out) - 1) + [int(total.sum())]),
-                         "distinct": pa.array([0] * (len(out) - 1) + [int(known.sum())])})
-
-    return tally
-
-
-def _common(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for table in batch.column("columns"):
-                words, total = (unpack(c.as_py()) for c in table.values)
-                often = total > least
-                yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64)), pa.array(total[often].view(np.int64))],
-                                                 names=["word", "total"])
-
-    return choose
-
-
-def _by_context(shards: int, common: np.ndarray, codes: np.ndarray, hot: np.ndarray):
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            for start, bounds, data in textscan.text_slices(batch.column("text"), SLICE):
-                w, v, u, owner = token_stream(data, bounds)
-                at = np.minimum(np.searchsorted(common, w), len(common) - 1)
-                code = np.where(common[at] == w, codes[at], 0).astype(np.uint64)
-                v = np.where(np.isin(v, hot), textscan.mix(v + textscan.mix(u) % np.uint64(SPREAD)), textscan.mix(v))
-                v, w, u = (x >> np.uint64(32) for x in (v, w, u))
-                one, two = v << np.uint64(32) | w, u << np.uint64(32) | owner.astype(np.uint64)
-                order = np.lexsort((two, one))
-                runs = _runs(one[order], two[order])
-                count, order = np.diff(runs, append=len(order)).astype(np.uint64), order[runs]
-                yield _emit(v[order] * np.uint64(shards) >> np.uint64(32),
-                            [v[order], w[order], u[order], code[order], count, owner[order].astype(np.uint64)], ids[start:])
+def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
+    """Add the packed sums of a shard of doc_ids; tries return only the first, the score."""
+    parts = [[unpack(x.as_py()) for x in row.values] for row in rows["columns"]]
+    docs, which = np.unique(np.concatenate([p[0] for p in parts]).view(np.int64), return_inverse=True)
+    ends, sums = np.cumsum([len(p[0]) for p in parts]), {}
+    for i, name in enumerate(("score", "n_tokens", "n_known", "logs"), 1):
+        own = [(which[end - len(p[0]):end], p[i].view(float)) for p, end in zip(parts, ends) if len(p) > i]
+        sums[name] = np.bincount(np.concatenate([w for w, _ in own]), weights=np.concatenate([c for _, c in own]),
+                                 minlength=len(docs))
+    return pa.table({"doc_id": docs, **sums})
+
+
+def _by_context(shards: int, buckets: int, space: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Send a slice's tokens to the tries, and its documents' other sums to shards below 0."""
+
+    def send(key: tuple, rows: pa.Table) -> pa.Table:
+        answers: dict[int, list] = {0: [], 1: [], 2: []}
+        for level, shard, columns in zip(rows["level"].to_pylist(), rows["shard"].to_pylist(), rows["columns"]):
+            answers[level].append((shard, columns))
+        own = Slice(answers[0][0][1])
+        (total, kinds), (seen,) = ([np.concatenate(c).astype(float) for c in zip(*(
+            [unpack(x.as_py()) for x in columns.values] for _, columns in sorted(answers[level], key=lambda a: a[0])))]
+            for level in (1, 2))
+        _, v, w, pair = own.pairs(shards)
+        rest = (PRIOR + DISCOUNT * kinds[v]) / (PRIOR + total[v])
+        more = np.maximum(seen - DISCOUNT, 0) / (PRIOR + total[v])
+        two = more + rest * (total[w] + 1) / space
+        # Only START is before a first word, so two words before it have the same counts as one.
+        first = np.log10(more + rest * two)[pair[own.first]]
+        size = len(own.ids)
+        sums = _sums(own.ids, buckets, first, *(np.bincount(own.owner, weights=x, minlength=size) for x in (
+            np.ones(len(own.w)), total[own.w] > 0, np.log10(total + 1)[own.w])))
+        out = [pa.table({"shard": pa.array([-1 - k for k, _ in sums], pa.int32()),
+                         "columns": pa.array([c for _, c in sums], pa.list_(pa.binary()))})]
+        later = np.ones(len(own.w), dtype=bool)
+        later[own.first] = False
+        if later.any():
+            code = np.rint(-STEPS * np.log10(two)).astype(np.uint64)[pair[later]]
+            v, w, u, owner = own.v[later], own.w[later], own.u[later], own.owner[later].astype(np.uint64)
+            spread = (total // TOKENS_PER_CONTEXT + 1).astype(np.uint64)
+            u = textscan.mix(own.words)[u]
+            v, w = textscan.mix(own.words[v] + u % spread[v]), own.words[w]
+            v, w, u = (x >> np.uint64(32) for x in (v, w, u))
+            one, other = v << np.uint64(32) | w, u << np.uint64(32) | owner
+            order = np.lexsort((other, one))
+            runs = _runs(one[order], other[order])
+            count, order = np.diff(runs, append=len(order)).astype(np.uint64), order[runs]
+            out.append(pa.Table.from_batches([_emit(v[order] * np.uint64(shards) >> np.uint64(32), [
+                v[order], w[order], u[order], code[order], count, owner[order]], own.ids)]))
+        return pa.concat_tables(out)
 
     return send
 
@@ -211,9 +301,10 @@ class NgramTrie:
 
     @staticmethod
     def build(v: np.ndarray, w: np.ndarray, u: np.ndarray, count: np.ndarray,
-              lower: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+              lower: np.ndarray, after: bool = False) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Arrays of the trie for counted trigrams u v w (32-bit hashes), with the unigram probability of each w.
 
+        With ``after``, lower has the probability of each w after v, here and in ``score``: pairs were counted elsewhere.
         Also returns where each of the trigrams stands in the last level."""
         contexts, c = np.unique(v, return_inverse=True)
         pairs, sample, p = np.unique(c << 32 | w, return_index=True, return_inverse=True)
@@ -228,7 +319,8 @@ class NgramTrie:
             rest = (PRIOR + DISCOUNT * kinds) / (PRIOR + total)
             return (n - DISCOUNT) / (PRIOR + total[of]) + rest[of] * shorter, rest
 
-        two, rest_two = smooth(p, c[sample], len(contexts), lower[sample])
+        two, rest_two = (lower[sample], np.ones(len(contexts))) if after else smooth(
+            p, c[sample], len(contexts), lower[sample])
         three, rest_three = smooth(t, h[first], len(histories), two[p[first]])
         out = {"width": np.array([width])}
         for name, values in {"two": two, "three": three, "rest-two": rest_two, "rest-three": rest_three}.items():
@@ -256,19 +348,22 @@ class NgramTrie:
                         two + np.where(history >= 0, self.value("rest-three", history), 0))
 
 
-def _score_shard(book: np.ndarray, shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
+def _score_shard(buckets: int) -> Callable[[tuple, pa.Table], pa.Table]:
     def score(key: tuple, rows: pa.Table) -> pa.Table:
+        shard = rows["shard"][0].as_py()
+        if shard < 0:
+            return pa.table({"shard": pa.array([-1 - shard] * len(rows), pa.int32()), "columns": rows["columns"]})
         (v, w, u, code, count, place), ids = _gather(rows)
-        v, w, u, code, place = (x.astype(np.int64) for x in (v, w, u, code, place))
+        v, w, u, place = (x.astype(np.int64) for x in (v, w, u, place))
         train = ~np.array([is_held_out(i) for i in ids.tolist()])[place]
-        lower, logs = book[code], np.zeros(len(v))
+        lower, logs = code / -STEPS, np.zeros(len(v))
         with tempfile.TemporaryDirectory() as folder:
-            levels, at = NgramTrie.build(v[train], w[train], u[train], count[train].astype(float), 10 ** lower[train])
+            levels, at = NgramTrie.build(v[train], w[train], u[train], count[train].astype(float), 10 ** lower[train], True)
             save(folder, levels)
             trie = NgramTrie(load(folder))
             logs[train] = trie.value("three", at)  # training text is in the trie; only other text has to be looked up
             logs[~train] = trie.score(v[~train], w[~train], u[~train], lower[~train])
-        sums = _sums(ids, shards, np.bincount(place, weights=count * logs, minlength=len(ids)))
+        sums = _sums(ids, buckets, np.bincount(place, weights=count * logs, minlength=len(ids)))
         return pa.table({"shard": pa.array([k for k, _ in sums], pa.int32()), "columns": [c for _, c in sums]})
 
     return score
@@ -280,26 +375,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Null texts are empty and have one token, the end. Documents whose crc32(doc_id) mod 7 is 2 are held out; the others
     are the training text. Rows with one doc_id count as one document; further columns are ignored."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = stored(texts.mapInArrow(_by_word(shards), PACKED).groupBy("shard").applyInArrow(
-        _count_words(shards), f"{PACKED}, tokens long, distinct long"), "word-counts")
-    tables = counted.where("shard = -1")
-    tokens, distinct = tables.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    common = tables.select("columns").mapInArrow(_common(COMMON_SHARE * tokens), "word long, total long").toPandas()
-    words, total = common["word"].to_numpy().view(np.uint64), common["total"].to_numpy()
-    order = np.argsort(words)
-    words, total = np.append(words[order], np.uint64(0xFFFFFFFFFFFFFFFF)), np.append(total[order], 0)
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = stored(texts.mapInArrow(_slices, COUNTED), "token-slices")
+    shards = 1 + (slices.agg(F.sum("tokens")).first()[0] or 0) // TOKENS_PER_SHARD
+    pairs = stored(slices.mapInArrow(_ask(2, shards), COUNTED).groupBy("shard").applyInArrow(
+        _count_pairs(shards), COUNTED), "pair-counts")
+    words = stored(slices.mapInArrow(_ask(1, shards), COUNTED).unionByName(pairs.where("slice < 0")).groupBy(
+        "shard").applyInArrow(_count_words, COUNTED), "word-counts")
+    tokens, distinct = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("distinct")).first())
     space = tokens + distinct + 1
-    rare = max(1 - ((total[:-1] + 1) / space).sum(), 1 / space) / (distinct - len(total) + 2)
-    codes, book = quantised(np.log10((total[:-1] + 1) / space))
-    codes, book = np.append(codes.astype(np.int64) + 1, 0), np.concatenate([[np.log10(rare)], book])
-    hot = words[total > TOKENS_PER_SHARD // 4]
-    scored = texts.mapInArrow(_by_context(1 + tokens // TOKENS_PER_SHARD, words, codes, hot), PACKED).groupBy(
-        "shard").applyInArrow(_score_shard(book, shards), PACKED).groupBy("shard").applyInArrow(
-        _add_up(["score"]), "doc_id long, score double")
-    base = counted.where("shard >= 0").select("shard", "columns").groupBy("shard").applyInArrow(
-        _add_up(["n_tokens", "n_known", "logs"]), "doc_id long, n_tokens double, n_known double, logs double")
-    return base.join(scored, "doc_id").select(
+    answered = slices.unionByName(pairs.where("slice >= 0")).unionByName(words.where("slice >= 0"))
+    sums = answered.groupBy("slice").applyInArrow(_by_context(shards, buckets, space), PACKED).groupBy(
+        "shard").applyInArrow(_score_shard(buckets), PACKED).groupBy("shard").applyInArrow(
+        _add_up, "doc_id long, score double, n_tokens double, n_known double, logs double")
+    return sums.select(
         "doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT).alias("held_out"),
         F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(space)))).alias("base_score"), "score")

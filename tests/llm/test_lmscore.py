@@ -36,6 +36,50 @@ def test_counts_and_scores(spark):
     assert lmscore.score_documents(docs.limit(0)).count() == 0
 
 
+def expected_scores(texts: list[str], copies: list[int]) -> list[float]:
+    """log10 scores by the definition, for texts that each stand for some equal training texts (0: held out)."""
+    counts: list[Counter] = [Counter(), Counter(), Counter()]
+    streams = [["<s>", "<s>", *tokens(t)] for t in texts]
+    for own, n in zip(streams, copies):
+        for size, counter in enumerate(counts):
+            for gram, k in Counter(zip(*(own[2 - size + i:] for i in range(size + 1)))).items() if n else ():
+                counter[gram] += n * k
+    space = sum(counts[0].values()) + len(counts[0]) + 1
+    after = [Counter(), Counter()]
+    kinds = [Counter(), Counter()]
+    for level in (0, 1):
+        for gram, k in counts[level + 1].items():
+            after[level][gram[:-1]] += k
+            kinds[level][gram[:-1]] += 1
+
+    def log(gram: tuple) -> float:
+        p = (counts[0][gram[2:]] + 1) / space
+        for level in (0, 1):
+            own = gram[1 - level:]
+            rest = lmscore.PRIOR + lmscore.DISCOUNT * kinds[level][own[:-1]]
+            p = (max(counts[level + 1][own] - lmscore.DISCOUNT, 0) + rest * p) / (lmscore.PRIOR + after[level][own[:-1]])
+        return math.log10(p)
+
+    return [sum(log(g) for g in zip(own, own[1:], own[2:])) for own in streams]
+
+
+def scored(spark, texts: list[str], copies: list[int]) -> list[float]:
+    """The score of each text when it is stored as often as copies says, or once and held out."""
+    train, held = (iter([i for i in range(2000) if lmscore.is_held_out(i) == h]) for h in (False, True))
+    ids = [[next(train) for _ in range(n)] or [next(held)] for n in copies]
+    docs = spark.createDataFrame([(i, t) for own, t in zip(ids, texts) for i in own], "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in lmscore.score_documents(docs.repartition(4)).collect()}
+    return [rows[own[0]] for own in ids]
+
+
+def test_pairs_count_after_every_word(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = ["so the fox ran " * 20 + "and the " * 9000, *(f"{w} the fox" for w in words), *(f"{w} x" for w in words)]
+    copies = [40] + [0] * 40 + [1] * 40
+    found, wanted = scored(spark, texts, copies), expected_scores(texts, copies)
+    assert np.allclose(found[1:41], wanted[1:41], atol=0.02)
+
+
 def test_trie_gives_smoothed_probabilities():
     draw = np.random.default_rng(3)
     v, w, u = draw.integers(0, 40, (3, 6000))
