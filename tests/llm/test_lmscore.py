@@ -80,6 +80,13 @@ def test_pairs_count_after_every_word(spark):
     assert np.allclose(found[1:41], wanted[1:41], atol=0.02)
 
 
+def test_rare_words_keep_their_probability(spark):
+    texts = ["a " * 100_000, "b once", "b twice twice", "c once", "c twice", "c never"]
+    copies = [60, 1, 1, 0, 0, 0]
+    found, wanted = scored(spark, texts, copies), expected_scores(texts, copies)
+    assert np.allclose(found[3:], wanted[3:], atol=0.02) and found[4] > found[3] + 0.1 > found[5] + 0.2
+
+
 def test_trie_gives_smoothed_probabilities():
     draw = np.random.default_rng(3)
     v, w, u = draw.integers(0, 40, (3, 6000))
