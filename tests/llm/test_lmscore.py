@@ -87,6 +87,14 @@ def test_rare_words_keep_their_probability(spark):
     assert np.allclose(found[3:], wanted[3:], atol=0.02) and found[4] > found[3] + 0.1 > found[5] + 0.2
 
 
+def test_first_words_are_sent_once_for_many_texts(spark):
+    docs = spark.createDataFrame([(i, "word") for i in range(500)], "doc_id long, text string").coalesce(1)
+    slices = docs.mapInArrow(lmscore._slices, lmscore.COUNTED)
+    sent = slices.mapInArrow(lmscore._ask(2, 1), lmscore.COUNTED).collect()
+    train = sum(not lmscore.is_held_out(i) for i in range(500))
+    assert [lmscore.unpack(bytes(r["columns"][-1])).tolist() for r in sent] == [[train, train]]
+
+
 def test_trie_gives_smoothed_probabilities():
     draw = np.random.default_rng(3)
     v, w, u = draw.integers(0, 40, (3, 6000))
