@@ -34,6 +34,8 @@ END_OF_DOCUMENT = 0
 NEARLY_FULL = 0.995
 OPEN_PER_TASK = 50_000
 RANKS = "byte_bpe_50k.tiktoken"
+#: Tokens that stand for a whole string, wherever a text contains it.
+SPECIAL = {"<|endoftext|>": 50256}
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -45,11 +47,11 @@ def encoding(folder: str) -> tiktoken.Encoding:
     """The byte-level vocabulary of a tokenizer folder; loaded once by each worker."""
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def document_tokens(text: str | None, folder: str) -> np.ndarray:
-    return np.array([*encoding(folder).encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
+    return np.array([*encoding(folder).encode(text or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
 
 
 def piece_starts(length: int, capacity: int) -> list[int]:

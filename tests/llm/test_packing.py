@@ -18,10 +18,9 @@ def folder() -> str:
 
 
 def test_sequences_hold_every_token_once(spark, folder):
-    texts = samples.texts(300, longest=400) + ["<|endoftext|> it's  　 x", "y" * 30_000]
+    texts = samples.texts(300, longest=400) + ["<|endoftext|> it's  　 x", "y" * 30_000, "a <|endoftext|><|endoftext|>\n b<|endoftext|>"]
     docs = samples.documents(spark, texts).repartition(5).withColumn("length", F.lit("clash"))
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     wanted = [np.array(e.ids + [0], dtype="<u4") for e in
               plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     placed = packing.pack_documents(docs, folder, 512)
