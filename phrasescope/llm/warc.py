@@ -12,6 +12,7 @@ refer to the first.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import uuid
 from collections.abc import Callable, Iterator
@@ -49,7 +50,9 @@ def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to
 
 
 def parse_record(data: bytes) -> dict:
-    """The fields of RECORDS that a stored record holds; a revisit has no html."""
+    """The fields of RECORDS that a stored record holds; a revisit has no html.
+
+    Digest and length of a response are computed from its payload; a record whose header says otherwise is an error."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
@@ -58,10 +61,16 @@ def parse_record(data: bytes) -> dict:
     def number(name: str) -> int:
         return int(fields[name].removeprefix("<urn:page:").removesuffix(">"))
 
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
+    size = int(http.decode().rpartition("Content-Length: ")[2])
+    if not revisit:
+        stated, (digest, size) = (digest, size), (hashlib.sha256(payload).hexdigest(), len(payload))
+        if stated != (digest, size):
+            raise ValueError(f"damaged payload of page {number('WARC-Record-ID')}: {size} bytes with digest {digest}, "
+                             f"but the header states {stated[1]} bytes with digest {stated[0]}")
     return {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
             "refers_to": number("WARC-Refers-To") if revisit else None,
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-            "payload_bytes": int(http.decode().rpartition("Content-Length: ")[2]),
+            "payload_digest": digest, "payload_bytes": size,
             "html": None if revisit else payload.decode()}
 
 

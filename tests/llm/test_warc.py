@@ -4,6 +4,7 @@ import hashlib
 import io
 from pathlib import Path
 
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -31,6 +32,14 @@ def test_pages_read_back_from_the_bundles(spark, scratch):
     assert raw.count(b"WARC-Record-ID") == len(rows)
 
 
+def test_damaged_payload_is_an_error():
+    payload = b"<p>some page</p>"
+    data = warc.record(7, "http://x.org/", payload, hashlib.sha256(payload).hexdigest(), None, "1970-01-01T00:00:00Z")
+    assert warc.parse_record(data)["payload_bytes"] == len(payload)
+    with pytest.raises(ValueError, match="page 7"):
+        warc.parse_record(data.replace(b"some", b"same"))  # damaged on purpose for the test
+
+
 def test_no_pages(spark, scratch):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_bundles(warc.write_bundles(none, f"{scratch}/none"), f"{scratch}/none").count() == 0
