@@ -43,23 +43,17 @@ def trigrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     Returns one number for each, where each word begins among them, and the first word of each text."""
     kinds = CLASSES[data]
-    inside = kinds > 0
-    opens, closes = inside.copy(), inside.copy()
-    opens[1:] &= ~inside[:-1]
-    closes[:-1] &= ~inside[1:]
-    edges = bounds[(bounds > 0) & (bounds < len(data))]
-    opens[edges], closes[edges - 1] = inside[edges], inside[edges - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    starts, ends, first = textscan.word_spans(data, bounds, CLASSES == 0)
     begin = np.cumsum(ends - starts + 3) - (ends - starts + 3)
     spaced = np.zeros(int((ends - starts + 3).sum()), dtype=np.int64)  # each word after two gaps and before one
-    at = np.flatnonzero(inside)
+    at = np.flatnonzero(kinds)
     owner = np.repeat(np.arange(len(starts)), ends - starts)
     spaced[at - starts[owner] + begin[owner] + 2] = kinds[at]
     keep = np.ones(len(spaced), dtype=bool)
     keep[begin], keep[begin + 1] = False, False
     place = np.flatnonzero(keep)
     codes = (spaced[place - 2] * KINDS + spaced[place - 1]) * KINDS + spaced[place]
-    return codes, begin - 2 * np.arange(len(begin)), np.searchsorted(starts, bounds)
+    return codes, begin - 2 * np.arange(len(begin)), first
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
