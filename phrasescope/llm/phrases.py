@@ -35,9 +35,9 @@ from phrasescope.llm import textscan
 from phrasescope.llm.lmscore import pack, unpack
 from phrasescope.session import stored
 
-SLICE = 4 << 20
+SLICE = 2 << 20
 #: Phrases that one shard counts, at most about this many on average.
-PER_SHARD = 2_000_000
+PER_SHARD = 1_000_000
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 GAPS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 UNKNOWN = "und"
