@@ -16,6 +16,13 @@ def decimal_text_to_double(text: Column) -> Column:
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.cast("double"))
 
 
+def json_number_to_double(text: Column) -> Column:
+    """A decoded JSON number, or a JSON string holding a decimal number, as double.
+
+    Spark writes very large and very small JSON numbers with an exponent (``1.0E-5``)."""
+    return F.when(text.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$"), text.cast("double")).otherwise(decimal_text_to_double(text))
+
+
 def usable_review(review_rating: Column) -> Column:
     """A review rating counts when it is above zero; NULL and NaN never count
     (Spark orders NaN above every number, so it must be excluded explicitly)."""

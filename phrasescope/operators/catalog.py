@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from phrasescope.functions import dates
 from phrasescope.functions.text import fold_category
-from phrasescope.schemas import CATALOG_STATUS_SCHEMA
 from phrasescope.sources.documents import RESULTS, decode_catalog_pages
 
 PAGE_SIZE = 40
@@ -36,20 +35,18 @@ def union_page_results(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
-def dedupe_pages(pages: DataFrame) -> DataFrame:
-    """One row per (run_id, start_index): the earliest stored copy.
+def first_pages(pages: DataFrame) -> DataFrame:
+    """One decoded row per (run_id, start_index): the earliest stored copy.
 
-    ``min`` over a struct led by fetched_at picks the earliest copy and breaks
-    exact-time ties by content, so the result is deterministic; the aggregate
-    is partial, so a page stored many times is reduced before the shuffle."""
-    first = F.min(F.struct("fetched_at", "phrase", "body")).alias("first")
-    return (pages.groupBy("run_id", "start_index").agg(first)
-            .select("run_id", "first.phrase", "start_index", "first.fetched_at", "first.body"))
-
-
-def decoded_pages(pages: DataFrame) -> DataFrame:
-    """De-duplicated pages with their decoded body and status."""
-    return decode_catalog_pages(dedupe_pages(pages))
+    Bodies are decoded where they are read, so only the fields in use are
+    shuffled. ``min`` over a struct led by fetched_at picks the earliest copy
+    and breaks exact-time ties by content, so the result is deterministic; the
+    aggregate is partial, so a page stored many times is reduced before it
+    moves."""
+    fields = ["fetched_at", "phrase", "content", "status", "total_items", "n_items", "items"]
+    decoded = decode_catalog_pages(pages).withColumn("content", F.md5("body")).withColumn("items", F.col("doc.items"))
+    return (decoded.groupBy("run_id", "start_index").agg(F.min(F.struct(*fields)).alias("first"))
+            .select("run_id", "start_index", "first.*").drop("content"))
 
 
 def kept_pages(pages: DataFrame) -> DataFrame:
@@ -57,13 +54,10 @@ def kept_pages(pages: DataFrame) -> DataFrame:
     stops there).  A run whose first page has no items keeps nothing; pages
     after a gap, an error or a failed page are not kept.
 
-    The per-run cut reads pages with the status-only schema; the full
-    decoding runs once, on the kept side."""
-    firsts = dedupe_pages(pages)
-    decoded = decode_catalog_pages(firsts)
-    cuts = (decode_catalog_pages(firsts, CATALOG_STATUS_SCHEMA).groupBy("run_id")
-            .agg(F.min(F.when(F.col("status") != RESULTS, F.col("start_index"))).alias("cut")))
-    return (decoded.join(cuts, "run_id")
+    Pages and cuts come from one shuffle of the decoded pages, which Spark reuses."""
+    firsts = first_pages(pages)
+    cuts = firsts.groupBy("run_id").agg(F.min(F.when(F.col("status") != RESULTS, F.col("start_index"))).alias("cut"))
+    return (firsts.join(cuts, "run_id")
             .where(F.col("cut").isNull() | (F.col("start_index") < F.col("cut")))
             .drop("cut"))
 
@@ -89,7 +83,7 @@ def parsed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def announced_totals(pages: DataFrame) -> DataFrame:
     """Per run, the ``totalItems`` of its earliest stored page 0 (runs without a
     readable count are absent)."""
-    first = decoded_pages(pages.where(F.col("start_index") == 0))
+    first = first_pages(pages.where(F.col("start_index") == 0))
     return (first.where(F.col("total_items").isNotNull())
             .select("run_id", "phrase", F.col("total_items").alias("total")))
 
@@ -132,18 +126,14 @@ def missing_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
                     .alias("reason")))
 
 
-def explode_volumes(pages: DataFrame) -> DataFrame:
-    """One row per listed volume of the kept pages, in page order.
+def volumes_of(pages: DataFrame) -> DataFrame:
+    """One row per listed volume of decoded pages, with all its identifiers and the page's fetched_at.
 
     pos = start_index + index within the page.  identifier and category are
     the first list elements (NULL for absent or empty lists), texts kept
     exactly; rating is ``averageRating`` as double; published is the raw
     ``publishedDate`` text."""
-    # The outer form keeps Spark from inferring a non-empty-array filter, which
-    # it would push below the decoding and so parse every page twice more.
-    items = (kept_pages(pages)
-             .select("run_id", "phrase", "start_index", F.posexplode_outer("doc.items").alias("idx", "item"))
-             .where(F.col("idx").isNotNull()))
+    items = pages.select("run_id", "phrase", "start_index", "fetched_at", F.posexplode("items").alias("idx", "item"))
     info = F.col("item.volumeInfo")
     return items.select(
         "run_id", "phrase",
@@ -154,7 +144,18 @@ def explode_volumes(pages: DataFrame) -> DataFrame:
         F.get(info["categories"], 0).alias("category"),
         info["averageRating"].try_cast("double").alias("rating"),
         info["publishedDate"].alias("published"),
-    )
+        info["industryIdentifiers"]["identifier"].alias("identifiers"), "fetched_at", "start_index")
+
+
+def explode_volumes(pages: DataFrame) -> DataFrame:
+    """One row per listed volume of the kept pages, in page order; see volumes_of."""
+    return volumes_of(kept_pages(pages)).drop("identifiers", "fetched_at", "start_index")
+
+
+def latest_runs(pages: DataFrame) -> DataFrame:
+    """phrase, run_id: the run of each phrase that started last (ties: the largest run_id)."""
+    started = pages.groupBy("phrase", "run_id").agg(F.min("fetched_at").alias("started"))
+    return started.groupBy("phrase").agg(F.max(F.struct("started", "run_id"))["run_id"].alias("run_id"))
 
 
 def with_repaired_dates(df: DataFrame, published: str = "published") -> DataFrame:
@@ -240,7 +241,7 @@ def run_summary(pages: DataFrame) -> DataFrame:
 
     stop is the status of the page that ended the run (``end``, ``error`` or
     ``failed``), or ``open`` when every stored page had items."""
-    decoded = decode_catalog_pages(dedupe_pages(pages), CATALOG_STATUS_SCHEMA)
+    decoded = first_pages(pages)
     cut_page = F.min(F.when(F.col("status") != RESULTS, F.struct("start_index", "status")))
     stored = (decoded.groupBy("run_id", "phrase")
               .agg(F.count(F.lit(1)).alias("offsets"), cut_page.alias("cut")))

@@ -25,6 +25,23 @@ def _line_is_valid() -> F.Column:
             & (F.col("volume_count") <= F.col("match_count")))
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Add phrase, year, match_count and volume_count to raw text lines.
+
+    All four are NULL unless the line has exactly four tab-separated fields. A year or count that is no whole number
+    is NULL, and then both counts are, so that the line is invalid."""
+    parts = F.split("line", "\t", -1)
+
+    def number(at: int, kind: str) -> F.Column:
+        text = F.get(parts, at)
+        return F.when((F.size(parts) == 4) & text.rlike("^-?[0-9]+$"), text.try_cast(kind))
+
+    split = lines.select("*", F.when(F.size(parts) == 4, F.get(parts, 0)).alias("phrase"), number(1, "int").alias("year"),
+                         number(2, "bigint").alias("match_count"), number(3, "bigint").alias("volume_count"))
+    whole = F.col("year").isNotNull()
+    return split.withColumns({c: F.when(whole, F.col(c)) for c in ("match_count", "volume_count")})
+
+
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """Lines per validation outcome: ``null_count``, ``volumes_exceed_matches``,
     ``repeat`` (all but one of identical valid lines) and ``ok``.

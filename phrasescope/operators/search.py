@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from phrasescope.functions.events import DAY_FORMAT, MINUTE_FORMAT, parse_utc_minute, utc_date, utc_hour, utc_text
 from phrasescope.functions.events import event_id as make_event_id
-from phrasescope.functions.ratings import decimal_text_to_double
 from phrasescope.sources.documents import decode_search_documents
 
 TOP_K = 10
@@ -25,9 +24,7 @@ TOP_K = 10
 
 def decoded_writes(log: DataFrame) -> DataFrame:
     """Every write with ``valid`` and its parsed fields, minute and rating typed."""
-    return (decode_search_documents(log)
-            .withColumn("minute", parse_utc_minute(F.col("timestamp_text")))
-            .withColumn("rating", decimal_text_to_double(F.col("rating_text"))))
+    return decode_search_documents(log).withColumn("minute", parse_utc_minute(F.col("timestamp_text")))
 
 
 def current_documents(log: DataFrame) -> DataFrame:
@@ -48,6 +45,30 @@ def current_documents(log: DataFrame) -> DataFrame:
                     F.col("w.rating").alias("rating"), F.col("w.minute").alias("minute")))
 
 
+UNDATED = "undated"
+
+
+def written_events(log: DataFrame) -> DataFrame:
+    """Every different valid text written under a document's key, with its last write.
+
+    Texts that overwrote each other are separate events; a text sent again is the same one. Events without a readable
+    minute have the day ``undated``."""
+    last = F.max(F.when(F.col("valid"), F.struct("indexed_at", "seq_no", "query", "category", "rating", "minute")))
+    events = decoded_writes(log).groupBy("index_name", "doc_id", "source").agg(last.alias("w")).where(F.col("w").isNotNull())
+    return events.select(
+        make_event_id(F.col("index_name"), F.col("doc_id"), F.col("source")).alias("event_id"), "index_name", "doc_id",
+        "w.seq_no", "w.indexed_at", "w.query", "w.category", "w.rating", F.col("w.minute").alias("ts"),
+        F.coalesce(utc_text(F.col("w.minute"), DAY_FORMAT), F.lit(UNDATED)).alias("day"))
+
+
+def with_lost(events: DataFrame) -> DataFrame:
+    """Dated events with ``lost``: whether a later text took the place of theirs in the index."""
+    last = events.groupBy("index_name", "doc_id").agg(F.max(F.struct("indexed_at", "seq_no")).alias("last"))
+    return (events.where(F.col("day") != UNDATED).join(last, ["index_name", "doc_id"])
+            .select("seq_no", "index_name", "doc_id", "event_id", "query", "category", "rating", "ts", "day",
+                    (F.struct("indexed_at", "seq_no") != F.col("last")).alias("lost")))
+
+
 def searched(current: DataFrame) -> DataFrame:
     """Current documents that name a query and a readable minute."""
     return current.where(F.col("query").isNotNull() & F.col("minute").isNotNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasescope.operators import catalog, reports
+from phrasescope.operators import catalog, related, reports
 from phrasescope.plans import inputs
 from phrasescope.session import fresh_dir, stored
 from phrasescope.sinks.tables import replace_table
@@ -88,3 +88,8 @@ def catalog_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per search run: stored offsets, kept pages, volumes, rated and dated
     volumes, why paging stopped and the fetch span, for run monitoring."""
     return catalog.run_summary(tables.catalog_pages(spark, folder))
+
+
+def related_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten phrases whose catalog results overlap most with each phrase's own."""
+    return related.related_phrases(inputs.volumes(spark, folder))

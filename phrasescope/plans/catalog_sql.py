@@ -176,7 +176,23 @@ FROM stored s JOIN span t USING (run_id) LEFT JOIN per_run p USING (run_id)"""
 
 CATALOG_PAGES_STREAM_INGEST = EXPLODE_CATALOG_VOLUMES
 
+RELATED_PHRASES = "WITH " + VOLUMES_CTE + """,
+listed AS (SELECT DISTINCT phrase, volume_id FROM volumes WHERE volume_id IS NOT NULL AND phrase IS NOT NULL),
+sizes AS (SELECT phrase, count(*) AS books FROM listed GROUP BY phrase),
+pairs AS (
+  SELECT a.phrase, b.phrase AS related, count(*) AS shared
+  FROM listed a JOIN listed b ON a.volume_id = b.volume_id AND a.phrase <> b.phrase GROUP BY ALL
+),
+scored AS (
+  SELECT p.*, p.shared / (s.books + r.books - p.shared) AS similarity
+  FROM pairs p JOIN sizes s ON s.phrase = p.phrase JOIN sizes r ON r.phrase = p.related
+)
+SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY similarity DESC, related) AS INTEGER) AS rank,
+       related, shared, similarity
+FROM scored QUALIFY rank <= 10"""
+
 CATALOG_QUERIES = {
+    "related_phrases": RELATED_PHRASES,
     "catalog_pages_stream_ingest": CATALOG_PAGES_STREAM_INGEST,
     "catalog_run_summary": CATALOG_RUN_SUMMARY,
     "parse_catalog_pages": PARSE_CATALOG_PAGES,

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasescope.operators import links, ngrams, search
+from phrasescope.operators import catalog, links, ngrams, ratings, search
 from phrasescope.plans import inputs
 from phrasescope.plans.ratings import blend_ratings
-from phrasescope.session import fresh_dir
-from phrasescope.sinks.files import write_prefix_splits
+from phrasescope.session import fresh_dir, stored
+from phrasescope.sinks.files import replace_prefix_splits, write_prefix_splits
 from phrasescope.sinks.tables import replace_table
 from phrasescope.sources import tables
-from phrasescope.sources.files import register_external_table
+from phrasescope.sources.files import landed_files, read_shard_lines, register_external_table
 
 #: Columns of the stored n-gram table; given on reading, so that a load without valid lines gives no rows.
 LOADED = "phrase string, year int, match_count long, volume_count long, prefix string"
@@ -35,6 +35,24 @@ def load_ngram_table(spark: SparkSession, folder: str, path: str | None = None,
     return spark.read.schema(LOADED).parquet(target).select("phrase", "year", "match_count", "volume_count", "prefix")
 
 
+def load_shard_files(spark: SparkSession, landed: str, shards: DataFrame, path: str | None = None,
+                     quarantine_path: str | None = None, missing_path: str | None = None) -> DataFrame:
+    """Load the gzipped bigram text in the folder ``landed`` into the n-gram table at ``path``.
+
+    Unreadable lines are stored with their file name and text, and so are the ``shards`` (see list_bigram_shards) that
+    have not landed. Every prefix that the files hold is replaced in the table, so loading them again changes nothing.
+    Returns the table."""
+    # Gzipped text is read by one task per file: once, and spread for what follows.
+    lines = stored(ngrams.typed_lines(read_shard_lines(spark, landed)), "shard-lines")
+    ngrams.invalid_lines(lines).select("file_name", "line").write.mode("errorifexists").parquet(
+        quarantine_path or fresh_dir(spark, "shard-quarantine"))
+    shards.join(landed_files(spark, landed), "file_name", "left_anti").write.mode("errorifexists").parquet(
+        missing_path or fresh_dir(spark, "missing-shards"))
+    target = path or fresh_dir(spark, "ngrams")
+    replace_prefix_splits(ngrams.load_ngrams(lines), target)
+    return spark.read.schema(LOADED).parquet(target).select("phrase", "year", "match_count", "volume_count", "prefix")
+
+
 def write_ngram_prefix_shards(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the loaded n-grams as one Parquet folder per prefix; return them read back."""
     target = path or fresh_dir(spark, "ngram-splits")
@@ -165,6 +183,29 @@ def phrase_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("searches", F.lit(0)).cast("bigint").alias("searches")))
 
 
+def phrase_report(spark: SparkSession, folder: str, name: str = "phrasescope_phrase_report") -> DataFrame:
+    """Store what the result page of each searched phrase shows, as one long table; replaces the earlier one.
+
+    Sections: ``trend`` (yearly counts), ``forecast``, and ``category`` (volumes and mean rating). Categories come from
+    the phrase's latest run alone. It is picked before any page is decoded, and a latest run without categories leaves
+    none, whatever older runs had."""
+    pages = tables.catalog_pages(spark, folder)
+    latest = stored(catalog.latest_runs(pages), "latest-runs")
+    volumes = stored(catalog.explode_volumes(pages.join(latest.select("run_id"), "run_id", "left_semi")), "latest-volumes")
+    blended = ratings.blend_ratings(catalog.rated_books(volumes), inputs.english_reviews(spark, folder))
+    profile = ratings.category_profile(volumes, blended).join(latest, ["run_id", "phrase"], "left_semi")
+    trend = stored(phrase_trend(spark, folder), "phrase-trend")
+
+    def section(rows: DataFrame, title: str, item: str, volumes: F.Column, value: str) -> DataFrame:
+        return rows.select("phrase", F.lit(title).alias("section"), F.col(item).cast("string").alias("item"),
+                           volumes.cast("bigint").alias("volumes"), F.col(value).cast("double").alias("value"))
+
+    report = section(trend, "trend", "year", F.col("volume_count"), "match_count").unionByName(
+        section(ngrams.forecast_frequency(trend), "forecast", "year", F.lit(None), "forecast")).unionByName(
+        section(profile, "category", "category", F.col("volumes"), "rating"))
+    return replace_table(report, name)
+
+
 def extract_index_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every anchor target on the shard download pages, numbered per page."""
     return links.extract_links(tables.shard_index(spark, folder))

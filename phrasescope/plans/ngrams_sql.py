@@ -200,7 +200,23 @@ LIST_BIGRAM_SHARDS = "WITH " + LINKS_CTE + r""",
 named AS (SELECT regexp_extract(split_part(href, '?', 1), '[^/]*$') AS file_name FROM shard_links)
 SELECT file_name, '/data/bigram/' || file_name AS path, count(*) AS links FROM named GROUP BY file_name"""
 
+PHRASE_REPORT = "WITH " + LOADED_CTE + "," + _line_fit("trend") + "," + BOOKS_CTE + """,
+runs AS (SELECT phrase, run_id, min(fetched_at) AS started FROM catalog_pages GROUP BY ALL),
+latest AS (
+  SELECT phrase, run_id FROM runs QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY started DESC, run_id DESC) = 1
+),
+listed AS (SELECT run_id, phrase, category, count(*) AS volumes FROM volumes WHERE category IS NOT NULL GROUP BY ALL),
+means AS (SELECT run_id, category, avg(rating) AS rating FROM blend GROUP BY ALL)
+SELECT phrase, 'trend' AS section, CAST(year AS VARCHAR) AS item, volume_count AS volumes, CAST(match_count AS DOUBLE) AS value
+FROM trend
+UNION ALL
+SELECT phrase, 'forecast', CAST(l + j AS VARCHAR), NULL, greatest(0.0, a + b * (l + j)) FROM fit, range(1, 6) t(j)
+UNION ALL
+SELECT phrase, 'category', category, volumes, rating
+FROM listed JOIN latest USING (phrase, run_id) LEFT JOIN means USING (run_id, category)"""
+
 NGRAM_QUERIES = {
+    "phrase_report": PHRASE_REPORT,
     "extract_index_links": EXTRACT_INDEX_LINKS,
     "filter_shard_links": FILTER_SHARD_LINKS,
     "list_bigram_shards": LIST_BIGRAM_SHARDS,

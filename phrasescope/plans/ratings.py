@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasescope.functions.events import DAY_FORMAT, MINUTE_FORMAT, event_document, event_id, utc_text
-from phrasescope.operators import catalog, identity, ratings
+from phrasescope.operators import books, catalog, identity, ratings
+from phrasescope.operators.reviews import current_reviews
 from phrasescope.operators.reviews import english_reviews as english_review_rows
 from phrasescope.plans import inputs
 from phrasescope.session import fresh_dir, stored
@@ -75,7 +76,7 @@ def duplicate_book_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 def isbn_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of identifiers seen together in a volume or a record."""
     kept = catalog.kept_pages(tables.catalog_pages(spark, folder))
-    volume_ids = kept.select(F.explode("doc.items").alias("item")).select(
+    volume_ids = kept.select(F.explode("items").alias("item")).select(
         F.transform("item.volumeInfo.industryIdentifiers", lambda x: x["identifier"]).alias("ids"))
     volume_ids = volume_ids.where(F.col("ids").isNotNull())
     lookups = tables.review_lookups(spark, folder).where(F.col("record").isNotNull())
@@ -135,3 +136,10 @@ def phrase_category_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_rating_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """Mean blended rating of each searched phrase's books per publication decade."""
     return ratings.phrase_rating_by_decade(blend_ratings_dated(spark, folder))
+
+
+def isbn13_ratings_table(spark: SparkSession, folder: str, name: str = "phrasescope_isbn13_ratings") -> DataFrame:
+    """Store each book once, by its ISBN-13, with the mean of catalog and review rating; replaces the earlier table."""
+    rated = books.book_ratings(books.listings(tables.catalog_pages(spark, folder)),
+                               current_reviews(tables.review_lookups(spark, folder)))
+    return replace_table(rated, name)

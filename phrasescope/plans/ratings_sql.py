@@ -187,7 +187,64 @@ cells AS (SELECT phrase, decade, category, count(*) AS books FROM dated GROUP BY
 SELECT phrase, decade, category, books, books / sum(books) OVER (PARTITION BY phrase, decade) AS share
 FROM cells"""
 
+
+
+def isbn13_of(identifier: str) -> str:
+    """The ISBN-13 that a text stands for, or NULL."""
+    text = f"upper(trim(replace({identifier}, '-', ''), ' '))"
+
+    def digits(source: str, weight: str, count: int) -> str:
+        return (f"list_sum(list_transform(range(1, {count + 1}), "
+                f"lambda i: CAST(substr({source}, CAST(i AS INTEGER), 1) AS INTEGER) * ({weight})))")
+
+    thirteen = "CASE WHEN i % 2 = 1 THEN 1 ELSE 3 END"
+    as_13 = f"('978' || substr({text}, 1, 9))"
+    last = f"(CASE substr({text}, 10, 1) WHEN 'X' THEN 10 ELSE TRY_CAST(substr({text}, 10, 1) AS INTEGER) END)"
+    return f"""CASE
+      WHEN regexp_full_match({text}, '97[89][0-9]{{10}}') THEN
+        CASE WHEN {digits(text, thirteen, 13)} % 10 = 0 THEN {text} END
+      WHEN regexp_full_match({text}, '[0-9]{{9}}[0-9X]') THEN
+        CASE WHEN ({digits(text, "11 - i", 9)} + {last}) % 11 = 0
+             THEN {as_13} || CAST((10 - {digits(as_13, thirteen, 12)} % 10) % 10 AS VARCHAR) END
+      END"""
+
+
+ISBN13_CTE = BOOKS_CTE + f""",
+named AS (
+  SELECT k.run_id, k.phrase, k.fetched_at, d.pos, d.title, d.category, d.rating, d.published,
+         list_filter(list_transform(CAST(json_extract(item, '$.volumeInfo.industryIdentifiers[*].identifier') AS VARCHAR[]),
+                                    lambda x: {isbn13_of("json_extract_string(x, '$')")}), lambda x: x IS NOT NULL)[1] AS isbn13
+  FROM items i JOIN kept k USING (run_id, start_index)
+  JOIN volumes d ON d.run_id = i.run_id AND d.pos = i.start_index + i.idx
+  WHERE d.title IS NOT NULL AND d.category IS NOT NULL AND d.rating IS NOT NULL
+),
+listed_books AS (SELECT * FROM named WHERE isbn13 IS NOT NULL),
+latest_books AS (
+  SELECT * FROM listed_books
+  QUALIFY row_number() OVER (PARTITION BY isbn13 ORDER BY fetched_at DESC, run_id DESC, pos DESC) = 1
+),
+current_reviews AS (
+  SELECT record.isbn AS isbn10, record.isbn13 AS isbn13, record.language_code AS language_code,
+         CASE WHEN regexp_matches(trim(record.average_rating), '{DECIMAL_RE}')
+              THEN CAST(trim(record.average_rating) AS DOUBLE) END AS rating
+  FROM review_lookups WHERE record IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY fetched_at DESC) = 1
+),
+review_means AS (
+  SELECT coalesce({isbn13_of("isbn13")}, {isbn13_of("isbn10")}) AS isbn13, avg(rating) AS review_rating
+  FROM current_reviews WHERE language_code = 'eng' AND rating > 0 GROUP BY 1
+),
+isbn13_ratings AS (
+  SELECT b.isbn13, b.title, b.category, d.date, b.rating AS catalog_rating, r.review_rating,
+         CASE WHEN r.review_rating IS NULL THEN b.rating ELSE (b.rating + r.review_rating) / 2 END AS rating
+  FROM latest_books b LEFT JOIN review_means r USING (isbn13)
+  LEFT JOIN dated_typed d ON d.run_id = b.run_id AND d.pos = b.pos
+)"""
+
+ISBN13_RATINGS_TABLE = "WITH " + ISBN13_CTE + " SELECT * FROM isbn13_ratings"
+
 RATINGS_QUERIES = {
+    "isbn13_ratings_table": ISBN13_RATINGS_TABLE,
     "shared_review_isbns": SHARED_REVIEW_ISBNS,
     "category_mix_by_decade": CATEGORY_MIX_BY_DECADE,
     "review_lookups_stream_export": REVIEW_LOOKUPS_STREAM_EXPORT,

@@ -6,10 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasescope.operators import reviews
+from phrasescope.operators import books, reviews, search
 from phrasescope.plans import inputs
 from phrasescope.schemas import CRAWLED_REVIEWS_FILE_DDL, REVIEWS_FILE_DDL
-from phrasescope.session import ensure_checkpoint_dir, fresh_dir
+from phrasescope.session import ensure_checkpoint_dir, fresh_dir, stored
 from phrasescope.sinks.files import write_delimited
 from phrasescope.sinks.tables import replace_table
 from phrasescope.sources import tables
@@ -90,3 +90,10 @@ def review_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def shared_review_isbns(spark: SparkSession, folder: str) -> DataFrame:
     """ISBN-13s that several crawled book ids carry, to watch blend fan-out."""
     return reviews.shared_review_isbns(tables.review_lookups(spark, folder))
+
+
+def review_lookup_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated books that no review lookup has found yet, in the order in which to look them up."""
+    listed = stored(books.listings(tables.catalog_pages(spark, folder)), "listings")
+    return books.lookup_queue(listed, tables.review_lookups(spark, folder),
+                              search.query_search_counts(inputs.current_documents(spark, folder)))

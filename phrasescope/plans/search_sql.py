@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the search-log jobs."""
 
 from phrasescope.plans.ngrams_sql import LOADED_CTE
-from phrasescope.plans.ratings_sql import BOOKS_CTE, DECIMAL_RE
+from phrasescope.plans.ratings_sql import BOOKS_CTE, DECIMAL_RE, ISBN13_CTE, isbn13_of
 
 MINUTE_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
 
@@ -111,7 +111,32 @@ SELECT index_name, doc_id, sha256(json_object('k0', index_name, 'k1', doc_id)) A
        rating, minute AS ts, strftime(minute, '%Y-%m-%d %H:%M') AS timestamp, strftime(minute, '%Y%m%d') AS day
 FROM current WHERE minute IS NOT NULL"""
 
+RESTORE_LOST_SEARCH_EVENTS = "WITH " + WRITES_CTE + """,
+events AS (
+  SELECT * FROM parsed WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY index_name, doc_id, source ORDER BY indexed_at DESC, seq_no DESC) = 1
+)
+SELECT e.seq_no, e.index_name, e.doc_id, sha256('{"k0":' || to_json(e.index_name) || ',"k1":' || to_json(e.doc_id)
+       || ',"k2":' || to_json(e.source) || '}') AS event_id, e.query, e.category, e.rating, e.minute AS ts,
+       strftime(e.minute, '%Y%m%d') AS day, c.seq_no <> e.seq_no AS lost
+FROM events e JOIN current c USING (index_name, doc_id) WHERE e.minute IS NOT NULL"""
+
+REVIEW_LOOKUP_QUEUE = "WITH " + ISBN13_CTE + "," + WRITES_CTE + f""",
+found AS (
+  SELECT {isbn13_of("record.isbn13")} AS isbn13 FROM review_lookups WHERE record IS NOT NULL
+  UNION SELECT {isbn13_of("record.isbn")} FROM review_lookups WHERE record IS NOT NULL
+),
+demand AS (
+  SELECT isbn13, count(*) AS phrases, CAST(coalesce(sum(searches), 0) AS BIGINT) AS searches
+  FROM (SELECT DISTINCT isbn13, phrase FROM listed_books) l LEFT JOIN search_counts c ON c.query = l.phrase GROUP BY isbn13
+)
+SELECT row_number() OVER (ORDER BY searches DESC, isbn13) AS position, isbn13, title, phrases, searches
+FROM isbn13_ratings JOIN demand USING (isbn13)
+WHERE isbn13 NOT IN (SELECT isbn13 FROM found WHERE isbn13 IS NOT NULL)"""
+
 SEARCH_QUERIES = {
+    "review_lookup_queue": REVIEW_LOOKUP_QUEUE,
+    "restore_lost_search_events": RESTORE_LOST_SEARCH_EVENTS,
     "query_rating_history_stream": QUERY_RATING_HISTORY_STREAM,
     "popular_queries_stream": POPULAR_QUERIES_STREAM,
     "search_log_stream_migration": SEARCH_LOG_STREAM_MIGRATION,

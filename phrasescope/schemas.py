@@ -7,47 +7,14 @@ number then never turns a whole document into a parse failure.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
-CORRUPT = "_corrupt"
-
 # One stored catalog search response.
-CATALOG_PAGE_SCHEMA = T.StructType([
-    T.StructField("totalItems", T.StringType()),
-    T.StructField("items", T.ArrayType(T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("volumeInfo", T.StructType([
-            T.StructField("title", T.StringType()),
-            T.StructField("industryIdentifiers", T.ArrayType(T.StructType([
-                T.StructField("type", T.StringType()),
-                T.StructField("identifier", T.StringType()),
-            ]))),
-            T.StructField("categories", T.ArrayType(T.StringType())),
-            T.StructField("averageRating", T.StringType()),
-            T.StructField("publishedDate", T.StringType()),
-        ])),
-    ]))),
-    T.StructField("error", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
-])
-
-# The same response read only for its status: items are empty structs, so
-# decoding skips their fields while still validating the whole text.
-CATALOG_STATUS_SCHEMA = T.StructType([
-    T.StructField("totalItems", T.StringType()),
-    T.StructField("items", T.ArrayType(T.StructType([]))),
-    T.StructField("error", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
-])
+CATALOG_PAGE_DDL = (
+    "totalItems: string, items: array<struct<id: string, volumeInfo: struct<title: string, "
+    "industryIdentifiers: array<struct<type: string, identifier: string>>, categories: array<string>, "
+    "averageRating: string, publishedDate: string>>>, error: string")
 
 # One document written to the daily search indices.
-SEARCH_DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("query", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("rating", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
-])
+SEARCH_DOCUMENT_DDL = "query: string, category: string, rating: string, timestamp: string"
 
 # Raw tables.
 CATALOG_PAGES_DDL = "run_id bigint, phrase string, start_index int, fetched_at timestamp, body string"
@@ -71,6 +38,14 @@ CRAWLED_REVIEWS_FILE_DDL = "title string, isbn10 string, isbn13 string, rating s
 RATINGS_TABLE_DDL = ("title string, isbn string, category string, rating double, date date, "
                      "year int, decade int")
 
+# The book table that every version of the catalog job appends its page results to.
+PAGE_RESULTS_DDL = ("run_id bigint, phrase string, pos int, title string, isbn13 string, category string, "
+                    "rating double, date date, year int, decade int")
+
+# Every text ever written under a search document's key; ``day`` is the partition folder.
+WRITTEN_EVENTS_DDL = ("event_id string, index_name string, doc_id string, seq_no bigint, indexed_at timestamp, "
+                      "query string, category string, rating double, ts timestamp, day string")
+
 # The search-event store; ``day`` is the partition folder, kept as text.
 EVENT_STORE_DDL = ("event_id string, run_id bigint, query string, category string, rating double, "
                    "ts timestamp, timestamp string, document string, day string")

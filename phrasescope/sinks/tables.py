@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
@@ -37,3 +39,17 @@ def insert_by_position(df: DataFrame, name: str) -> None:
 
     Each call appends another copy, as a plain SQL INSERT does."""
     df.write.insertInto(name, overwrite=False)
+
+
+def append_by_name(df: DataFrame, path: str, ddl: str) -> DataFrame:
+    """Append ``df``'s rows to the Parquet table at ``path``, binding columns by name, and return the table.
+
+    ``ddl`` declares the table's columns. Those that ``df`` lacks are NULL in its rows; a column that isn't declared is
+    an error, as its values would be lost. Files written earlier stay as they are."""
+    declared = StructType.fromDDL(ddl)
+    unknown = set(df.columns) - set(declared.names)
+    if unknown:
+        raise ValueError(f"columns {sorted(unknown)} are not declared for {path}")
+    df.select(*((F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared)
+              ).write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(declared).parquet(path)

@@ -10,6 +10,7 @@ NULL and a quoted empty field is empty text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Token for NULL on read: univocity reports an unquoted empty field with this
 # token and a quoted empty field as empty text, so the two stay apart.
@@ -54,6 +55,20 @@ def read_ngram_shards(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def read_shard_lines(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
+    """The lines of a folder's shard files as they are: file_name, line.
+
+    Lines end at a line feed only. No text stands for NULL and no character quotes, so every phrase survives."""
+    text = spark.read.option("lineSep", "\n").option("pathGlobFilter", glob).text(folder)
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The names of all files in a folder, without reading them: file_name."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"))
+
+
 def register_external_table(spark: SparkSession, name: str, location: str,
                             ddl: str = "phrase string, year int, match_count bigint, volume_count bigint",
                             sep: str = "\t") -> DataFrame:

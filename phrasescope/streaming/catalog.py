@@ -27,11 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from phrasescope.operators import ratings
-from phrasescope.operators.catalog import rated_books
+from phrasescope.operators.catalog import rated_books, volumes_of
 from phrasescope.plans.ratings import events_from_means
+from phrasescope.schemas import CATALOG_PAGE_DDL
 from phrasescope.sinks.batches import overwrite_batch, read_batches
 from phrasescope.sinks.events import append_new_events
-from phrasescope.sources.documents import RESULTS, decode_catalog_pages, parse_catalog_body
+from phrasescope.sources.documents import RESULTS, decode_catalog_pages, with_document
 
 DECISION_DDL = ("kind string, run_id long, phrase string, start_index int, fetched_us long, status string, "
                 "body string")
@@ -95,17 +96,9 @@ def read_pages_stream(spark: SparkSession, folder: str, table: str = "catalog_pa
 
 def _explode_pages(accepted: DataFrame) -> DataFrame:
     """Volumes of accepted pages (the batch flattening of one page each)."""
-    items = (accepted.select("run_id", "phrase", "start_index",
-                             F.posexplode_outer(parse_catalog_body(F.col("body"))["items"]).alias("idx", "item"))
-             .where(F.col("idx").isNotNull()))
-    info = F.col("item.volumeInfo")
-    return items.select(
-        "run_id", "phrase", (F.col("start_index") + F.col("idx")).cast("int").alias("pos"),
-        F.col("item.id").alias("volume_id"), info["title"].alias("title"),
-        F.get(info["industryIdentifiers"], 0)["identifier"].alias("identifier"),
-        F.get(info["categories"], 0).alias("category"),
-        info["averageRating"].try_cast("double").alias("rating"),
-        info["publishedDate"].alias("published"), F.col("start_index").alias("page_start"))
+    decoded = with_document(accepted, "body", CATALOG_PAGE_DDL).select(
+        "run_id", "phrase", "start_index", F.timestamp_micros("fetched_us").alias("fetched_at"), "doc.items")
+    return volumes_of(decoded).withColumnRenamed("start_index", "page_start").drop("identifiers", "fetched_at")
 
 
 def write_page_outputs(batch: DataFrame, batch_id: int, out_root: str) -> None:

@@ -36,7 +36,7 @@ def test_identity_groups_match_union_find(spark, data_dir):
     got = {r["identifier"]: (r["group_id"], r["size"]) for r in rating_plans.isbn_identity_groups(spark, folder).collect()}
     kept = catalog.kept_pages(tables.catalog_pages(spark, folder))
     pairs = []
-    for r in kept.selectExpr("explode(doc.items) AS item").selectExpr(
+    for r in kept.selectExpr("explode(items) AS item").selectExpr(
             "transform(item.volumeInfo.industryIdentifiers, x -> x.identifier) AS ids").collect():
         ids = [i for i in (r["ids"] or []) if i]
         pairs += [(ids[0], i) for i in ids]

@@ -58,6 +58,22 @@ def test_status_classification(spark):
     assert sorted(r["start_index"] for r in quarantine.collect()) == [120, 160, 200, 240, 280]
 
 
+def test_members_of_other_types_and_text_after_the_document(spark):
+    odd = volume("a")
+    odd["volumeInfo"]["categories"] = "Text"
+    good = json.dumps({"totalItems": 3, "items": [odd, volume("b")]})
+    bodies = [good, good + " x", good + "]", good + good, json.dumps({"totalItems": 3, "items": [1, "x"]}),
+              json.dumps({"totalItems": 3, "items": "none"}), f" {good} "]
+    rows = pages_df(spark, [page(i, 0, body=body) for i, body in enumerate(bodies)])
+    got = {r.run_id: (r.status, r.n_items) for r in catalog.parsed_pages(rows)[0].collect()}
+    assert got == {0: ("results", 2), 1: ("failed", 0), 2: ("failed", 0), 3: ("failed", 0), 4: ("results", 2),
+                   5: ("end", 0), 6: ("results", 2)}
+    kept = {r.run_id: r.n_items for r in catalog.truncated_pages(rows).collect()}
+    assert kept == {0: 2, 4: 2, 6: 2}
+    first = catalog.explode_volumes(rows).where("run_id = 0 AND pos = 0").first()
+    assert (first.volume_id, first.category) == ("a", None)
+
+
 def test_truncation_stops_at_first_page_without_items(spark):
     rows = [page(1, 0, [volume("a")]), page(1, 40, None, seconds=1), page(1, 80, [volume("b")], seconds=2),
             # a retried page: same body, later fetch time

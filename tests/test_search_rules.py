@@ -86,3 +86,11 @@ def test_union_page_results_fills_missing_columns(spark):
     b = spark.createDataFrame([(2, 4.5)], "run_id bigint, rating double")
     rows = sorted(union_page_results(a, b).collect(), key=lambda r: r["run_id"])
     assert [tuple(r) for r in rows] == [(1, "x", None), (2, None, 4.5)]
+
+
+def test_text_after_a_document_and_small_numbers(spark):
+    minute = "2016-03-01 10:00"
+    rows = [(1, "i", "a", T, doc("of the", None, 3.5, minute) + " x"), (2, "i", "b", T, doc("of the", None, 0.00001, minute)),
+            (3, "i", "c", T, doc("of the", None, 12345678.5, minute))]
+    found = {r.doc_id: r.rating for r in search.current_documents(spark.createDataFrame(rows, LOG)).collect()}
+    assert found == {"b": 0.00001, "c": 12345678.5}
