@@ -13,8 +13,11 @@ The model is dealt out over the cluster, so it can grow with the corpus.
    Elias-Fano trie of its part, scores its tokens and returns a sum for each document.
    A frequent word is spread over several contexts by the word before it, so no shard
    has to hold all that follows one word. That changes no score, as the probabilities
-   of pairs come from the counts of step 2. The first word of a text has no words before
-   it that a trie could tell apart, so its slice scores it.
+   of pairs come from the counts of step 2.
+
+Some tokens are scored by their slice, without a trie: the first word of a text, words of
+held-out text after a pair that training text lacks, and words of training text after a
+pair that occurs only there and in no held-out text.
 
 A shard's trie has the contexts v, their following words w, the words u before them,
 and the words w after (u, v). In the last level a word is stored as its rank among the
@@ -39,12 +42,12 @@ from phrasescope.llm import textscan
 from phrasescope.llm.eliasfano import EliasFano, load, quantised, save
 from phrasescope.session import stored
 
-SLICE = 8 << 20
+SLICE = 4 << 20
 START, END = np.uint64(0x5EED), np.uint64(0xE0D)
 HELD_OUT, FOLDS = 2, 7
-TOKENS_PER_SHARD = 1_000_000
+TOKENS_PER_SHARD = 500_000
 #: Training tokens of a frequent word that one of its contexts takes on average.
-TOKENS_PER_CONTEXT = TOKENS_PER_SHARD // 4
+TOKENS_PER_CONTEXT = TOKENS_PER_SHARD // 2
 #: Steps that a power of ten is divided into when the probability of a pair is sent to a trie.
 STEPS = 1000
 DISCOUNT, PRIOR = 0.8, 8.0
@@ -103,9 +106,9 @@ class Slice:
 
     def __init__(self, columns: pa.ListScalar):
         ids, sizes, step, place = (unpack(c.as_py()) for c in columns.values)
-        self.ids, self.words, place, sizes = ids.view(np.int64), np.cumsum(step), place.astype(np.int64), sizes.astype(np.int64)
+        self.ids, self.words, place, sizes = ids.view(np.int64), np.cumsum(step), place.astype(np.int32), sizes.astype(np.int64)
         self.first = np.cumsum(sizes) - sizes
-        self.owner = np.repeat(np.arange(len(sizes)), sizes)
+        self.owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.w, self.v = place[1:], place[:-1].copy()
         self.v[self.first] = place[0]
         self.u = np.append(place[0], self.v[:-1])
@@ -114,11 +117,11 @@ class Slice:
 
     def pairs(self, shards: int) -> tuple[np.ndarray, ...]:
         """Distinct pairs in the order in which they are sent: shard, v and w; and the pair of each token."""
-        found, which = np.unique(self.v * len(self.words) + self.w, return_inverse=True)
+        found, which = np.unique(self.v * np.int64(len(self.words)) + self.w, return_inverse=True)
         v, w = np.divmod(found, len(self.words))
         shard = _shard(_pair(self.words[v], self.words[w] >> np.uint64(32)), shards)
         order = np.argsort(shard, kind="stable")
-        rank = np.empty(len(order), dtype=np.int64)
+        rank = np.empty(len(order), dtype=np.int32)
         rank[order] = np.arange(len(order))
         return shard[order], v[order], w[order], rank[which]
 
@@ -140,7 +143,9 @@ def _deal(number: int, level: int, shard: np.ndarray, hashes: np.ndarray, *colum
 
 
 def _ask(level: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Send each slice's distinct words (level 1) or pairs (level 2) with their training counts."""
+    """Send each slice's distinct words (level 1) or pairs (level 2) with their training counts.
+
+    Pairs also tell whether held-out text has them."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +154,10 @@ def _ask(level: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 train = own.train[own.owner]
                 if level == 2:
                     shard, v, w, which = own.pairs(shards)
-                    rows = _deal(number, 2, shard, own.words[v], own.words[w] >> np.uint64(32), np.bincount(which[train], minlength=len(v)))
+                    other = np.zeros(len(v), dtype=np.uint64)
+                    other[which[~train]] = 1
+                    rows = _deal(number, 2, shard, own.words[v], own.words[w] >> np.uint64(32), other,
+                                 np.bincount(which[train], minlength=len(v)))
                 else:
                     count = np.bincount(own.w[train], minlength=len(own.words))
                     count[own.v[own.first[:1]]] = own.train.sum()  # START stands before every text
@@ -167,14 +175,17 @@ def _received(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _count_pairs(shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Answer each slice with the counts of its pairs; tell the word shards how many kinds of words follow each word."""
+    """Answer each slice with the counts of its pairs, doubled, plus one if held-out text has the pair as well.
+
+    Tell the word shards how many kinds of words follow each word."""
 
     def tally(key: tuple, rows: pa.Table) -> pa.Table:
-        (v, w, count), ends = _received(rows)
+        (v, w, other, count), ends = _received(rows)
         _, sample, which = np.unique(_pair(v, w), return_index=True, return_inverse=True)
         total = np.bincount(which, weights=count).astype(np.uint64)
         before, kinds = np.unique(v[sample[total > 0]], return_counts=True)
-        answers = np.split(total[which], ends[:-1])
+        asked = np.bincount(which, weights=other) > 0
+        answers = np.split((total * np.uint64(2) + asked.astype(np.uint64))[which], ends[:-1])
         return _table([(number, 2, rows["shard"][0].as_py(), [pack(a)], 0, 0)
                        for number, a in zip(rows["slice"].to_pylist(), answers)]
                       + _deal(-1, 1, _shard(before, shards), before, kinds))
@@ -257,21 +268,28 @@ def _by_context(shards: int, buckets: int, space: int) -> Callable[[tuple, pa.Ta
         for level, shard, columns in zip(rows["level"].to_pylist(), rows["shard"].to_pylist(), rows["columns"]):
             answers[level].append((shard, columns))
         own = Slice(answers[0][0][1])
-        (total, kinds), (seen,) = ([np.concatenate(c).astype(float) for c in zip(*(
+        (total, kinds), (seen,) = ([np.concatenate(c) for c in zip(*(
             [unpack(x.as_py()) for x in columns.values] for _, columns in sorted(answers[level], key=lambda a: a[0])))]
             for level in (1, 2))
+        other, seen, total, kinds = (seen & np.uint64(1)) > 0, seen >> np.uint64(1), total.astype(float), kinds.astype(float)
         _, v, w, pair = own.pairs(shards)
         rest = (PRIOR + DISCOUNT * kinds[v]) / (PRIOR + total[v])
         more = np.maximum(seen - DISCOUNT, 0) / (PRIOR + total[v])
         two = more + rest * (total[w] + 1) / space
+        # The pair before each later token.
+        before, train = np.append(pair[:1], pair[:-1]), own.train[own.owner]
+        alone, unseen = train & (seen[before] == 1) & ~other[before], ~train & (seen[before] == 0)
+        logs = np.zeros(len(own.w))
+        logs[unseen] = np.log10(two)[pair[unseen]]
+        logs[alone] = np.log10((1 - DISCOUNT + (PRIOR + DISCOUNT) * two[pair[alone]]) / (PRIOR + 1))
         # Only START is before a first word, so two words before it have the same counts as one.
-        first = np.log10(more + rest * two)[pair[own.first]]
+        logs[own.first] = np.log10(more + rest * two)[pair[own.first]]
         size = len(own.ids)
-        sums = _sums(own.ids, buckets, first, *(np.bincount(own.owner, weights=x, minlength=size) for x in (
-            np.ones(len(own.w)), total[own.w] > 0, np.log10(total + 1)[own.w])))
+        sums = _sums(own.ids, buckets, *(np.bincount(own.owner, weights=x, minlength=size) for x in (
+            logs, np.ones(len(own.w)), total[own.w] > 0, np.log10(total + 1)[own.w])))
         out = [pa.table({"shard": pa.array([-1 - k for k, _ in sums], pa.int32()),
                          "columns": pa.array([c for _, c in sums], pa.list_(pa.binary()))})]
-        later = np.ones(len(own.w), dtype=bool)
+        later = ~(alone | unseen)
         later[own.first] = False
         if later.any():
             code = np.rint(-STEPS * np.log10(two)).astype(np.uint64)[pair[later]]
@@ -280,9 +298,9 @@ def _by_context(shards: int, buckets: int, space: int) -> Callable[[tuple, pa.Ta
             u = textscan.mix(own.words)[u]
             v, w = textscan.mix(own.words[v] + u % spread[v]), own.words[w]
             v, w, u = (x >> np.uint64(32) for x in (v, w, u))
-            one, other = v << np.uint64(32) | w, u << np.uint64(32) | owner
-            order = np.lexsort((other, one))
-            runs = _runs(one[order], other[order])
+            one, two_back = v << np.uint64(32) | w, u << np.uint64(32) | owner
+            order = np.lexsort((two_back, one))
+            runs = _runs(one[order], two_back[order])
             count, order = np.diff(runs, append=len(order)).astype(np.uint64), order[runs]
             out.append(pa.Table.from_batches([_emit(v[order] * np.uint64(shards) >> np.uint64(32), [
                 v[order], w[order], u[order], code[order], count, owner[order]], own.ids)]))

@@ -22,7 +22,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -88,23 +87,28 @@ def byte_codes(seed: int, fold_case: bool = False) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    ones = np.ones(1, dtype=np.uint64)
-    return tuple(np.cumprod(np.concatenate([ones, np.full(length, step)])) for step in (_STEP, _STEP_INVERSE))
+def _multipliers(length: int) -> np.ndarray:
+    """A random multiplier for each place in a span."""
+    return mix(np.arange(1, length + 1, dtype=np.uint64) * _STEP)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans that are in order and don't overlap."""
+    """64-bit hashes of byte spans that are in order and don't overlap.
+
+    The sum of each byte's code times the multiplier of its place. Unlike powers of one base, unrelated multipliers leave
+    no patterned texts that always collide."""
     out = np.zeros(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):
-        a = starts[i]
-        j = int(np.searchsorted(starts, a + SLICE_BYTES))
-        length = int(ends[j - 1] - a)
-        up, down = _powers(SLICE_BYTES if length <= SLICE_BYTES else 1 << length.bit_length())
-        total = np.zeros(length + 1, dtype=np.uint64)
-        np.cumsum(codes[data[a:a + length]] * up[:length], out=total[1:])
-        out[i:j] = (total[ends[i:j] - a] - total[starts[i:j] - a]) * down[starts[i:j] - a]
+        j = int(np.searchsorted(starts, starts[i] + SLICE_BYTES))
+        sizes = ends[i:j] - starts[i:j]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        longest = int(sizes.max())
+        place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+        own = codes[data[place + np.repeat(starts[i:j], sizes)]]
+        own *= _multipliers(4096 if longest <= 4096 else 1 << longest.bit_length())[place]
+        total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(own)])
+        out[i:j] = total[bounds[1:]] - total[bounds[:-1]]
         i = j
     return mix(out)
 

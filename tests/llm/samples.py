@@ -20,3 +20,9 @@ def texts(count: int, seed: int = 1, longest: int = 120) -> list[str | None]:
 def documents(spark, rows: list[str | None], first_id: int = 0):
     return spark.createDataFrame([(first_id + i, t, [None, "en", "fr"][i % 3], "s", None) for i, t in enumerate(rows)],
                                  SCHEMA)
+
+
+def twins(length: int = 1024) -> tuple[str, str]:
+    """The Thue-Morse text over a and b, and its complement: sums over powers of one base can't tell them apart."""
+    bits = [bin(i).count("1") % 2 for i in range(length)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)

@@ -67,3 +67,9 @@ def test_cuckoo_filter_finds_all_and_forgets():
     assert made.contains(keys + np.uint64(1 << 50)).mean() < 0.01
     assert made.delete(keys[:10_000]).all()
     assert made.contains(keys[10_000:]).all() and made.contains(keys[:10_000]).mean() < 0.01
+
+
+def test_patterned_lines_that_differ_both_stay(spark):
+    one, other = samples.twins()
+    docs = samples.documents(spark, [one, other, f"{other}\nend"])
+    assert [r.text for r in lines.dedup_lines(docs).orderBy("doc_id").collect()] == [one, other, "end"]

@@ -66,3 +66,9 @@ def test_no_documents_and_no_links(spark):
     docs = samples.documents(spark, [None, "", "a b c", "d e f"])
     assert [r.component_id for r in neardup.find_groups(docs).orderBy("doc_id").collect()] == [0, 1, 2, 3]
     assert neardup.find_groups(docs.limit(0)).count() == 0
+
+
+def test_patterned_words_that_differ_are_no_copies(spark):
+    one, other = samples.twins()
+    found = neardup.find_groups(samples.documents(spark, [one, other, other])).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [0, 1, 1]
