@@ -43,6 +43,8 @@ from phrasescope.llm.eliasfano import EliasFano, load, quantised, save
 from phrasescope.session import stored
 
 SLICE = 4 << 20
+#: Words are told apart by the upper 48 bits of their hash; zeros below them take no room once packed.
+WORD_BITS = np.uint64((1 << 64) - (1 << 16))
 START, END = np.uint64(0x5EED), np.uint64(0xE0D)
 HELD_OUT, FOLDS = 2, 7
 TOKENS_PER_SHARD = 500_000
@@ -77,7 +79,7 @@ def token_stream(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends, first = textscan.word_spans(data, bounds)
     sizes = np.diff(first) + 1
     tokens = np.full(sizes.sum(), END)
-    tokens[np.arange(len(starts)) + np.repeat(np.arange(len(sizes)), sizes - 1)] = textscan.hash_spans(
+    tokens[np.arange(len(starts)) + np.repeat(np.arange(len(sizes)), sizes - 1)] = WORD_BITS & textscan.hash_spans(
         data, starts, ends, textscan.byte_codes(1, True))
     return tokens, sizes
 
@@ -96,7 +98,11 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, bounds, data in textscan.text_slices(batch.column("text"), SLICE):
             tokens, sizes = token_stream(data, bounds)
             words, place = np.unique(np.append(START, tokens), return_inverse=True)
-            columns = [ids[start:start + len(sizes)].view(np.uint64), sizes, np.diff(words, prepend=np.uint64(0)), place]
+            # Frequent words get small numbers, so the long column of all tokens packs well.
+            order = np.argsort(-np.bincount(place), kind="stable")
+            rank = np.empty(len(order), dtype=np.int64)
+            rank[order] = np.arange(len(order))
+            columns = [ids[start:start + len(sizes)].view(np.uint64), sizes, np.diff(words, prepend=np.uint64(0)), order, rank[place]]
             yield from _table([(number, 0, 0, [pack(c) for c in columns], len(tokens), 0)]).to_batches()
             number += 1
 
@@ -105,8 +111,9 @@ class Slice:
     """Tokens of some texts: places in ``words`` of each token w and the two before it (v, u), and its text."""
 
     def __init__(self, columns: pa.ListScalar):
-        ids, sizes, step, place = (unpack(c.as_py()) for c in columns.values)
-        self.ids, self.words, place, sizes = ids.view(np.int64), np.cumsum(step), place.astype(np.int32), sizes.astype(np.int64)
+        ids, sizes, step, order, rank = (unpack(c.as_py()) for c in columns.values)
+        self.ids, self.words, sizes = ids.view(np.int64), np.cumsum(step), sizes.astype(np.int64)
+        place = order.astype(np.int32)[rank]
         self.first = np.cumsum(sizes) - sizes
         self.owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.w, self.v = place[1:], place[:-1].copy()
