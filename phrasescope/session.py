@@ -10,10 +10,13 @@ warehouse directory, which is shared storage on a cluster as well.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", app_name: str = "phrasescope",
@@ -73,11 +76,27 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query as soon as it ends, instead of when they are collected."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, None)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_KEY)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+
+
 def stored(df, purpose: str):
     """Write ``df`` once to a new folder under the shared folder and read it back.
 
     Cuts the lineage, so a lost executor never repeats the work behind it,
-    and several results can be derived from one computation."""
+    and several results can be derived from one computation. The shuffles
+    behind it are of no more use and leave the disks at once."""
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    with released_shuffles(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
