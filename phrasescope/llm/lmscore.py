@@ -47,9 +47,9 @@ SLICE = 4 << 20
 WORD_BITS = np.uint64((1 << 64) - (1 << 16))
 START, END = np.uint64(0x5EED), np.uint64(0xE0D)
 HELD_OUT, FOLDS = 2, 7
-TOKENS_PER_SHARD = 500_000
+TOKENS_PER_SHARD = 1_000_000
 #: Training tokens of a frequent word that one of its contexts takes on average.
-TOKENS_PER_CONTEXT = TOKENS_PER_SHARD // 2
+TOKENS_PER_CONTEXT = TOKENS_PER_SHARD // 4
 #: Steps that a power of ten is divided into when the probability of a pair is sent to a trie.
 STEPS = 1000
 DISCOUNT, PRIOR = 0.8, 8.0
@@ -248,20 +248,23 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
 
 
 def _sums(ids: np.ndarray, shards: int, *columns: np.ndarray) -> list[tuple[int, list[bytes]]]:
-    """Sums for each doc_id, packed into one row for each shard of doc_ids."""
-    order = np.argsort(ids % shards, kind="stable")
-    bucket, begin = np.unique(ids[order] % shards, return_index=True)
-    table = [c[order].view(np.uint64) for c in (ids, *(np.asarray(c, dtype=float) for c in columns))]
-    return [(int(k), [pack(c[a:b]) for c in table]) for k, a, b in zip(bucket, begin, [*begin[1:], len(ids)])]
+    """Sums for each doc_id, packed into one row for each shard of doc_ids. Columns are floats of either size."""
+    order = np.lexsort((ids, ids % shards))
+    ids = ids[order]
+    bucket, begin = np.unique(ids % shards, return_index=True)
+    table = [c[order].view(f"u{c.itemsize}") for c in columns]
+    return [(int(k), [pack(np.diff(ids[a:b], prepend=0).view(np.uint64)), *(pack(c[a:b]) for c in table)])
+            for k, a, b in zip(bucket, begin, [*begin[1:], len(ids)])]
 
 
 def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
-    """Add the packed sums of a shard of doc_ids; tries return only the first, the score."""
+    """Add the packed sums of a shard of doc_ids; tries return only the first, the score, in half the length."""
     parts = [[unpack(x.as_py()) for x in row.values] for row in rows["columns"]]
-    docs, which = np.unique(np.concatenate([p[0] for p in parts]).view(np.int64), return_inverse=True)
+    parts = [[p[0], p[1].astype(np.uint32).view(np.float32)] if len(p) == 2 else [p[0], *(c.view(float) for c in p[1:])] for p in parts]
+    docs, which = np.unique(np.concatenate([np.cumsum(p[0].view(np.int64)) for p in parts]), return_inverse=True)
     ends, sums = np.cumsum([len(p[0]) for p in parts]), {}
     for i, name in enumerate(("score", "n_tokens", "n_known", "logs"), 1):
-        own = [(which[end - len(p[0]):end], p[i].view(float)) for p, end in zip(parts, ends) if len(p) > i]
+        own = [(which[end - len(p[0]):end], p[i]) for p, end in zip(parts, ends) if len(p) > i]
         sums[name] = np.bincount(np.concatenate([w for w, _ in own]), weights=np.concatenate([c for _, c in own]),
                                  minlength=len(docs))
     return pa.table({"doc_id": docs, **sums})
@@ -292,7 +295,7 @@ def _by_context(shards: int, buckets: int, space: int) -> Callable[[tuple, pa.Ta
         # Only START is before a first word, so two words before it have the same counts as one.
         logs[own.first] = np.log10(more + rest * two)[pair[own.first]]
         size = len(own.ids)
-        sums = _sums(own.ids, buckets, *(np.bincount(own.owner, weights=x, minlength=size) for x in (
+        sums = _sums(own.ids, buckets, *(np.bincount(own.owner, weights=x, minlength=size).astype(float) for x in (
             logs, np.ones(len(own.w)), total[own.w] > 0, np.log10(total + 1)[own.w])))
         out = [pa.table({"shard": pa.array([-1 - k for k, _ in sums], pa.int32()),
                          "columns": pa.array([c for _, c in sums], pa.list_(pa.binary()))})]
@@ -304,7 +307,7 @@ def _by_context(shards: int, buckets: int, space: int) -> Callable[[tuple, pa.Ta
             spread = (total // TOKENS_PER_CONTEXT + 1).astype(np.uint64)
             u = textscan.mix(own.words)[u]
             v, w = textscan.mix(own.words[v] + u % spread[v]), own.words[w]
-            v, w, u = (x >> np.uint64(32) for x in (v, w, u))
+            v, w, u = v >> np.uint64(32), w >> np.uint64(36) << np.uint64(4), u >> np.uint64(36) << np.uint64(4)
             one, two_back = v << np.uint64(32) | w, u << np.uint64(32) | owner
             order = np.lexsort((two_back, one))
             runs = _runs(one[order], two_back[order])
@@ -388,7 +391,7 @@ def _score_shard(buckets: int) -> Callable[[tuple, pa.Table], pa.Table]:
             trie = NgramTrie(load(folder))
             logs[train] = trie.value("three", at)  # training text is in the trie; only other text has to be looked up
             logs[~train] = trie.score(v[~train], w[~train], u[~train], lower[~train])
-        sums = _sums(ids, buckets, np.bincount(place, weights=count * logs, minlength=len(ids)))
+        sums = _sums(ids, buckets, np.bincount(place, weights=count * logs, minlength=len(ids)).astype(np.float32))
         return pa.table({"shard": pa.array([k for k, _ in sums], pa.int32()), "columns": [c for _, c in sums]})
 
     return score
