@@ -50,6 +50,8 @@ HELD_OUT, FOLDS = 2, 7
 TOKENS_PER_SHARD = 1_000_000
 #: Training tokens of a frequent word that one of its contexts takes on average.
 TOKENS_PER_CONTEXT = TOKENS_PER_SHARD // 4
+#: The tries are built in so many passes, each for a part of the shards, so that only a part of all tokens is on disk twice.
+PASSES = 2
 #: Steps that a power of ten is divided into when the probability of a pair is sent to a trie.
 STEPS = 1000
 DISCOUNT, PRIOR = 0.8, 8.0
@@ -270,8 +272,8 @@ def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"doc_id": docs, **sums})
 
 
-def _by_context(shards: int, buckets: int, space: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Send a slice's tokens to the tries, and its documents' other sums to shards below 0."""
+def _by_context(shards: int, buckets: int, space: int, turn: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Send a slice's tokens to the tries of this pass, and in the first pass its documents' other sums to shards below 0."""
 
     def send(key: tuple, rows: pa.Table) -> pa.Table:
         answers: dict[int, list] = {0: [], 1: [], 2: []}
@@ -298,15 +300,16 @@ def _by_context(shards: int, buckets: int, space: int) -> Callable[[tuple, pa.Ta
         sums = _sums(own.ids, buckets, *(np.bincount(own.owner, weights=x, minlength=size).astype(float) for x in (
             logs, np.ones(len(own.w)), total[own.w] > 0, np.log10(total + 1)[own.w])))
         out = [pa.table({"shard": pa.array([-1 - k for k, _ in sums], pa.int32()),
-                         "columns": pa.array([c for _, c in sums], pa.list_(pa.binary()))})]
+                         "columns": pa.array([c for _, c in sums], pa.list_(pa.binary()))})][turn:]
         later = ~(alone | unseen)
         later[own.first] = False
+        spread = (total // TOKENS_PER_CONTEXT + 1).astype(np.uint64)
+        context = textscan.mix(own.words[own.v] + textscan.mix(own.words)[own.u] % spread[own.v])
+        shard = (context >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        later &= shard % np.uint64(PASSES) == turn
         if later.any():
             code = np.rint(-STEPS * np.log10(two)).astype(np.uint64)[pair[later]]
-            v, w, u, owner = own.v[later], own.w[later], own.u[later], own.owner[later].astype(np.uint64)
-            spread = (total // TOKENS_PER_CONTEXT + 1).astype(np.uint64)
-            u = textscan.mix(own.words)[u]
-            v, w = textscan.mix(own.words[v] + u % spread[v]), own.words[w]
+            v, w, u, owner = context[later], own.words[own.w[later]], textscan.mix(own.words)[own.u[later]], own.owner[later].astype(np.uint64)
             v, w, u = v >> np.uint64(32), w >> np.uint64(36) << np.uint64(4), u >> np.uint64(36) << np.uint64(4)
             one, two_back = v << np.uint64(32) | w, u << np.uint64(32) | owner
             order = np.lexsort((two_back, one))
@@ -314,7 +317,7 @@ def _by_context(shards: int, buckets: int, space: int) -> Callable[[tuple, pa.Ta
             count, order = np.diff(runs, append=len(order)).astype(np.uint64), order[runs]
             out.append(pa.Table.from_batches([_emit(v[order] * np.uint64(shards) >> np.uint64(32), [
                 v[order], w[order], u[order], code[order], count, owner[order]], own.ids)]))
-        return pa.concat_tables(out)
+        return pa.concat_tables(out) if out else pa.table({"shard": pa.array([], pa.int32()), "columns": pa.array([], pa.list_(pa.binary()))})
 
     return send
 
@@ -413,9 +416,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     tokens, distinct = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("distinct")).first())
     space = tokens + distinct + 1
     answered = slices.unionByName(pairs.where("slice >= 0")).unionByName(words.where("slice >= 0"))
-    sums = answered.groupBy("slice").applyInArrow(_by_context(shards, buckets, space), PACKED).groupBy(
-        "shard").applyInArrow(_score_shard(buckets), PACKED).groupBy("shard").applyInArrow(
-        _add_up, "doc_id long, score double, n_tokens double, n_known double, logs double")
+    sums = None
+    for turn in range(PASSES):
+        scored = stored(answered.groupBy("slice").applyInArrow(_by_context(shards, buckets, space, turn), PACKED)
+                        .groupBy("shard").applyInArrow(_score_shard(buckets), PACKED), "document-sums")
+        sums = scored if sums is None else sums.unionByName(scored)
+    sums = sums.groupBy("shard").applyInArrow(_add_up, "doc_id long, score double, n_tokens double, n_known double, logs double")
     return sums.select(
         "doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT).alias("held_out"),
         F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(tokens).cast("long").alias("train_tokens"),
