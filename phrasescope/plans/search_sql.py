@@ -134,7 +134,16 @@ SELECT row_number() OVER (ORDER BY searches DESC, isbn13) AS position, isbn13, t
 FROM isbn13_ratings JOIN demand USING (isbn13)
 WHERE isbn13 NOT IN (SELECT isbn13 FROM found WHERE isbn13 IS NOT NULL)"""
 
+CLOSED_RATING_HOURS = "WITH " + WRITES_CTE + """,
+counted AS (
+  SELECT DISTINCT index_name, doc_id, source, date_trunc('hour', minute) AS hour, query, category, rating
+  FROM parsed WHERE valid AND query IS NOT NULL AND minute IS NOT NULL AND indexed_at <= minute + INTERVAL 24 HOUR
+)
+SELECT hour, query, category, count(*) AS documents, avg(rating) AS rating
+FROM counted WHERE hour + INTERVAL 25 HOUR <= (SELECT max(indexed_at) FROM search_log) GROUP BY ALL"""
+
 SEARCH_QUERIES = {
+    "closed_rating_hours_stream": CLOSED_RATING_HOURS,
     "review_lookup_queue": REVIEW_LOOKUP_QUEUE,
     "restore_lost_search_events": RESTORE_LOST_SEARCH_EVENTS,
     "query_rating_history_stream": QUERY_RATING_HISTORY_STREAM,

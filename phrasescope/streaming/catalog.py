@@ -88,10 +88,10 @@ def page_decisions(pages: DataFrame) -> DataFrame:
 def read_pages_stream(spark: SparkSession, folder: str, table: str = "catalog_pages",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     schema = "run_id bigint, phrase string, start_index int, fetched_at timestamp, body string"
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _explode_pages(accepted: DataFrame) -> DataFrame:

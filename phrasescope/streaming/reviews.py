@@ -18,10 +18,10 @@ def read_lookups_stream(spark: SparkSession, folder: str, table: str = "review_l
                         max_files_per_trigger: int | None = None) -> DataFrame:
     schema = ("book_id bigint, fetched_at timestamp, record struct<title: string, isbn: string, "
               "isbn13: string, average_rating: string, language_code: string>")
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def start_review_export(lookups: DataFrame, path: str, checkpoint: str,
