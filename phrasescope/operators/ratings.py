@@ -48,23 +48,27 @@ def review_summary(reviews: DataFrame) -> DataFrame:
                  F.sum(F.when(usable, F.col("rating"))).alias("sum_usable")))
 
 
-def _blended_sums(books: DataFrame, reviews: DataFrame) -> DataFrame:
+def _blended_sums(books: DataFrame, summary: DataFrame, on: list[str]) -> DataFrame:
     """Per book row: the sum and number of its blended values."""
-    summary = review_summary(reviews)
     rating = F.col("rating")
     k = F.coalesce(F.col("k"), F.lit(0))
     k_usable = F.coalesce(F.col("k_usable"), F.lit(0))
     sum_usable = F.coalesce(F.col("sum_usable"), F.lit(0.0))
     blended_sum = F.when(k == 0, rating).otherwise(
         (k_usable * rating + sum_usable) / 2 + (k - k_usable) * rating)
-    return (books.join(summary, "isbn13", "left")
+    return (books.join(summary, on, "left")
             .withColumn("blend_sum", blended_sum)
             .withColumn("blend_n", F.when(rating.isNotNull(), F.greatest(k, F.lit(1)))))
 
 
 def blend(books: DataFrame, reviews: DataFrame, keys: list[str] = BLEND_KEYS) -> DataFrame:
     """Mean blended rating per group of ``keys``."""
-    sums = _blended_sums(books, reviews)
+    return blend_with_summary(books, review_summary(reviews), ["isbn13"], keys)
+
+
+def blend_with_summary(books: DataFrame, summary: DataFrame, on: list[str], keys: list[str]) -> DataFrame:
+    """Mean blended rating per group of ``keys``; ``summary`` has the columns of review_summary and joins by ``on``."""
+    sums = _blended_sums(books, summary, on)
     return (sums.groupBy(*keys)
             .agg((F.sum("blend_sum") / F.sum("blend_n")).alias("rating")))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasescope.operators import catalog, related, reports
+from phrasescope.operators import catalog, history, related, reports
 from phrasescope.plans import inputs
 from phrasescope.session import fresh_dir, stored
 from phrasescope.sinks.tables import replace_table
@@ -90,6 +90,11 @@ def catalog_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.run_summary(tables.catalog_pages(spark, folder))
 
 
+def catalog_result_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Books that appeared, vanished, or got another rating or category from one search for a phrase to the next."""
+    return history.result_changes(tables.catalog_pages(spark, folder))
+
+
 def related_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The ten phrases whose catalog results overlap most with each phrase's own."""
     return related.related_phrases(inputs.volumes(spark, folder))

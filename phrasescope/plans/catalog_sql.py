@@ -191,7 +191,39 @@ SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY similarity D
        related, shared, similarity
 FROM scored QUALIFY rank <= 10"""
 
+# When each run began, and with which phrase.
+STARTS_CTE = """
+starts AS (
+  SELECT run_id, fetched_at AS ts, phrase FROM catalog_pages WHERE fetched_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY fetched_at, phrase) = 1
+)"""
+
+CATALOG_RESULT_CHANGES = "WITH " + VOLUMES_CTE + "," + STARTS_CTE + """,
+ends AS (
+  SELECT run_id FROM firsts WHERE status <> 'results'
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY start_index) = 1 AND status = 'end'
+),
+linked AS (
+  SELECT run_id, phrase, lag(run_id) OVER (PARTITION BY phrase ORDER BY ts, run_id) AS previous_run_id
+  FROM starts JOIN ends USING (run_id)
+),
+books AS (
+  SELECT run_id, volume_id, rating, category FROM volumes WHERE volume_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, volume_id ORDER BY pos) = 1
+),
+found AS (SELECT l.*, b.volume_id, b.rating, b.category FROM linked l JOIN books b ON b.run_id = l.run_id
+          WHERE previous_run_id IS NOT NULL),
+earlier AS (SELECT l.*, b.volume_id, b.rating, b.category FROM linked l JOIN books b ON b.run_id = l.previous_run_id)
+SELECT coalesce(n.run_id, o.run_id) AS run_id, coalesce(n.previous_run_id, o.previous_run_id) AS previous_run_id,
+       coalesce(n.phrase, o.phrase) AS phrase, coalesce(n.volume_id, o.volume_id) AS volume_id,
+       CASE WHEN o.volume_id IS NULL THEN 'added' WHEN n.volume_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.rating AS old_rating, n.rating AS rating, o.category AS old_category, n.category AS category
+FROM found n FULL JOIN earlier o ON n.run_id = o.run_id AND n.volume_id = o.volume_id
+WHERE n.volume_id IS NULL OR o.volume_id IS NULL OR n.rating IS DISTINCT FROM o.rating
+   OR n.category IS DISTINCT FROM o.category"""
+
 CATALOG_QUERIES = {
+    "catalog_result_changes": CATALOG_RESULT_CHANGES,
     "related_phrases": RELATED_PHRASES,
     "catalog_pages_stream_ingest": CATALOG_PAGES_STREAM_INGEST,
     "catalog_run_summary": CATALOG_RUN_SUMMARY,

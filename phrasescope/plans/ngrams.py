@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasescope.operators import catalog, links, ngrams, ratings, search
+from phrasescope.operators import catalog, forecasts, links, ngrams, ratings, search
 from phrasescope.plans import inputs
 from phrasescope.plans.ratings import blend_ratings
 from phrasescope.session import fresh_dir, stored
@@ -154,6 +154,11 @@ def smoothed_frequency_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return ngrams.smoothed_forecast(inputs.loaded_ngrams(spark, folder))
 
 
+def best_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phrase's next five years by the model that would have predicted its latest five years best."""
+    return forecasts.best_model_forecast(stored(inputs.loaded_ngrams(spark, folder), "ngrams"))
+
+
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line forecast fitted up to 2003 and scored on 2004-2008."""
     return ngrams.forecast_backtest(inputs.loaded_ngrams(spark, folder))
@@ -183,8 +188,8 @@ def phrase_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("searches", F.lit(0)).cast("bigint").alias("searches")))
 
 
-def phrase_report(spark: SparkSession, folder: str, name: str = "phrasescope_phrase_report") -> DataFrame:
-    """Store what the result page of each searched phrase shows, as one long table; replaces the earlier one.
+def phrase_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """What the result page of each searched phrase shows, as one long table.
 
     Sections: ``trend`` (yearly counts), ``forecast``, and ``category`` (volumes and mean rating). Categories come from
     the phrase's latest run alone. It is picked before any page is decoded, and a latest run without categories leaves
@@ -200,10 +205,14 @@ def phrase_report(spark: SparkSession, folder: str, name: str = "phrasescope_phr
         return rows.select("phrase", F.lit(title).alias("section"), F.col(item).cast("string").alias("item"),
                            volumes.cast("bigint").alias("volumes"), F.col(value).cast("double").alias("value"))
 
-    report = section(trend, "trend", "year", F.col("volume_count"), "match_count").unionByName(
+    return section(trend, "trend", "year", F.col("volume_count"), "match_count").unionByName(
         section(ngrams.forecast_frequency(trend), "forecast", "year", F.lit(None), "forecast")).unionByName(
         section(profile, "category", "category", F.col("volumes"), "rating"))
-    return replace_table(report, name)
+
+
+def phrase_report(spark: SparkSession, folder: str, name: str = "phrasescope_phrase_report") -> DataFrame:
+    """Store the result of phrase_report_rows as a table; replaces the earlier one."""
+    return replace_table(phrase_report_rows(spark, folder), name)
 
 
 def extract_index_links(spark: SparkSession, folder: str) -> DataFrame:

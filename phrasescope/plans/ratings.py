@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasescope.functions.events import DAY_FORMAT, MINUTE_FORMAT, event_document, event_id, utc_text
-from phrasescope.operators import books, catalog, identity, ratings
+from phrasescope.operators import books, catalog, history, identity, ratings
 from phrasescope.operators.reviews import current_reviews
 from phrasescope.operators.reviews import english_reviews as english_review_rows
 from phrasescope.plans import inputs
@@ -138,8 +138,22 @@ def phrase_rating_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.phrase_rating_by_decade(blend_ratings_dated(spark, folder))
 
 
+def isbn13_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each book once, by its ISBN-13, with the mean of catalog and review rating."""
+    return books.book_ratings(books.listings(tables.catalog_pages(spark, folder)),
+                              current_reviews(tables.review_lookups(spark, folder)))
+
+
 def isbn13_ratings_table(spark: SparkSession, folder: str, name: str = "phrasescope_isbn13_ratings") -> DataFrame:
-    """Store each book once, by its ISBN-13, with the mean of catalog and review rating; replaces the earlier table."""
-    rated = books.book_ratings(books.listings(tables.catalog_pages(spark, folder)),
-                               current_reviews(tables.review_lookups(spark, folder)))
-    return replace_table(rated, name)
+    """Store the result of isbn13_ratings as a table; replaces the earlier one."""
+    return replace_table(isbn13_ratings(spark, folder), name)
+
+
+def category_ratings_at_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Each past search's category ratings from the reviews known at that moment, so that later crawls don't change them."""
+    runs = history.run_starts(tables.catalog_pages(spark, folder))
+    rated = stored(inputs.rated_books(spark, folder).drop("phrase").join(runs, "run_id"), "rated-books")
+    known = history.reviews_known_at(tables.review_lookups(spark, folder), rated.select("isbn13", "ts"))
+    blended = ratings.blend_with_summary(rated, known, ["isbn13", "ts"], ratings.BLEND_KEYS)
+    return ratings.category_mean_rating(blended).join(runs.select("run_id", "ts"), "run_id").select(
+        "run_id", "phrase", "ts", "category", "n_books", "rating")

@@ -4,7 +4,7 @@ The blend here joins every review row and averages the blended values
 directly, the definition that the Spark plan computes in closed form.
 """
 
-from phrasescope.plans.catalog_sql import VOLUMES_CTE
+from phrasescope.plans.catalog_sql import STARTS_CTE, VOLUMES_CTE
 
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -243,7 +243,27 @@ isbn13_ratings AS (
 
 ISBN13_RATINGS_TABLE = "WITH " + ISBN13_CTE + " SELECT * FROM isbn13_ratings"
 
+CATEGORY_RATINGS_AT_SEARCH = "WITH " + BOOKS_CTE + "," + STARTS_CTE + f""",
+crawl AS (SELECT DISTINCT book_id, fetched_at, record FROM review_lookups WHERE record IS NOT NULL),
+periods AS (
+  SELECT record.isbn13 AS isbn13, record.language_code AS language_code, fetched_at AS since,
+         lead(fetched_at) OVER (PARTITION BY book_id ORDER BY fetched_at) AS until,
+         CASE WHEN regexp_matches(trim(record.average_rating), '{DECIMAL_RE}')
+              THEN CAST(trim(record.average_rating) AS DOUBLE) END AS review_rating
+  FROM crawl
+),
+blended_then AS (
+  SELECT b.run_id, s.phrase, s.ts, b.title, b.isbn13, b.category,
+         avg(CASE WHEN p.review_rating > 0 THEN (b.rating + p.review_rating) / 2 ELSE b.rating END) AS rating
+  FROM rated b JOIN starts s USING (run_id)
+  LEFT JOIN periods p ON p.isbn13 = b.isbn13 AND p.language_code = 'eng' AND p.since <= s.ts
+                     AND (p.until IS NULL OR p.until > s.ts)
+  GROUP BY ALL
+)
+SELECT run_id, phrase, ts, category, count(*) AS n_books, avg(rating) AS rating FROM blended_then GROUP BY ALL"""
+
 RATINGS_QUERIES = {
+    "category_ratings_at_search": CATEGORY_RATINGS_AT_SEARCH,
     "isbn13_ratings_table": ISBN13_RATINGS_TABLE,
     "shared_review_isbns": SHARED_REVIEW_ISBNS,
     "category_mix_by_decade": CATEGORY_MIX_BY_DECADE,
