@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from phrasescope.plans import catalog, ngrams, ratings, reports, reviews, search
+from phrasescope.plans import catalog, ngrams, ratings, releases, reports, reviews, search
 from phrasescope.streaming import jobs as streaming_jobs
 
-JOB_MODULES = [catalog, ratings, reports, reviews, ngrams, search, streaming_jobs]
+JOB_MODULES = [catalog, ratings, reports, reviews, ngrams, search, releases, streaming_jobs]
 
 
 def job_functions() -> dict:

@@ -27,13 +27,17 @@ def read_store(spark: SparkSession, path: str, ddl: str = EVENT_STORE_DDL) -> Da
         return None
 
 
-def append_new_events(spark: SparkSession, events: DataFrame, path: str) -> None:
-    """Append the events whose event_id is not yet stored, partitioned by day."""
-    stored = read_store(spark, path)
+def unseen_events(events: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """One row for each event_id that is not among the ``stored`` events of its day."""
     fresh = events.dropDuplicates(["event_id"])
     if stored is not None:
         days = fresh.select("day").distinct()
         known = stored.join(days, "day", "left_semi").select("day", "event_id")
         fresh = fresh.join(known, ["day", "event_id"], "left_anti")
-    (fresh.select(*events.columns).hint("rebalance", "day")
+    return fresh.select(*events.columns)
+
+
+def append_new_events(spark: SparkSession, events: DataFrame, path: str) -> None:
+    """Append the events whose event_id is not yet stored, partitioned by day."""
+    (unseen_events(events, read_store(spark, path)).hint("rebalance", "day")
      .write.mode("append").partitionBy("day").parquet(path))
