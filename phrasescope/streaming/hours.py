@@ -1,12 +1,13 @@
 """Hourly category ratings that are published once, when their hour is over.
 
 The log's writes come in the order in which they were applied. A write counts for the hour of its minute unless it was
-applied more than ``LATE`` after that minute, so an hour is complete as soon as any write is applied ``LATE`` after its
-end. Spark's watermark expresses just that: every row of the log also passes as a tick, whose event time lies ``LATE``
-before the row was applied. Ticks alone move the watermark, whatever minutes the documents name. Windows close behind
-it, appear in the output once, and their state is dropped, as is the state that recognises texts sent again.
+applied more than ``LATE_HOURS`` after that minute, so an hour is complete as soon as any write, readable or not, is
+applied that long after its end. Each micro-batch publishes the hours that became complete with it and keeps the writes of
+hours that are still open for the next one. Texts sent again are recognised while their hour is open. What waits is a
+table, not state in memory, so one delivery may hold years of the log.
 
-Files are written by Spark's file sink. Its log of finished batches makes a restart publish nothing twice.
+Every step overwrites its own output of the same batch, and a batch whose end is recorded in ``applied`` is left alone.
+A restart therefore publishes nothing twice.
 """
 
 from __future__ import annotations
@@ -17,47 +18,61 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phrasescope.functions.events import utc_hour
 from phrasescope.operators.search import decoded_writes
+from phrasescope.session import stored
+from phrasescope.sinks.batches import overwrite_batch, read_batches
 
-LATE = "INTERVAL 24 HOURS"
+LATE_HOURS = 24
+HOUR_US = 3_600_000_000
 HOURS_DDL = "hour timestamp, query string, category string, documents long, rating double"
-LATE_DDL = "seq_no long, index_name string, doc_id string, indexed_at timestamp, source string, minute timestamp"
-
-
-def _is_late() -> F.Column:
-    return F.col("indexed_at") > F.col("minute") + F.expr(LATE)
-
-
-def closed_hours(log: DataFrame) -> DataFrame:
-    """Closed hours of a log stream: hour, query, category, documents, rating.
-
-    Texts sent again under the same key count once. Writes without a query or a readable minute and late ones are left
-    out; a missing category is a group of its own."""
-    ticks = log.select((F.col("indexed_at") - F.expr(LATE)).alias("at")).withWatermark("at", "0 seconds")
-    ticks = ticks.select("at", F.lit(None).cast("string").alias("text_id"), F.lit(None).cast("string").alias("query"),
-                         F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("rating"))
-    counted = decoded_writes(log).where(F.col("query").isNotNull() & F.col("minute").isNotNull() & ~_is_late())
-    # The last moment of the hour: a write that is only just in time must not count as older than its own tick.
-    writes = counted.select((utc_hour(F.col("minute")) + F.expr("INTERVAL '59:59.999' MINUTE TO SECOND")).alias("at"),
-                            F.sha2(F.to_json(F.struct("index_name", "doc_id", "source")), 256).alias("text_id"),
-                            "query", "category", "rating")
-    hours = (ticks.unionByName(writes).dropDuplicates(["at", "text_id"])
-             .groupBy(F.window("at", "1 hour").alias("window"), "query", "category")
-             .agg(F.count("text_id").alias("documents"), F.avg("rating").alias("rating")))
-    return hours.where(F.col("documents") > 0).select(F.col("window.start").alias("hour"), "query", "category", "documents", "rating")
-
-
-def late_writes(log: DataFrame) -> DataFrame:
-    """Valid writes that come too late for their hour."""
-    return decoded_writes(log).where(_is_late()).select("seq_no", "index_name", "doc_id", "indexed_at", "source", "minute")
-
-
-def publish_closed_hours(log: DataFrame, root: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Write closed hours to ``root``/hours and late writes to ``root``/late, with a checkpoint beside each."""
-    return [rows.writeStream.outputMode("append").format("parquet").option("path", f"{root}/{name}")
-            .option("checkpointLocation", f"{root}/{name}-checkpoint").trigger(**(trigger or {"availableNow": True})).start()
-            for name, rows in (("hours", closed_hours(log)), ("late", late_writes(log)))]
+WAITING_DDL = "hour timestamp, text_id binary, query string, category string, rating double"
+APPLIED_DDL = "number long, applied_us long"
+
+
+def timed_writes(log: DataFrame) -> DataFrame:
+    """Every write with ``applied_us``; those that count also with their hour, fields and an id of their text, late ones
+    with ``late``, the write as it came.
+
+    Writes without a query or a readable minute don't count; a missing category is a group of its own."""
+    late = F.col("indexed_at") > F.col("minute") + F.expr(f"INTERVAL {LATE_HOURS} HOURS")
+    counts = F.col("query").isNotNull() & F.col("minute").isNotNull() & ~late
+    text_id = F.unhex(F.sha2(F.to_json(F.struct("index_name", "doc_id", "source")), 256))
+    return decoded_writes(log).select(
+        F.unix_micros("indexed_at").alias("applied_us"), F.when(counts, utc_hour(F.col("minute"))).alias("hour"),
+        F.when(counts, text_id).alias("text_id"), "query", "category", "rating",
+        F.when(late, F.struct("seq_no", "index_name", "doc_id", "indexed_at", "source", "minute")).alias("late"))
+
+
+def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Publish the hours that end with a micro-batch of timed writes."""
+    spark = batch.sparkSession
+    known = read_batches(spark, f"{root}/applied", APPLIED_DDL).agg(
+        F.max(F.when(F.col("number") < batch_id, F.col("applied_us"))).alias("before"),
+        F.max(F.col("number") == batch_id).alias("done")).first()
+    if known["done"]:
+        return
+    writes = stored(batch, "timed-writes")
+    now = max(filter(None, (known["before"], writes.agg(F.max("applied_us")).first()[0])), default=0)
+
+    def closed(applied_us: int) -> F.Column:
+        return F.unix_micros("hour") + (LATE_HOURS + 1) * HOUR_US <= applied_us
+
+    fresh = writes.where(F.col("text_id").isNotNull() & ~closed(known["before"] or 0)).drop("applied_us", "late")
+    waiting = read_batches(spark, f"{root}/waiting", WAITING_DDL, batch_id - 1).unionByName(fresh)
+    hours = (waiting.where(closed(now)).dropDuplicates(["text_id"]).groupBy("hour", "query", "category")
+             .agg(F.count(F.lit(1)).alias("documents"), F.avg("rating").alias("rating")))
+    overwrite_batch(writes.where(F.col("late").isNotNull()).select("late.*"), f"{root}/late", batch_id)
+    overwrite_batch(waiting.where(~closed(now)).dropDuplicates(["text_id"]), f"{root}/waiting", batch_id)
+    overwrite_batch(hours, f"{root}/hours", batch_id)
+    overwrite_batch(spark.range(1).select(F.lit(batch_id).cast("long").alias("number"), F.lit(now).cast("long").alias("applied_us")),
+                    f"{root}/applied", batch_id)
+
+
+def publish_closed_hours(log: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write closed hours to ``root``/hours and late writes to ``root``/late."""
+    return (timed_writes(log).writeStream.foreachBatch(lambda batch, batch_id: publish_batch(batch, batch_id, root))
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(**(trigger or {"availableNow": True})).start())
 
 
 def published_hours(spark: SparkSession, root: str) -> DataFrame:
     """All hours published so far."""
-    return spark.read.schema(HOURS_DDL).parquet(f"{root}/hours")
+    return read_batches(spark, f"{root}/hours", HOURS_DDL)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from phrasescope.streaming import hours
 from phrasescope.streaming.jobs import closed_rating_hours_stream
 
 T0 = dt.datetime(2016, 5, 1, 12)
@@ -38,3 +39,13 @@ def test_hours_close_once_across_restarts(spark, tmp_path):
     assert seen == [[], [], [first], [first, (T0 + dt.timedelta(hours=24), "b", "Maps", 1, 2.0)]]
     late = spark.read.parquet(f"{tmp_path}/out/late")
     assert sorted(r.seq_no for r in late.collect()) == [16, 22]
+
+
+def test_only_open_hours_wait_and_a_repeated_batch_changes_nothing(spark, tmp_path):
+    rows = [write(2, 0.1, "a", 4.0, "01 12:05"), write(4, 30, "a", 2.0, "02 17:30")]
+    batch = hours.timed_writes(spark.createDataFrame(rows, LOG))
+    for _ in range(2):
+        hours.publish_batch(batch, 0, str(tmp_path))
+        assert [(r.hour, r.documents) for r in hours.published_hours(spark, str(tmp_path)).collect()] == [(T0, 1)]
+        waiting = spark.read.parquet(f"{tmp_path}/waiting").collect()
+        assert [r.hour for r in waiting] == [T0 + dt.timedelta(hours=29)]
