@@ -103,6 +103,19 @@ def log_writes(spark, rows):
         "seq_no long, index_name string, doc_id string, indexed_at timestamp, source string"))
 
 
+def cached_while_merging(spark, view, **options) -> list[int]:
+    """How many tables Spark holds in memory when the view writes its deltas."""
+    root, seen = tempfile.mkdtemp(prefix="roots-", dir="/tmp"), []
+    deltas, before = view(f"{root}/view"), spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def write(changes, side, batch_id):
+        deltas(changes, side, batch_id)
+        seen.append(spark.sparkContext._jsc.getPersistentRDDs().size() - before)
+
+    search_stream.merge_batch(log_writes(spark, [(1, "i", "a", "sea", 1)]), 0, root, write, **options)
+    return seen
+
+
 def test_document_leaves_a_day_that_it_alone_held(spark):
     root = tempfile.mkdtemp(prefix="roots-", dir="/tmp")
     deltas = search_stream.store_deltas(f"{root}/events")
@@ -163,3 +176,7 @@ def test_blend_is_unchanged_by_streaming_split(spark, odd):
     rated = catalog.rated_books(catalog.explode_volumes(pages))
     blended = ratings.blend_ratings(rated, reviews.english_reviews(tables.review_lookups(spark, odd)))
     assert blended.count() == blended.select("run_id", "title", "isbn13", "category").distinct().count()
+
+
+def test_rating_history_merges_a_batch_without_caching_it(spark):
+    assert cached_while_merging(spark, search_stream.history_deltas, keep=True) == [0]
