@@ -2,14 +2,17 @@
 
 The patterns find keyed assignments, access keys and long hexadecimal strings.
 Other long strings with a digit are candidates. A character convolutional network
-in numpy reads each candidate with the text around it. It learns from findings
-of this corpus, labelled by whether a pattern covers them; half of the examples
+in numpy reads each candidate with the text around it. It learns from all different
+findings of this corpus, labelled by whether a pattern covers them; half of the examples
 have their surroundings blanked, so that it also learns what a secret itself
 looks like. Its output is calibrated on examples it hasn't seen, and the threshold
 is the highest that still finds ``min_recall`` of the labelled secrets in a third part.
 There the secrets stand without their surroundings: a keyword gives away what a pattern
 covers, and the candidates left to the network have none. Each candidate is read with
 and without its surroundings, and the higher output counts.
+
+The findings stay distributed. In each round every group of them trains the network further on
+its own, and the mean of the resulting weights starts the next round.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +35,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "model")
 #: Characters that the network sees: of the surroundings on each side, and of the candidate's two halves.
 AROUND, HALF = 24, 32
-#: Most labelled findings of each class that the network learns from, chosen by hash over all documents.
-LABELLED = 2000
+#: Findings that one task trains on at a time, and how often the weights are averaged. Each round passes EPOCHS times.
+GROUP, ROUNDS, EPOCHS = 20_000, 4, 3
+#: Calibration counts outputs that agree to this many decimals together.
+DECIMALS = 2
 SCANNED = ("doc_id long, spans array<struct<kind:int,start:long,end:long>>, "
            "found array<struct<start:long,end:long,view:string,secret:boolean>>")
 
@@ -104,7 +110,8 @@ class CharNetwork:
         logit = np.maximum(self.scale * self.logits(views), self.scale * self.logits(bare(views)))
         return 1 / (1 + np.exp(-np.clip(logit + self.shift, -50, 50)))
 
-    def train(self, views: list[str], secret: np.ndarray, epochs: int = 12, seed: int = 2) -> None:
+    def train(self, views: list[str], secret: np.ndarray, epochs: int = 12, seed: int = 2, weight: np.ndarray | None = None) -> None:
+        """``weight`` says how much each example counts (1 if left out)."""
         draw, codes = np.random.default_rng(seed), self.codes(views)
         moments, step = [[np.zeros_like(w), np.zeros_like(w)] for w in self.weights], 0
         for _ in range(epochs):
@@ -113,7 +120,7 @@ class CharNetwork:
                 own = codes[at].copy()
                 own[np.ix_(draw.random(len(at)) < 0.5, np.r_[:AROUND, -AROUND:0])] = 0
                 windows, read, best, top, logit = self._forward(own)
-                error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - secret[at]) / len(at)
+                error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - secret[at]) / len(at) * (1 if weight is None else weight[at])
                 back = error[:, None] * self.weights[3] * (top > 0)
                 rows = np.arange(len(at))[:, None]
                 chosen = read[rows, best]
@@ -128,12 +135,16 @@ class CharNetwork:
                     w -= 0.01 * m[0] / (1 - 0.9 ** step) / (np.sqrt(m[1] / (1 - 0.999 ** step)) + 1e-8)
 
     def calibrate(self, views: list[str], secret: np.ndarray) -> None:
-        """Fit scale and shift so that the output is a probability (Platt's method, by gradient descent)."""
-        logit = self.logits(views)
+        """Fit scale and shift so that the output is a probability."""
+        self.fit_scale(self.logits(views), secret, np.ones(len(views)))
+
+    def fit_scale(self, logit: np.ndarray, secret: np.ndarray, count: np.ndarray) -> None:
+        """Platt's method by gradient descent, for outputs that occur ``count`` times."""
+        share = count / count.sum()
         for _ in range(500):
-            error = 1 / (1 + np.exp(-np.clip(self.scale * logit + self.shift, -50, 50))) - secret
-            self.scale -= 0.05 * float((error * logit).mean())
-            self.shift -= 0.05 * float(error.mean())
+            error = (1 / (1 + np.exp(-np.clip(self.scale * logit + self.shift, -50, 50))) - secret) * share
+            self.scale -= 0.05 * float((error * logit).sum())
+            self.shift -= 0.05 * float(error.sum())
 
 
 def fit_network(views: list[str], secret: np.ndarray, min_recall: float = 0.95) -> CharNetwork | None:
@@ -151,18 +162,57 @@ def fit_network(views: list[str], secret: np.ndarray, min_recall: float = 0.95)
     return network
 
 
-def find_secrets(docs: DataFrame, labelled: int = LABELLED, min_recall: float = 0.95) -> DataFrame:
+def learn_network(examples: DataFrame, min_recall: float = 0.95) -> CharNetwork | None:
+    """fit_network for a table of any size with the columns view and secret, of which it uses every row."""
+    draw = F.xxhash64("view")
+    examples = stored(examples.withColumn("part", F.pmod(draw, F.lit(5))), "labelled-findings")
+    counts = {(r["part"], r["secret"]): r["count"] for r in examples.groupBy(
+        F.greatest("part", F.lit(2)).alias("part"), "secret").count().collect()}
+    if len(counts) < 6:
+        return None
+    network, size = CharNetwork(), {kind: counts[2, kind] for kind in (True, False)}
+    total = sum(size.values())
+    groups = examples.where(F.col("part") < 3).withColumn("group", F.pmod(F.xxhash64("view", F.lit(1)), F.lit(-(-total // GROUP))))
+
+    def trained(start: list[np.ndarray], seed: int):
+        def train(rows: pd.DataFrame) -> pd.DataFrame:
+            rows, own = rows.sort_values("view"), CharNetwork()
+            own.weights = [w.copy() for w in start]
+            secret = rows["secret"].to_numpy(dtype=bool)
+            # Both classes count alike, however rare secrets are.
+            own.train(rows["view"].tolist(), secret.astype(float), EPOCHS, seed, total / 2 / np.where(secret, size[True], size[False]))
+            flat = np.concatenate([w.ravel() for w in own.weights])
+            return pd.DataFrame({"at": np.arange(len(flat)), "weight": flat, "rows": len(rows)})
+        return train
+
+    for seed in range(ROUNDS):
+        weights = groups.groupBy("group").applyInPandas(trained(network.weights, seed), "at int, weight double, rows long")
+        mean = weights.groupBy("at").agg((F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")).alias("weight")).toPandas()
+        flat, ends = mean.sort_values("at")["weight"].to_numpy(), np.cumsum([w.size for w in network.weights])
+        network.weights = [f.reshape(w.shape) for f, w in zip(np.split(flat, ends[:-1]), network.weights)]
+
+    def outputs(part: int, read) -> DataFrame:
+        def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in frames:
+                yield pd.DataFrame({"output": read(rows["view"].tolist()), "secret": rows["secret"]})
+        return examples.where(F.col("part") == part).select("view", "secret").mapInPandas(score, "output double, secret boolean")
+
+    heard = outputs(3, network.logits).groupBy(F.round("output", DECIMALS).alias("output"), "secret").count().toPandas()
+    network.fit_scale(heard["output"].to_numpy(), heard["secret"].to_numpy(dtype=float), heard["count"].to_numpy(dtype=float))
+    found = outputs(4, lambda views: network.probability(bare(views))).where("secret").select("output")
+    network.threshold = float(found.orderBy("output").offset(int((1 - min_recall) * counts[4, True])).first()["output"])
+    return network
+
+
+def find_secrets(docs: DataFrame, min_recall: float = 0.95) -> DataFrame:
     """doc_id, spans: for each document an array of (kind, start, end) in code points, ordered by start and kind.
 
     Pattern findings always stay. The network adds candidates that no pattern covers, with the threshold that
-    ``min_recall`` asks for. It learns from at most ``labelled`` findings of each class. Null texts have no findings; repeated documents and
+    ``min_recall`` asks for. It learns from every different finding. Null texts have no findings; repeated documents and
     texts are scanned row by row; further columns are ignored."""
     scanned = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_scan, SCANNED),
                      "secret-candidates")
-    examples = scanned.select("doc_id", F.explode("found").alias("x")).select("x.view", "x.secret").distinct()
-    chosen = [r for secret in (True, False) for r in examples.where(F.col("secret") == secret).orderBy(
-        F.xxhash64("view"), "view").limit(labelled).collect()]
-    network = fit_network([r["view"] for r in chosen], np.array([r["secret"] for r in chosen], dtype=bool), min_recall)
+    network = learn_network(scanned.select(F.explode("found").alias("x")).select("x.view", "x.secret").distinct(), min_recall)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

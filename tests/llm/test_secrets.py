@@ -68,3 +68,17 @@ def test_network_finds_secrets_that_no_pattern_covers():
     planted, cards = views("we log in with ", letters, 32, 400), views("we pay with card ", "0123456789", 16, 400)
     assert (network.probability(planted) >= network.threshold).mean() > 0.9
     assert (network.probability(cards) >= network.threshold).mean() < 0.05
+
+
+def test_network_learns_from_every_finding(spark, monkeypatch):
+    draw = random.Random(8)  # all credentials and card numbers below are made up for the test
+    texts = [f"use {hexes(draw, 32)} now" for _ in range(1500)] + [f"pay {draw.randrange(10**15, 10**16)} now" for _ in range(4500)]
+    rows = [(secrets.view(t, 4, len(t) - 4), i < 1500) for i, t in enumerate(texts)]
+    monkeypatch.setattr(secrets, "GROUP", 1000)
+    examples = spark.createDataFrame(rows, "view string, secret boolean")
+    network = secrets.learn_network(examples)
+    last = examples.where("not secret and pmod(xxhash64(view), 5) < 3").orderBy(F.xxhash64("view").desc()).first()
+    without = secrets.learn_network(examples.where(F.col("view") != last["view"]))
+    assert not np.allclose(network.weights[1], without.weights[1], rtol=0, atol=1e-9)
+    sure = network.probability([v for v, _ in rows]) >= network.threshold
+    assert sure[:1500].mean() > 0.9 and sure[1500:].mean() < 0.05
