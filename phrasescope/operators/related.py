@@ -34,15 +34,16 @@ def phrase_sets(volumes: DataFrame, common_above: int) -> tuple[DataFrame, DataF
 
 def _pairs_by_common_volumes(sets: DataFrame, k: int) -> DataFrame:
     """For each phrase, the candidates among those that share common volumes with it: phrase, related, shared."""
-    crowded = sets.where(F.size("shelf") > 0)
-    shelves = _first(crowded, k + 1, ["shelf"], F.asc("books"), F.asc("phrase")).select(
-        "shelf", F.col("phrase").alias("related"), F.col("books").alias("related_books"))
-    held = crowded.select("shelf").distinct().select("shelf", F.explode("shelf").alias("volume_id"))
-    overlaps = (held.join(held.withColumnRenamed("shelf", "other"), "volume_id").groupBy("shelf", "other")
+    # A shelf goes by its smallest phrase: the lists themselves would be repeated for every pair of shelves.
+    lists = sets.where(F.size("shelf") > 0).groupBy("shelf").agg(F.min("phrase").alias("name"))
+    crowded = stored(sets.join(lists, "shelf").select("phrase", "books", "name"), "phrase-shelves")
+    shelves = _first(crowded, k + 1, ["name"], F.asc("books"), F.asc("phrase")).select(
+        F.col("name").alias("other"), F.col("phrase").alias("related"), F.col("books").alias("related_books"))
+    held = lists.select("name", F.explode("shelf").alias("volume_id"))
+    overlaps = (held.join(held.withColumnRenamed("name", "other"), "volume_id").groupBy("name", "other")
                 .agg(F.count(F.lit(1)).alias("shared")))
-    best = _first(overlaps.join(shelves.withColumnRenamed("shelf", "other"), "other"), k + 1, ["shelf", "shared"],
-                  F.asc("related_books"), F.asc("related"))
-    return (crowded.select("phrase", "shelf").join(best, "shelf").where(F.col("phrase") != F.col("related"))
+    best = _first(overlaps.join(shelves, "other"), k + 1, ["name", "shared"], F.asc("related_books"), F.asc("related"))
+    return (crowded.select("phrase", "name").join(best, "name").where(F.col("phrase") != F.col("related"))
             .select("phrase", "related", "shared"))
 
 
