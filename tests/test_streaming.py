@@ -180,3 +180,7 @@ def test_blend_is_unchanged_by_streaming_split(spark, odd):
 
 def test_rating_history_merges_a_batch_without_caching_it(spark):
     assert cached_while_merging(spark, search_stream.history_deltas, keep=True) == [0]
+
+
+def test_popular_queries_merge_a_batch_without_caching_it(spark):
+    assert cached_while_merging(spark, search_stream.search_deltas) == [0]
