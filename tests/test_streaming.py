@@ -184,3 +184,7 @@ def test_rating_history_merges_a_batch_without_caching_it(spark):
 
 def test_popular_queries_merge_a_batch_without_caching_it(spark):
     assert cached_while_merging(spark, search_stream.search_deltas) == [0]
+
+
+def test_migration_merges_a_batch_without_caching_it(spark):
+    assert cached_while_merging(spark, search_stream.store_deltas) == [0]
