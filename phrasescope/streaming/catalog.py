@@ -30,6 +30,7 @@ from phrasescope.operators import ratings
 from phrasescope.operators.catalog import rated_books, volumes_of
 from phrasescope.plans.ratings import events_from_means
 from phrasescope.schemas import CATALOG_PAGE_DDL
+from phrasescope.session import adaptive_plans, stored
 from phrasescope.sinks.batches import overwrite_batch, read_batches
 from phrasescope.sinks.events import append_new_events
 from phrasescope.sources.documents import RESULTS, decode_catalog_pages, with_document
@@ -102,7 +103,7 @@ def _explode_pages(accepted: DataFrame) -> DataFrame:
 
 
 def write_page_outputs(batch: DataFrame, batch_id: int, out_root: str) -> None:
-    """Volumes, deletions and quarantined pages of one micro-batch."""
+    """Volumes, deletions and quarantined pages of one micro-batch of stored decisions."""
     overwrite_batch(_explode_pages(batch.where(F.col("kind") == "page")), f"{out_root}/volumes", batch_id)
     overwrite_batch(batch.where(F.col("kind") == "delete").select("run_id", F.col("start_index").alias("page_start")),
                     f"{out_root}/deletions", batch_id)
@@ -120,27 +121,32 @@ def volume_view(spark: SparkSession, out_root: str) -> DataFrame:
 def start_volume_ingest(pages: DataFrame, out_root: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Ingest a page stream into the volume table under ``out_root``."""
-    writer = (page_decisions(pages).writeStream
-              .foreachBatch(lambda batch, batch_id: write_page_outputs(batch, batch_id, out_root))
-              .option("checkpointLocation", checkpoint))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with adaptive_plans(batch.sparkSession):
+            write_page_outputs(stored(batch, "page-decisions"), batch_id, out_root)
+
+    writer = page_decisions(pages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def append_run_events(batch: DataFrame, batch_id: int, reviews: DataFrame, out_root: str, store: str) -> None:
+    """Write the outputs of one micro-batch of stored decisions, then the events of the runs that it completes."""
+    write_page_outputs(batch, batch_id, out_root)
+    done = batch.where(F.col("kind") == "complete").select(
+        "run_id", F.timestamp_micros(F.col("fetched_us")).alias("ts"))
+    runs_volumes = volume_view(batch.sparkSession, out_root).join(done.select("run_id"), "run_id", "left_semi")
+    means = ratings.category_mean_rating(ratings.blend_ratings(rated_books(runs_volumes), reviews))
+    append_new_events(batch.sparkSession, events_from_means(means, done), store)
+
+
 def start_run_events(pages: DataFrame, reviews: DataFrame, out_root: str, store: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Ingest pages and, for every run completed in a micro-batch, append its
     category events to the day-partitioned store (skipping stored ids)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_page_outputs(batch, batch_id, out_root)
-        done = batch.where(F.col("kind") == "complete").select(
-            "run_id", F.timestamp_micros(F.col("fetched_us")).alias("ts"))
-        spark = batch.sparkSession
-        runs_volumes = volume_view(spark, out_root).join(done.select("run_id"), "run_id", "left_semi")
-        means = ratings.category_mean_rating(ratings.blend_ratings(rated_books(runs_volumes), reviews))
-        append_new_events(spark, events_from_means(means, done), store)
-        batch.unpersist()
+        with adaptive_plans(batch.sparkSession):
+            append_run_events(stored(batch, "page-decisions"), batch_id, reviews, out_root, store)
 
     writer = page_decisions(pages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

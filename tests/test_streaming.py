@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from phrasescope.operators import catalog, ratings, reviews, search
 from phrasescope.plans.ratings import search_events
 from phrasescope.sources import tables
+from phrasescope.streaming import catalog as catalog_stream
 from phrasescope.streaming import jobs
 from phrasescope.streaming import search as search_stream
 from tests.compare import spark_rows
@@ -160,6 +161,21 @@ def test_catalog_streams_match_batch_after_restart(spark, odd):
     same_rows(events, search_events(pages, tables.review_lookups(spark, odd)))
 
 
+def test_run_events_of_a_day_share_a_file(spark):
+    """Twenty runs of one day that a micro-batch completes; the responses are made up for the test."""
+    folder, root = tempfile.mkdtemp(prefix="stream-", dir="/tmp"), tempfile.mkdtemp(prefix="roots-", dir="/tmp")
+    info = {"title": "Sea", "industryIdentifiers": [{"identifier": "1"}], "categories": ["Poetry"], "averageRating": 4}
+    bodies = [(0, json.dumps({"totalItems": 1, "items": [{"id": "v", "volumeInfo": info}]})), (40, '{"totalItems": 1}')]
+    pages = [(run, f"phrase {run}", start, datetime(2020, 1, 1, run), body) for run in range(20) for start, body in bodies]
+    spark.createDataFrame(pages, "run_id long, phrase string, start_index int, fetched_at timestamp, body string").write.parquet(
+        f"{folder}/catalog_pages.parquet")
+    reviews = spark.createDataFrame([], "isbn13 string, rating double")
+    catalog_stream.start_run_events(catalog_stream.read_pages_stream(spark, folder), reviews, root, f"{root}/events",
+                                    f"{root}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{root}/events").count() == 20
+    assert len([f for f in os.listdir(f"{root}/events/day=20200101") if f.endswith(".parquet")]) == 1
+
+
 def test_review_export_stream_writes_each_row_once(spark, odd):
     folder, rest = staged(odd, "review_lookups", "fetched_at")
     root = tempfile.mkdtemp(prefix="roots-", dir="/tmp")
