@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasescope.plans import ngrams, ratings, reports, search
-from phrasescope.session import fresh_dir
+from phrasescope.operators import reports, search
+from phrasescope.plans import inputs, ngrams, ratings
+from phrasescope.session import fresh_dir, stored
 from phrasescope.sinks.releases import publish_release
 
 
@@ -16,14 +17,18 @@ def release_result_tables(spark: SparkSession, folder: str, path: str | None = N
     """Build all result tables and publish them under ``path`` as one release: table_name, and rows as read back.
 
     The inputs must not change meanwhile. If a table fails, readers keep the earlier release of all of them."""
+    # Several tables start from these, and most of the time goes into decoding them.
+    dated = stored(inputs.dated_books(spark, folder), "dated-books")
+    searched = stored(search.searched(inputs.current_documents(spark, folder)).select("query", "category", "rating", "minute"),
+                      "searched-documents")
     built = {
         "phrase_report": ngrams.phrase_report_rows(spark, folder),
         "isbn13_ratings_table": ratings.isbn13_ratings(spark, folder),
-        "count_by_decade_category": reports.count_by_decade_category(spark, folder),
-        "top_categories": reports.top_categories(spark, folder),
-        "books_in_top_categories": reports.books_in_top_categories(spark, folder),
-        "popular_queries": search.popular_queries(spark, folder),
-        "query_rating_history": search.query_rating_history(spark, folder),
+        "count_by_decade_category": reports.count_by_decade_category(dated),
+        "top_categories": reports.top_categories(dated),
+        "books_in_top_categories": reports.books_in_top_categories(dated, reports.top_categories(dated)),
+        "popular_queries": search.popular_queries(searched),
+        "query_rating_history": search.hourly_rating_history(searched),
     }
     release = publish_release(spark, built, path or fresh_dir(spark, "releases"))
     return reduce(DataFrame.unionByName, (

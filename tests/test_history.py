@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 import pytest
 
 from phrasescope.operators import forecasts, history
+from phrasescope.plans.releases import release_result_tables
 from phrasescope.sinks.releases import current_release, publish_release
+from phrasescope.sources import tables
 
 START = dt.datetime(2016, 1, 1)
 
@@ -84,3 +87,23 @@ def test_a_failed_release_leaves_the_earlier_one_in_force(spark, scratch):
     second = publish_release(spark, {"a": spark.range(5), "b": spark.range(1)}, path)
     assert current_release(spark, path) == (2, second)
     assert [spark.read.parquet(f"{folder}/a").count() for folder in (first, second)] == [3, 5]
+
+
+def test_release_decodes_the_search_log_once(spark, tmp_path, monkeypatch):
+    at, read, log = dt.datetime(2016, 5, 1, 12), [], tables.search_log
+    item = {"id": "v", "volumeInfo": {"title": "t", "averageRating": 4, "categories": ["Maps"], "publishedDate": "1999",
+                                      "industryIdentifiers": [{"identifier": "9780306406157"}]}}
+    event = json.dumps({"query": "of the", "category": "Maps", "rating": 3, "timestamp": "2016-05-01 12:00"})
+    for name, rows, ddl in (
+            ("catalog_pages", [(1, "of the", 0, at, json.dumps({"totalItems": 1, "items": [item]}))],
+             "run_id long, phrase string, start_index int, fetched_at timestamp, body string"),
+            ("review_lookups", [], "book_id long, fetched_at timestamp, record struct<title: string, isbn: string, isbn13: string, "
+                                   "average_rating: string, language_code: string>"),
+            ("ngram_lines", [("of the", 1999, 10, 2)], "phrase string, year int, match_count long, volume_count long"),
+            ("search_log", [(1, "i", "d", at, event), (2, "i", "e", at, "{")],
+             "seq_no long, index_name string, doc_id string, indexed_at timestamp, source string")):
+        spark.createDataFrame(rows, ddl).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(tables, "search_log", lambda *where: read.append(where) or log(*where))
+    released = {r.table_name: r.rows for r in release_result_tables(spark, str(tmp_path), str(tmp_path / "releases")).collect()}
+    assert len(read) == 1
+    assert len(released) == 7 and {n for t, n in released.items() if t != "phrase_report"} == {1}
