@@ -8,8 +8,10 @@ import glob
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from phrasescope.plans import ngrams, search
+from phrasescope.session import setting
 from phrasescope.sinks.tables import append_by_name
 from phrasescope.operators.search import with_lost
 
@@ -37,6 +39,24 @@ def test_shard_text_keeps_phrases_and_sets_bad_lines_aside(spark, tmp_path):
         assert [r.file_name for r in spark.read.parquet(str(tmp_path / f"{run}-missing")).collect()] == ["a-zz.gz"]
 
 
+def test_lines_of_one_large_shard_are_loaded_in_parts(spark, tmp_path, monkeypatch):
+    landed, parts, load = tmp_path / "landed", [], ngrams.ngrams.load_ngrams
+    landed.mkdir()
+    (landed / "a-of.gz").write_bytes(gzip.compress("".join(f"of {i * 7919 % 10007}\t1999\t5\t3\n" for i in range(10_000)).encode()))
+
+    def counted(lines):
+        parts.append(len({r.part for r in lines.withColumn("part", F.spark_partition_id()).collect()}))
+        return load(lines)
+
+    monkeypatch.setattr(ngrams.ngrams, "load_ngrams", counted)
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k"), setting(
+            spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "20k"):
+        table = ngrams.load_shard_files(spark, str(landed), spark.createDataFrame([("a-of.gz",)], "file_name string"),
+                                        str(tmp_path / "table"))
+    assert table.count() == 10_000
+    assert parts[0] > 1
+
+
 def test_appends_bind_by_name_and_leave_files_alone(spark, tmp_path):
     first = spark.createDataFrame([(1, "x"), (1, "x")], "id int, title string")
     second = spark.createDataFrame([("y", 2.5, 2)], "title string, rating double, id long")
